@@ -8,7 +8,7 @@ location, type, items``; encoding produces ``key, value`` text records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.payload import decode_payload, encode_payload
@@ -57,6 +57,15 @@ def quarantined(decoded: DataFrame) -> DataFrame:
     )
 
 
+def read_decoded(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(transactions, quarantine)`` from decoded records stored split by ``valid``.
+
+    Partition folders carry ``valid`` as text; it is turned back into a flag.
+    """
+    decoded = spark.read.parquet(path).withColumn(VALID, F.col(VALID).cast("boolean"))
+    return valid_transactions(decoded), quarantined(decoded)
+
+
 def fail_on_invalid(decoded: DataFrame) -> DataFrame:
     """The typed transactions, failing the job at the first invalid record."""
     message = F.concat(

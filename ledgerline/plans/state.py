@@ -89,3 +89,19 @@ def count_lookup_job(spark: SparkSession, base_dir: str) -> DataFrame:
     state_dir = _state_dir(spark, "count_lookup_job")
     checkpoint = run_user_count_state(spark, table_stream(spark, base_dir, "txn_log"), state_dir)
     return answer_count_requests(count_requests(spark, base_dir), read_count_state(spark, checkpoint))
+
+
+# Reference SQL (DuckDB dialect) for what the state holds and answers.
+USER_COUNT_STATE_SQL = """
+SELECT userId, count(*) AS txn_count FROM txn_log WHERE userId IS NOT NULL GROUP BY userId
+"""
+
+DEFAULT_USER_COUNT_SQL = """
+SELECT userId, count(*) AS txn_count FROM txn_log WHERE userId = 'U100007' GROUP BY userId
+"""
+
+COUNT_REQUEST_ANSWERS_SQL = """
+WITH state AS (SELECT userId, count(*) AS txn_count FROM txn_log WHERE userId IS NOT NULL GROUP BY userId)
+SELECT r.request_id, r.userId, s.txn_count, s.txn_count IS NOT NULL AS found
+FROM count_requests r LEFT JOIN state s ON r.userId = s.userId AND r.userId <> ''
+"""

@@ -242,3 +242,52 @@ def fraud_detection_topology_job(spark: SparkSession, base_dir: str) -> DataFram
     for s in sizes[1:]:
         result = result.unionByName(s)
     return result
+
+
+# Reference SQL (DuckDB dialect) for the final results the streams converge to.
+ALL_TRANSACTIONS_SQL = """
+SELECT * FROM txn_log
+"""
+
+STREAM_HIGH_AMOUNT_ROWS_SQL = """
+SELECT * FROM txn_log WHERE amount > 10000 AND lower(amount::VARCHAR) NOT LIKE '%nan'
+"""
+
+STREAM_ITEMS_SQL = """
+SELECT transactionId AS key, i.itemId, i.name, i.price, i.quantity FROM txn_log, unnest(items) AS u(i)
+"""
+
+STREAM_LOCATION_COUNTS_SQL = """
+SELECT location, count(*) AS txn_count FROM txn_log WHERE location IS NOT NULL GROUP BY location
+"""
+
+STREAM_USER_COUNTS_SQL = """
+SELECT userId, count(*) AS txn_count FROM txn_log WHERE userId IS NOT NULL GROUP BY userId
+"""
+
+STREAM_TYPE_TOTALS_SQL = """
+SELECT type, sum(amount) AS total_amount FROM txn_log WHERE type IS NOT NULL GROUP BY type
+"""
+
+LATEST_WINDOW_COUNTS_SQL = """
+SELECT userId, to_timestamp(floor(epoch_ms(ts) / 10000) * 10) AS window_start,
+       to_timestamp(floor(epoch_ms(ts) / 10000) * 10 + 10) AS window_end, count(*) AS txn_count
+FROM txn_log WHERE userId IS NOT NULL GROUP BY ALL
+"""
+
+ON_TIME_ALERT_WINDOWS_SQL = """
+WITH w AS (
+  SELECT *, to_timestamp(floor(epoch_ms(ts) / 10000) * 10 + 10) AS window_end,
+         max(ts) OVER (PARTITION BY "partition" ORDER BY "offset"
+                       RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+  FROM txn_log)
+SELECT userId, window_end - INTERVAL 10 SECOND AS window_start, window_end, count(*) AS txn_count
+FROM w WHERE userId IS NOT NULL AND (clock IS NULL OR window_end > clock)
+GROUP BY ALL HAVING count(*) > 3
+"""
+
+TAP_METRICS_SQL = """
+SELECT count(*) AS rows_seen,
+       count(*) FILTER (WHERE amount > 10000 AND lower(amount::VARCHAR) NOT LIKE '%nan') AS high_amount_seen
+FROM txn_log
+"""

@@ -13,12 +13,26 @@ import pandas as pd
 TABLES = ["txn_log", "txn_wire", "upload_files", "count_changelog", "count_requests", "chargebacks"]
 
 
-def duck(sql: str, base_dir: str) -> pd.DataFrame:
+class Rows:
+    """Result rows of reference SQL: column names and plain Python tuples."""
+
+    def __init__(self, columns, rows):
+        self.columns = list(columns)
+        self.rows = rows
+
+    def select(self, columns):
+        idx = [self.columns.index(c) for c in columns]
+        return [tuple(r[i] for i in idx) for r in self.rows]
+
+
+def duck(sql: str, base_dir: str) -> Rows:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    return Rows(columns, cur.fetchall())
 
 
 def _plain(v):
@@ -33,11 +47,10 @@ def _plain(v):
         return {k: _plain(x) for k, x in v.items()}
     if isinstance(v, (list, tuple, np.ndarray)):
         return [_plain(x) for x in v]
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
-        ts = pd.Timestamp(v)
-        if ts.tzinfo is not None:
-            ts = ts.tz_convert("UTC").tz_localize(None)
-        return ts.to_datetime64().astype("datetime64[us]").astype(np.int64).item()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=dt.timezone.utc)
+        return round(v.timestamp() * 1_000_000)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
     if isinstance(v, np.generic):
@@ -47,13 +60,6 @@ def _plain(v):
     return v
 
 
-def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in frame[columns].itertuples(index=False, name=None):
-        out.append(tuple(_plain(None if (not isinstance(x, (list, np.ndarray, dict)) and pd.isna(x) and not isinstance(x, float)) else x) for x in rec))
-    return out
-
-
 def _key(row):
     def k(v):
         if v is None:
@@ -80,11 +86,11 @@ def _close(a, b, rel=1e-9, abs_=1e-6):
     return a == b
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None = None, float_sort_cols=None):
-    """Multiset equality of rows, floats within a tolerance."""
+def assert_same_rows(spark_df, expected: Rows, columns: list[str] | None = None):
+    """Multiset equality of rows, floats within a tolerance; null and NaN stay distinct."""
     columns = columns or spark_df.columns
-    got = sorted(rows_of(spark_df.toPandas(), columns), key=_key)
-    want = sorted(rows_of(expected, columns), key=_key)
+    got = sorted((tuple(_plain(r[c]) for c in columns) for r in spark_df.collect()), key=_key)
+    want = sorted((tuple(_plain(v) for v in row) for row in expected.select(columns)), key=_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     bad = [(g, w) for g, w in zip(got, want) if not all(_close(x, y) for x, y in zip(g, w))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"

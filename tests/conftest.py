@@ -1,5 +1,10 @@
 import os
 import tempfile
+import time
+
+# Timestamps collected from Spark are naive local times; read them as UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""JSON payload codec for transactions, as Column expressions.
+"""JSON payload codec for transactions, as staged DataFrame projections.
 
 Decoding follows the rules of a strict object mapper bound to the fixed
 transaction record:
@@ -14,13 +14,19 @@ transaction record:
   top-level array, literal ``null``, an empty or missing payload) is invalid.
 
 Every leaf is first parsed as text, so numbers, strings and nested values all
-survive parsing and each rule above becomes a plain SQL expression. The whole
-codec runs inside the JVM; no Python touches a row.
+survive parsing and each rule becomes a plain SQL expression; no Python
+touches a row.
+
+The decode runs in stages, each a separate column: the payload is parsed
+once, its items once, then every rule and field reads those parsed columns.
+Catalyst inlines a struct-building producer into each field access, so
+building the result as one nested expression would parse the payload again
+for every field; separate columns holding the parse are never inlined.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,47 +54,52 @@ def _only_known(keys: Column, names: list[str]) -> Column:
 def _number(text: Column) -> tuple[Column, Column]:
     """(value, ok) of a numeric leaf: null reads 0.0, text must parse."""
     parsed = text.try_cast("double")
-    value = F.when(text.isNull(), F.lit(0.0)).otherwise(parsed)
-    return value, text.isNull() | parsed.isNotNull()
-
-
-def _item(element: Column) -> Column:
-    """One raw item element decoded, with an ``ok`` flag; a JSON null stays null."""
-    keys = F.json_object_keys(element)
-    raw = F.from_json(element, _RAW_ITEM)
-    price, price_ok = _number(raw["price"])
-    qty_double, qty_ok = _number(raw["quantity"])
-    quantity = qty_double.try_cast("int")
-    ok = element.isNull() | (
-        keys.isNotNull()
-        & _only_known(keys, ITEM_FIELDS)
+    return F.when(text.isNull(), F.lit(0.0)).otherwise(parsed), text.isNull() | parsed.isNotNull()
+
+
+def parse_top(text: Column) -> tuple[Column, Column]:
+    """Stage 1: ``(keys, raw)`` — the top-level field names and the all-text parse."""
+    return F.json_object_keys(text), F.from_json(text, _RAW_PAYLOAD, _PARSE_OPTIONS)
+
+
+def parse_items(raw_items: Column) -> Column:
+    """Stage 2: each raw item element parsed once, with its field names."""
+    return F.transform(
+        raw_items,
+        lambda e: F.struct(e.isNull().alias("absent"), F.json_object_keys(e).alias("keys"), F.from_json(e, _RAW_ITEM).alias("raw")),
+    )
+
+
+def _item_ok(p: Column) -> Column:
+    _, price_ok = _number(p["raw"]["price"])
+    qty, qty_ok = _number(p["raw"]["quantity"])
+    return p["absent"] | (
+        p["keys"].isNotNull()
+        & _only_known(p["keys"], ITEM_FIELDS)
         & price_ok
         & qty_ok
-        & quantity.isNotNull()
+        & qty.try_cast("int").isNotNull()
     )
-    item = F.when(
-        element.isNotNull(),
+
+
+def _item(p: Column) -> Column:
+    price, _ = _number(p["raw"]["price"])
+    qty, _ = _number(p["raw"]["quantity"])
+    return F.when(
+        ~p["absent"],
         F.struct(
-            raw["itemId"].alias("itemId"),
-            raw["name"].alias("name"),
+            p["raw"]["itemId"].alias("itemId"),
+            p["raw"]["name"].alias("name"),
             price.alias("price"),
-            quantity.alias("quantity"),
+            qty.try_cast("int").alias("quantity"),
         ),
     )
-    return F.struct(item.alias("item"), ok.alias("ok"))
 
 
-def decode_payload(text: Column) -> Column:
-    """Decode JSON text into ``struct<valid, transactionId, ..., items>``.
-
-    ``valid`` is false for every payload the rules above reject; the typed
-    fields are only meaningful when it is true.
-    """
-    keys = F.json_object_keys(text)
-    raw = F.from_json(text, _RAW_PAYLOAD, _PARSE_OPTIONS)
-    amount, amount_ok = _number(raw["amount"])
-    decoded_items = F.transform(raw["items"], _item)
-    items_ok = F.coalesce(F.forall(decoded_items, lambda d: d["ok"]), F.lit(True))
+def validity(text: Column, keys: Column, raw: Column, items: Column) -> Column:
+    """Stage 3: whether the payload passes every rule, from the parsed columns."""
+    _, amount_ok = _number(raw["amount"])
+    items_ok = F.coalesce(F.forall(items, _item_ok), F.lit(True))
     valid = (
         text.isNotNull()
         & keys.isNotNull()
@@ -98,15 +109,61 @@ def decode_payload(text: Column) -> Column:
         & amount_ok
         & items_ok
     )
-    return F.struct(
-        F.coalesce(valid, F.lit(False)).alias("valid"),
-        raw["transactionId"].alias("transactionId"),
-        raw["userId"].alias("userId"),
-        amount.alias("amount"),
-        raw["location"].alias("location"),
-        raw["type"].alias("type"),
-        F.transform(decoded_items, lambda d: d["item"]).alias("items"),
+    return F.coalesce(valid, F.lit(False))
+
+
+def typed_fields(raw: Column, items: Column, valid: Column) -> list[Column]:
+    """Stage 4: the six typed fields, null unless ``valid``."""
+    amount, _ = _number(raw["amount"])
+    values = {
+        "transactionId": raw["transactionId"],
+        "userId": raw["userId"],
+        "amount": amount,
+        "location": raw["location"],
+        "type": raw["type"],
+        "items": F.transform(items, _item),
+    }
+    return [F.when(valid, values[n]).alias(n) for n in PAYLOAD_FIELDS]
+
+
+def decode_text_column(df: DataFrame, text: str, valid_col: str = "valid") -> DataFrame:
+    """Add ``valid`` and the six typed fields decoded from the JSON text column ``text``."""
+    keys, raw = parse_top(F.col(text))
+    staged = df.withColumn("_pl_keys", keys).withColumn("_pl_raw", raw)
+    staged = staged.withColumn("_pl_items", parse_items(F.col("_pl_raw.items")))
+    staged = staged.withColumn(
+        valid_col, validity(F.col(text), F.col("_pl_keys"), F.col("_pl_raw"), F.col("_pl_items"))
+    )
+    fields = typed_fields(F.col("_pl_raw"), F.col("_pl_items"), F.col(valid_col))
+    return staged.select("*", *fields).drop("_pl_keys", "_pl_raw", "_pl_items")
+
+
+def decode_text_array(df: DataFrame, texts: str, out: str) -> DataFrame:
+    """Add ``out``: for each JSON text of array column ``texts``, ``struct<valid, six fields>``."""
+    parsed = df.withColumn(
+        "_pl_parsed",
+        F.transform(F.col(texts), lambda e: F.struct(
+            e.alias("text"), F.json_object_keys(e).alias("keys"), F.from_json(e, _RAW_PAYLOAD, _PARSE_OPTIONS).alias("raw")
+        )),
+    )
+    parsed = parsed.withColumn(
+        "_pl_parsed",
+        F.transform(F.col("_pl_parsed"), lambda p: F.struct(
+            p["text"].alias("text"), p["keys"].alias("keys"), p["raw"].alias("raw"), parse_items(p["raw"]["items"]).alias("items")
+        )),
+    )
+    parsed = parsed.withColumn(
+        "_pl_parsed",
+        F.transform(F.col("_pl_parsed"), lambda p: F.struct(
+            p["raw"].alias("raw"), p["items"].alias("items"),
+            validity(p["text"], p["keys"], p["raw"], p["items"]).alias("valid"),
+        )),
+    )
+    decoded = F.transform(
+        F.col("_pl_parsed"),
+        lambda p: F.struct(p["valid"].alias("valid"), *typed_fields(p["raw"], p["items"], p["valid"])),
     )
+    return parsed.withColumn(out, decoded).drop("_pl_parsed")
 
 
 def encode_payload(df_columns: dict[str, Column] | None = None) -> Column:

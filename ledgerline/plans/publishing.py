@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.partitioning import spread
 from ledgerline.session import new_work_dir
 from ledgerline.sources import records, uploads
 from ledgerline.sources.tables import txn_log, txn_wire, upload_files
@@ -54,7 +55,7 @@ def sink_routed_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
 def file_publish_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the accepted upload files' transactions; returns the published records."""
     work = new_work_dir(spark, "file_publish_job")
-    published, _report = uploads.publish_upload_files(spark, upload_files(spark, base_dir), work)
+    published, _report = uploads.publish_upload_files(spark, spread(upload_files(spark, base_dir)), work)
     return published.select("path", "position", "key", "value")
 
 
@@ -65,6 +66,6 @@ def decode_with_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     once; the typed rows are read back from the valid side.
     """
     work = new_work_dir(spark, "decode_with_quarantine")
-    records.decode_records(txn_wire(spark, base_dir)).write.mode("overwrite").partitionBy(records.VALID).parquet(f"{work}/decoded")
+    records.decode_records(spread(txn_wire(spark, base_dir))).write.mode("overwrite").partitionBy(records.VALID).parquet(f"{work}/decoded")
     transactions, _quarantine = records.read_decoded(spark, f"{work}/decoded")
     return transactions

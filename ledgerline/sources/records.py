@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.payload import decode_payload, encode_payload
+from ledgerline.functions.payload import decode_text_column, encode_payload
 from ledgerline.functions.wire import bytes_to_long, key_user, key_window_start, long_to_bytes, window_key
 from ledgerline.schema import PAYLOAD_FIELDS, TRANSACTION_COLUMNS
 
@@ -25,21 +25,20 @@ def decode_records(raw: DataFrame) -> DataFrame:
     Invalid records keep their envelope and raw ``raw_key``/``raw_value`` so
     they can be set aside; their typed fields are null.
     """
-    decoded = raw.select(
+    envelope = raw.select(
         F.col("key").cast("string").alias("key"),
         F.col("timestamp").alias("ts"),
         F.col("partition"),
         F.col("offset"),
-        decode_payload(F.col("value").cast("string")).alias("_payload"),
+        F.col("value").cast("string").alias("_text"),
         F.col("topic"),
         F.col("timestamp"),
         F.col("key").alias("raw_key"),
         F.col("value").alias("raw_value"),
     )
-    valid = F.col("_payload.valid")
-    fields = [F.when(valid, F.col(f"_payload.{n}")).alias(n) for n in PAYLOAD_FIELDS]
+    decoded = decode_text_column(envelope, "_text", VALID)
     return decoded.select(
-        "key", "ts", "partition", "offset", *fields, valid.alias(VALID),
+        "key", "ts", "partition", "offset", *PAYLOAD_FIELDS, VALID,
         "topic", "timestamp", "raw_key", "raw_value",
     )
 

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.functions.payload import decode_payload, encode_payload
+from ledgerline.functions.payload import decode_text_column, encode_payload
 from ledgerline.functions.text import amount_text
 from ledgerline.schema import RAW_RECORD
 from ledgerline.sources import records
@@ -122,8 +122,12 @@ def test_encode_then_decode_gives_fields_back(spark, request, which):
     base = request.getfixturevalue(which)
     log = txn_log(spark, base)
     encoded = log.select(*ref.PAYLOAD_FIELDS, encode_payload().alias("value"))
-    round_trip = encoded.select(
-        "*", decode_payload(F.col("value")).alias("back")
+    back = decode_text_column(encoded.withColumnRenamed("value", "text").select(
+        *[F.col(n).alias(f"orig_{n}") for n in ref.PAYLOAD_FIELDS], "text"), "text")
+    round_trip = back.select(
+        *[F.col(f"orig_{n}").alias(n) for n in ref.PAYLOAD_FIELDS],
+        F.col("text").alias("value"),
+        F.struct("valid", *ref.PAYLOAD_FIELDS).alias("back"),
     )
     assert round_trip.where(~F.col("back.valid")).count() == 0
     for r in round_trip.collect():

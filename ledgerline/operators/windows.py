@@ -77,6 +77,8 @@ def with_late_clock(
     earlier record had already moved the clock past the window; for such late
     records ``clock`` equals the largest ``ts`` of the earlier records alone.
     Rows tied on ``arrival`` are one arrival repeated and share their fate.
+    The clock is checkpointed with every column of ``df``, so pass only the
+    columns needed downstream.
     """
     windowed = with_window(df, size)
     clocked = running_aggregate(
@@ -92,7 +94,8 @@ def window_drop_late(
     arrival: tuple[str, ...] = ("offset",),
 ) -> DataFrame:
     """Per-user window counts after dropping records whose window had closed."""
-    kept = with_late_clock(df, size, clock_by, arrival).where(~F.col("late"))
+    narrow = df.select("userId", "ts", *dict.fromkeys([*clock_by, *arrival]))
+    kept = with_late_clock(narrow, size, clock_by, arrival).where(~F.col("late"))
     return (
         kept.where(F.col("userId").isNotNull())
         .groupBy("userId", "window_start", "window_end")
@@ -107,8 +110,9 @@ def late_records(
     arrival: tuple[str, ...] = ("offset",),
 ) -> DataFrame:
     """The records the zero-grace rule drops, with their window end and clock."""
+    narrow = df.select("userId", "ts", *dict.fromkeys(["partition", "offset", *clock_by, *arrival]))
     return (
-        with_late_clock(df, size, clock_by, arrival)
+        with_late_clock(narrow, size, clock_by, arrival)
         .where(F.col("late"))
         .select("partition", "offset", "userId", "ts", "window_end", "clock")
     )

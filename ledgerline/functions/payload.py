@@ -112,6 +112,26 @@ def validity(text: Column, keys: Column, raw: Column, items: Column) -> Column:
     return F.coalesce(valid, F.lit(False))
 
 
+def fault_kind(text: Column, keys: Column, raw: Column, items: Column) -> Column:
+    """Why a payload is invalid, as a short label; null for a valid one.
+
+    Labels, in the order they are tested: ``empty``, ``array``, ``null``,
+    ``malformed``, ``unknown field``, ``bad amount``, ``bad item``.
+    """
+    trimmed = F.trim(text)
+    _, amount_ok = _number(raw["amount"])
+    items_ok = F.coalesce(F.forall(items, _item_ok), F.lit(True))
+    return (
+        F.when(text.isNull() | (trimmed == ""), F.lit("empty"))
+        .when(trimmed.startswith("["), F.lit("array"))
+        .when(trimmed == "null", F.lit("null"))
+        .when(keys.isNull() | raw.isNull() | raw[_CORRUPT].isNotNull(), F.lit("malformed"))
+        .when(~_only_known(keys, PAYLOAD_FIELDS), F.lit("unknown field"))
+        .when(~amount_ok, F.lit("bad amount"))
+        .when(~items_ok, F.lit("bad item"))
+    )
+
+
 def typed_fields(raw: Column, items: Column, valid: Column) -> list[Column]:
     """Stage 4: the six typed fields, null unless ``valid``."""
     amount, _ = _number(raw["amount"])
@@ -126,8 +146,11 @@ def typed_fields(raw: Column, items: Column, valid: Column) -> list[Column]:
     return [F.when(valid, values[n]).alias(n) for n in PAYLOAD_FIELDS]
 
 
-def decode_text_column(df: DataFrame, text: str, valid_col: str = "valid") -> DataFrame:
-    """Add ``valid`` and the six typed fields decoded from the JSON text column ``text``."""
+def decode_text_column(df: DataFrame, text: str, valid_col: str = "valid", fault_col: str | None = None) -> DataFrame:
+    """Add ``valid`` and the six typed fields decoded from the JSON text column ``text``.
+
+    With ``fault_col``, also add the reason an invalid payload was rejected.
+    """
     keys, raw = parse_top(F.col(text))
     staged = df.withColumn("_pl_keys", keys).withColumn("_pl_raw", raw)
     staged = staged.withColumn("_pl_items", parse_items(F.col("_pl_raw.items")))
@@ -135,6 +158,9 @@ def decode_text_column(df: DataFrame, text: str, valid_col: str = "valid") -> Da
         valid_col, validity(F.col(text), F.col("_pl_keys"), F.col("_pl_raw"), F.col("_pl_items"))
     )
     fields = typed_fields(F.col("_pl_raw"), F.col("_pl_items"), F.col(valid_col))
+    if fault_col:
+        fault = fault_kind(F.col(text), F.col("_pl_keys"), F.col("_pl_raw"), F.col("_pl_items"))
+        fields.append(F.when(~F.col(valid_col), fault).alias(fault_col))
     return staged.select("*", *fields).drop("_pl_keys", "_pl_raw", "_pl_items")
 
 

@@ -19,11 +19,12 @@ VALID = "valid"
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 
-def decode_records(raw: DataFrame) -> DataFrame:
+def decode_records(raw: DataFrame, with_fault: bool = False) -> DataFrame:
     """Every raw record, decoded, with a ``valid`` flag and its raw bytes.
 
     Invalid records keep their envelope and raw ``raw_key``/``raw_value`` so
-    they can be set aside; their typed fields are null.
+    they can be set aside; their typed fields are null. ``with_fault`` adds a
+    ``fault`` column naming why an invalid record was rejected.
     """
     envelope = raw.select(
         F.col("key").cast("string").alias("key"),
@@ -36,10 +37,10 @@ def decode_records(raw: DataFrame) -> DataFrame:
         F.col("key").alias("raw_key"),
         F.col("value").alias("raw_value"),
     )
-    decoded = decode_text_column(envelope, "_text", VALID)
+    decoded = decode_text_column(envelope, "_text", VALID, "fault" if with_fault else None)
     return decoded.select(
         "key", "ts", "partition", "offset", *PAYLOAD_FIELDS, VALID,
-        "topic", "timestamp", "raw_key", "raw_value",
+        "topic", "timestamp", "raw_key", "raw_value", *(["fault"] if with_fault else []),
     )
 
 

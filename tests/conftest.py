@@ -32,6 +32,11 @@ def sf001(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def sf01(data_root):
+    return f"{data_root}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd(data_root):
     return f"{data_root}/odd"

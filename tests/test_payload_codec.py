@@ -86,7 +86,7 @@ def _same(a, b):
     return a == b
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("which", ["sf001", "sf01", "odd"])
 def test_decode_matches_brute_force(spark, request, which):
     base = request.getfixturevalue(which)
     raw = txn_wire(spark, base)

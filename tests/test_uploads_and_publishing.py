@@ -32,7 +32,7 @@ def _check_file(body: str):
     return True, len(value)
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("which", ["sf001", "sf01", "odd"])
 def test_validation_matches_brute_force(spark, request, which):
     base = request.getfixturevalue(which)
     files = upload_files(spark, base)
@@ -88,6 +88,13 @@ def test_publishing_uploads_is_idempotent(spark):
     assert records_again.count() == 2
 
 
+def test_strict_load_fails_where_files_are_faulty(spark, sf01):
+    files = upload_files(spark, sf01)
+    assert uploads.validate_upload_files(files).where(~F.col("valid")).count() > 0
+    with pytest.raises(Exception, match="rejected upload"):
+        uploads.load_json_arrays(files).count()
+
+
 def test_publish_counts_what_it_wrote(spark, sf001):
     work = tempfile.mkdtemp()
     log = txn_log(spark, sf001)

@@ -51,8 +51,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only a
-    local-mode session without one gets a new folder, which is then also set
-    as the context's checkpoint folder so ``DataFrame.checkpoint`` works.
+    local-mode session without one gets a new folder, registered as the
+    context's checkpoint folder (the setting itself is fixed at start-up) so
+    that later calls and ``DataFrame.checkpoint`` use the same place.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
@@ -62,10 +63,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; jobs that write state need a shared folder on a cluster"
         )
-    root = tempfile.mkdtemp(prefix="ledgerline-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

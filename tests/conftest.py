@@ -15,9 +15,7 @@ from ledgerline.session import build_session
 def spark():
     session = build_session("local[4]", shuffle_partitions=8, app="ledgerline-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="ledgerline-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root + "/rdd")
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-tests-"))
     yield session
     session.stop()
 

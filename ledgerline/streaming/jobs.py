@@ -23,7 +23,7 @@ from ledgerline.operators import filters, reshape, routing, windows
 from ledgerline.operators.aggregates import count_by, total_by_type
 from ledgerline.sources import records
 from ledgerline.streaming import late
-from ledgerline.streaming.sinks import start_append, start_changelog, write_batch
+from ledgerline.streaming.sinks import query_name, start_append, start_changelog, write_batch
 
 
 def append_job(
@@ -203,5 +203,5 @@ def fan_out_job(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).queryName("fan_out").foreachBatch(body)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).queryName(query_name("fan_out")).foreachBatch(body)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

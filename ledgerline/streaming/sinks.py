@@ -10,6 +10,7 @@ highest batch per key: the latest update.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,14 @@ from pyspark.sql.streaming import StreamingQuery
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def query_name(name: str) -> str:
+    """``name`` with a short unique suffix: active queries of a session need distinct names.
+
+    A job's durable identity is its checkpoint folder, not its query name.
+    """
+    return f"{name}_{uuid.uuid4().hex[:8]}"
+
+
 def _with_trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or AVAILABLE_NOW))
 
@@ -33,7 +42,7 @@ def start_append(
     fmt: str = "parquet",
 ) -> StreamingQuery:
     """Append every output row of ``df`` to files under ``path``."""
-    writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint).queryName(name)
+    writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint).queryName(query_name(name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return _with_trigger(writer, trigger).start(path)
@@ -63,7 +72,7 @@ def start_changelog(
     writer = (
         df.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .queryName(name)
+        .queryName(query_name(name))
         .foreachBatch(body or write_batch(path))
     )
     return _with_trigger(writer, trigger).start()

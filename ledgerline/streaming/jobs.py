@@ -81,20 +81,45 @@ def running_total_by_type_job(stream: DataFrame, out_dir: str, checkpoint: str,
     return start_changelog(total_by_type(stream), out_dir, checkpoint, "total_by_type", trigger)
 
 
+COUNT_TOPIC = "user-txn-counts"  # output topic of the per-user window counts
+
+
+def topic_records(batch: DataFrame, topic: str = COUNT_TOPIC) -> DataFrame:
+    """Window count updates as topic records: binary ``key, value`` and the ``topic``."""
+    return records.encode_window_counts(batch).withColumn("topic", F.lit(topic))
+
+
 def window_count_job(
     stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
-    size: str = windows.WINDOW_SIZE, watermark_delay: str | None = None,
+    size: str = windows.WINDOW_SIZE, watermark_delay: str | None = None, layout: str = "typed",
+    kafka_options: dict | None = None,
 ) -> StreamingQuery:
     """Per-user window counts; every update of a window's count goes to the changelog.
 
     Without ``watermark_delay`` nothing is late and window state is kept for
     ever. With it, Spark's global event-time watermark drops records behind
-    it and evicts closed windows.
+    it and evicts closed windows. ``layout="typed"`` writes ``userId,
+    window_start, window_end, txn_count``; ``"topic"`` writes the topic's
+    binary records, to ``out_dir/batch_id=N`` or, given ``kafka_options``,
+    to Kafka.
     """
     if watermark_delay is not None:
         stream = stream.withWatermark("ts", watermark_delay)
     counts = windows.window_count_by_user(stream, size)
-    return start_changelog(counts, out_dir, checkpoint, "window_counts", trigger)
+    if layout == "typed":
+        return start_changelog(counts, out_dir, checkpoint, "window_counts", trigger)
+    if layout != "topic":
+        raise ValueError(f"layout must be 'typed' or 'topic', got {layout!r}")
+    write_files = write_batch(out_dir)
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        out = topic_records(batch)
+        if kafka_options:
+            out.write.format("kafka").options(**kafka_options).save()
+        else:
+            write_files(out, batch_id)
+
+    return start_changelog(counts, out_dir, checkpoint, "window_count_records", trigger, body=body)
 
 
 def label_late_job(

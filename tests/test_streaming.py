@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import windows
 from ledgerline.schema import TRANSACTION
+from ledgerline.sources import records
+from ledgerline.sources.tables import txn_log
 from ledgerline.streaming import jobs, late
 from ledgerline.streaming.sinks import await_completion, latest_per_key, read_changelog
-from ledgerline.streaming.sources import folder_stream
+from ledgerline.streaming.sources import folder_stream, table_stream
 from ledgerline.streaming.state import StateNotInitialised, lookup_count, read_count_state
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -121,7 +123,11 @@ def test_missing_state_is_not_initialised(spark):
 def test_append_sink_is_exactly_once_across_restarts(spark):
     inp, work = tempfile.mkdtemp(), tempfile.mkdtemp()
     offset = _write_batches(inp, LATE_BATCHES[:2])
-    run = lambda: await_completion(jobs.high_value_alert_job(folder_stream(spark, inp, TRANSACTION), f"{work}/out", f"{work}/ck", threshold=0.5))
+
+    def run():
+        source = folder_stream(spark, inp, TRANSACTION)
+        await_completion(jobs.high_value_alert_job(source, f"{work}/out", f"{work}/ck", threshold=0.5))
+
     run()
     _write_batches(inp, LATE_BATCHES[2:], first_offset=offset, first_index=2)
     run()
@@ -129,3 +135,13 @@ def test_append_sink_is_exactly_once_across_restarts(spark):
     out = spark.read.parquet(f"{work}/out")
     assert out.count() == 9
     assert out.select("offset").distinct().count() == 9
+
+
+def test_window_counts_in_topic_layout_decode_back(spark, sf001):
+    work = tempfile.mkdtemp()
+    await_completion(jobs.window_count_job(table_stream(spark, sf001, "txn_log"), f"{work}/out", f"{work}/ck", layout="topic"))
+    raw = read_changelog(spark, f"{work}/out").withColumn("partition", F.lit(0)).withColumn("offset", F.col("batch_id"))
+    decoded = records.decode_window_count_records(raw)
+    latest = records.latest_window_counts(decoded).select("userId", "window_start", "window_end", "txn_count")
+    expected = windows.window_count_by_user(txn_log(spark, sf001))
+    assert latest.exceptAll(expected).count() == 0 and expected.exceptAll(latest).count() == 0

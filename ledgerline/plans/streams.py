@@ -19,7 +19,7 @@ from ledgerline.session import new_work_dir
 from ledgerline.sources import records
 from ledgerline.streaming import jobs, late
 from ledgerline.streaming.sinks import await_completion, latest_per_key, read_changelog
-from ledgerline.streaming.sources import folder_stream, table_stream
+from ledgerline.streaming.sources import folder_stream, spread_stream, table_stream
 
 WINDOW_KEYS = ["userId", "window_start"]
 
@@ -150,7 +150,7 @@ def windowed_fraud_alert_job(
     last count of each window with its alert flag.
     """
     work = new_work_dir(spark, "windowed_fraud_alert_job")
-    decoded = records.decode_records(table_stream(spark, base_dir, "txn_wire"))
+    decoded = records.decode_records(spread_stream(table_stream(spark, base_dir, "txn_wire")))
     source = decoded.select(
         "key", "ts", "partition", "offset", "userId", records.VALID, "topic", "timestamp",
         F.when(~F.col(records.VALID), F.col("raw_key")).alias("raw_key"),
@@ -171,7 +171,7 @@ def window_changelog_consumer_job(spark: SparkSession, base_dir: str, size_secon
 def stream_decode_with_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw input topic decoded as a stream; invalid records go to the quarantine."""
     work = new_work_dir(spark, "stream_decode_with_quarantine")
-    _run(jobs.decode_job(table_stream(spark, base_dir, "txn_wire"), f"{work}/decoded", f"{work}/checkpoint"))
+    _run(jobs.decode_job(spread_stream(table_stream(spark, base_dir, "txn_wire")), f"{work}/decoded", f"{work}/checkpoint"))
     transactions, _quarantine = records.read_decoded(spark, f"{work}/decoded")
     return transactions
 
@@ -211,7 +211,7 @@ def fraud_detection_topology_job(spark: SparkSession, base_dir: str) -> DataFram
     one row per output: its name and how many rows it holds.
     """
     work = new_work_dir(spark, "fraud_detection_topology_job")
-    raw = table_stream(spark, base_dir, "txn_wire")
+    raw = spread_stream(table_stream(spark, base_dir, "txn_wire"))
     decoded_dir = f"{work}/decoded"
     _run(jobs.decode_job(raw, decoded_dir, f"{work}/checkpoint-decode"))
     decoded_schema = records.decode_records(raw).schema

@@ -47,3 +47,14 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, **opti
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load().select(*[f.name for f in RAW_RECORD.fields])
+
+
+def spread_stream(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin each micro-batch over ``partitions`` tasks (default: the default parallelism).
+
+    For CPU-heavy decoding of a source with fewer partitions than cores, such
+    as a topic with few partitions or one large file. It costs one shuffle of
+    the raw records per micro-batch, so skip it when the source already has
+    enough partitions.
+    """
+    return df.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism)

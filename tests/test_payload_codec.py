@@ -10,7 +10,7 @@ from ledgerline.functions.text import amount_text
 from ledgerline.schema import RAW_RECORD
 from ledgerline.sources import records
 from ledgerline.sources.tables import txn_log, txn_wire
-from tests import reference_codec as ref
+from tests import plain_rules as ref
 
 
 def _raw(spark, payloads):

@@ -10,7 +10,7 @@ from ledgerline.plans import publishing
 from ledgerline.schema import UPLOAD_FILE
 from ledgerline.sources import uploads
 from ledgerline.sources.tables import txn_log, upload_files
-from tests import reference_codec as ref
+from tests import plain_rules as ref
 
 
 def _reject_constant(name):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import count_requests
 from ledgerline.streaming import jobs
-from ledgerline.streaming.sinks import await_completion, latest_per_key, read_changelog
+from ledgerline.streaming.sinks import await_completion, read_latest
 from ledgerline.streaming.sources import table_stream
 from ledgerline.streaming.state import lookup_count, read_count_state
 
@@ -56,7 +56,7 @@ def user_count_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The restartable per-user count; returns the latest update per user from its changelog."""
     state_dir = _state_dir(spark, "user_count_state_job")
     run_user_count_state(spark, table_stream(spark, base_dir, "txn_log"), state_dir)
-    return latest_per_key(read_changelog(spark, f"{state_dir}/updates"), ["userId"], ["txn_count"])
+    return read_latest(spark, f"{state_dir}/updates", ["userId"], ["txn_count"])
 
 
 def state_all_user_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from ledgerline.schema import TRANSACTION, TRANSACTION_COLUMNS
 from ledgerline.session import new_work_dir
 from ledgerline.sources import records
 from ledgerline.streaming import jobs, late
-from ledgerline.streaming.sinks import await_completion, latest_per_key, read_changelog
+from ledgerline.streaming.sinks import await_completion, read_latest
 from ledgerline.streaming.sources import folder_stream, spread_stream, table_stream
 
 WINDOW_KEYS = ["userId", "window_start"]
@@ -66,7 +66,7 @@ def stream_high_value_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def _running_count(spark: SparkSession, base_dir: str, key: str, job: str) -> DataFrame:
     work = new_work_dir(spark, job)
     _run(jobs.running_count_job(table_stream(spark, base_dir, "txn_log"), key, f"{work}/updates", f"{work}/checkpoint", job))
-    return latest_per_key(read_changelog(spark, f"{work}/updates"), [key], ["txn_count"])
+    return read_latest(spark, f"{work}/updates", [key], ["txn_count"])
 
 
 def stream_count_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def stream_total_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final running amount total per exact type from the stream's update changelog."""
     work = new_work_dir(spark, "stream_total_by_type")
     _run(jobs.running_total_by_type_job(table_stream(spark, base_dir, "txn_log"), f"{work}/updates", f"{work}/checkpoint"))
-    return latest_per_key(read_changelog(spark, f"{work}/updates"), ["type"], ["total_amount"])
+    return read_latest(spark, f"{work}/updates", ["type"], ["total_amount"])
 
 
 def stream_window_counts_watermark(spark: SparkSession, base_dir: str, size: str = WINDOW_SIZE) -> DataFrame:
@@ -95,14 +95,14 @@ def stream_window_counts_watermark(spark: SparkSession, base_dir: str, size: str
     """
     work = new_work_dir(spark, "stream_window_counts_watermark")
     _run(jobs.window_count_job(table_stream(spark, base_dir, "txn_log"), f"{work}/updates", f"{work}/checkpoint", size=size, watermark_delay="0 seconds"))
-    return latest_per_key(read_changelog(spark, f"{work}/updates"), WINDOW_KEYS, ["window_end", "txn_count"])
+    return read_latest(spark, f"{work}/updates", WINDOW_KEYS, ["window_end", "txn_count"])
 
 
 def sink_window_counts(spark: SparkSession, base_dir: str, size: str = WINDOW_SIZE) -> DataFrame:
     """Every window count update written to the changelog; the latest per window read back."""
     work = new_work_dir(spark, "sink_window_counts")
     _run(jobs.window_count_job(table_stream(spark, base_dir, "txn_log"), f"{work}/user-txn-counts", f"{work}/checkpoint", size=size))
-    return latest_per_key(read_changelog(spark, f"{work}/user-txn-counts"), WINDOW_KEYS, ["window_end", "txn_count"])
+    return read_latest(spark, f"{work}/user-txn-counts", WINDOW_KEYS, ["window_end", "txn_count"])
 
 
 # How long a window's count is kept after the latest window end seen. The
@@ -119,7 +119,7 @@ def _alerting_windows(spark: SparkSession, labelled_source: DataFrame, work: str
         kept, f"{work}/user-txn-counts", f"{work}/alerts", f"{work}/checkpoint-counts",
         threshold=threshold, retention=WINDOW_RETENTION,
     ))
-    counts = latest_per_key(read_changelog(spark, f"{work}/user-txn-counts"), WINDOW_KEYS, ["window_end", "txn_count"])
+    counts = read_latest(spark, f"{work}/user-txn-counts", WINDOW_KEYS, ["window_end", "txn_count"])
     return counts
 
 
@@ -173,7 +173,7 @@ def window_changelog_consumer_job(spark: SparkSession, base_dir: str, size_secon
     """The window-count topic consumed as a stream into the latest count per window."""
     work = new_work_dir(spark, "window_changelog_consumer_job")
     _run(jobs.latest_window_count_job(table_stream(spark, base_dir, "count_changelog"), f"{work}/latest", f"{work}/checkpoint", size_seconds=size_seconds))
-    latest = latest_per_key(read_changelog(spark, f"{work}/latest"), WINDOW_KEYS, ["window_end", "txn_count"])
+    latest = read_latest(spark, f"{work}/latest", WINDOW_KEYS, ["window_end", "txn_count"])
     return latest.withColumn("alert", F.col("txn_count") > F.lit(ALERT_THRESHOLD))
 
 
@@ -243,7 +243,7 @@ def fraud_detection_topology_job(spark: SparkSession, base_dir: str) -> DataFram
         "total_by_type": (["type"], ["total_amount"]),
     }
     for name, (keys, values) in aggregates.items():
-        latest = latest_per_key(read_changelog(spark, f"{work}/outputs/{name}"), keys, values)
+        latest = read_latest(spark, f"{work}/outputs/{name}", keys, values)
         sizes.append(latest.groupBy().count().select(F.lit(name).alias("output"), F.col("count").alias("rows")))
     quarantine = records.read_decoded(spark, decoded_dir)[1]
     sizes.append(quarantine.groupBy().count().select(F.lit("quarantine").alias("output"), F.col("count").alias("rows")))

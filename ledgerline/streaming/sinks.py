@@ -95,3 +95,51 @@ def latest_per_key(changelog: DataFrame, keys: list[str], values: list[str]) ->
     """The value of the highest batch per key; a key has one update per batch."""
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest")
     return changelog.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
+
+
+def _snapshots(path: str) -> str:
+    return f"{path}/_compacted"
+
+
+def _last_compaction(spark: SparkSession, path: str) -> int | None:
+    try:
+        marks = spark.read.parquet(f"{_snapshots(path)}/marks")
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+    return marks.agg(F.max("upto")).first()[0]
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
+    """Latest value per key of a changelog: the newest snapshot plus the batches after it.
+
+    Batch folders at or below the snapshot are pruned by their ``batch_id``
+    and never read.
+    """
+    upto = _last_compaction(spark, path)
+    changelog = read_changelog(spark, path)
+    if upto is None:
+        return latest_per_key(changelog, keys, values)
+    snapshot = spark.read.parquet(f"{_snapshots(path)}/upto={upto}").withColumn("batch_id", F.lit(upto))
+    newer = changelog.where(F.col("batch_id") > F.lit(upto)).select(*keys, *values, "batch_id")
+    return latest_per_key(snapshot.select(*keys, *values, "batch_id").unionByName(newer), keys, values)
+
+
+def compact_changelog(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> int | None:
+    """Fold the changelog into a snapshot of the latest value per key; returns its batch.
+
+    The snapshot is written to a new folder, then marked; a reader that sees
+    the mark finds the snapshot complete. Nothing is deleted.
+    """
+    changelog = read_changelog(spark, path)
+    upto = changelog.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    previous = _last_compaction(spark, path)
+    if previous is not None and previous >= upto:
+        return previous
+    latest = read_latest(spark, path, keys, values)
+    latest.write.mode("overwrite").parquet(f"{_snapshots(path)}/upto={upto}")
+    spark.createDataFrame([(int(upto),)], "upto bigint").write.mode("append").parquet(f"{_snapshots(path)}/marks")
+    return int(upto)

@@ -15,7 +15,7 @@ from ledgerline.schema import TRANSACTION
 from ledgerline.sources import records
 from ledgerline.sources.tables import txn_log
 from ledgerline.streaming import jobs, late
-from ledgerline.streaming.sinks import await_completion, latest_per_key, read_changelog
+from ledgerline.streaming.sinks import await_completion, compact_changelog, latest_per_key, read_changelog, read_latest
 from ledgerline.streaming.sources import folder_stream, table_stream
 from ledgerline.streaming.state import StateNotInitialised, lookup_count, read_count_state
 
@@ -145,3 +145,25 @@ def test_window_counts_in_topic_layout_decode_back(spark, sf001):
     latest = records.latest_window_counts(decoded).select("userId", "window_start", "window_end", "txn_count")
     expected = windows.window_count_by_user(txn_log(spark, sf001))
     assert latest.exceptAll(expected).count() == 0 and expected.exceptAll(latest).count() == 0
+
+
+def test_compacted_changelog_reads_the_same_latest_values(spark):
+    inp, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    offset = _write_batches(inp, LATE_BATCHES[:3])
+
+    def run():
+        source = folder_stream(spark, inp, TRANSACTION, max_files_per_trigger=1)
+        await_completion(jobs.running_count_job(source, "userId", f"{work}/updates", f"{work}/ck", "user_counts"))
+
+    def latest():
+        return {r["userId"]: r["txn_count"] for r in read_latest(spark, f"{work}/updates", ["userId"], ["txn_count"]).collect()}
+
+    run()
+    assert latest() == {"A": 4, "B": 1}
+    upto = compact_changelog(spark, f"{work}/updates", ["userId"], ["txn_count"])
+    assert upto == 2 and latest() == {"A": 4, "B": 1}
+    _write_batches(inp, LATE_BATCHES[3:], first_offset=offset, first_index=3)
+    run()
+    assert latest() == {"A": 6, "B": 3}
+    assert compact_changelog(spark, f"{work}/updates", ["userId"], ["txn_count"]) == 5
+    assert latest() == {"A": 6, "B": 3}

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import windows
 from ledgerline.operators.partitioning import spread
+from ledgerline.scoring.model import chargeback_labels
 from ledgerline.sources import records
-from ledgerline.sources.tables import txn_log, txn_wire
+from ledgerline.sources.tables import chargebacks, txn_log, txn_wire
+
+THRESHOLDS = list(range(2, 11))  # velocity alert thresholds compared against outcomes
 
 
 def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,7 +61,45 @@ def user_velocity_profile(
     )
 
 
-# Reference SQL (DuckDB dialect) for the two reports SQL can state.
+def alert_precision_by_threshold(
+    spark: SparkSession, base_dir: str, size: str = windows.WINDOW_SIZE, thresholds: list[int] | None = None
+) -> DataFrame:
+    """Precision and recall of the velocity alert against chargeback outcomes, per threshold.
+
+    A labelled transaction present in the log is flagged at threshold t when
+    any of its rows falls in a window of its user with more than t
+    transactions. Only labelled transactions are joined to the window counts,
+    and each is expanded once per threshold.
+    """
+    log = txn_log(spark, base_dir)
+    labels = chargeback_labels(chargebacks(spark, base_dir))
+    counts = windows.window_count_by_user(log, size)
+    rows = windows.with_window(
+        log.where(F.col("userId").isNotNull()).select("transactionId", "userId", "ts").join(labels, "transactionId", "left_semi"),
+        size,
+    )
+    per_txn = (
+        rows.join(counts, ["userId", "window_start", "window_end"])
+        .groupBy("transactionId")
+        .agg(F.max("txn_count").alias("peak"))
+    )
+    judged = labels.join(log.select("transactionId").distinct(), "transactionId", "left_semi").join(per_txn, "transactionId", "left")
+    grid = judged.select("*", F.explode(F.array(*[F.lit(t) for t in (thresholds or THRESHOLDS)])).alias("threshold"))
+    flagged = F.coalesce(F.col("peak") > F.col("threshold"), F.lit(False))
+    stats = grid.groupBy("threshold").agg(
+        F.count(F.lit(1)).alias("labelled"),
+        F.sum(F.col("label").cast("long")).alias("positives"),
+        F.sum(flagged.cast("long")).alias("flagged"),
+        F.sum((flagged & F.col("label")).cast("long")).alias("true_positives"),
+    )
+    return stats.select(
+        "*",
+        F.try_divide(F.col("true_positives").cast("double"), F.col("flagged")).alias("precision"),
+        F.try_divide(F.col("true_positives").cast("double"), F.col("positives")).alias("recall"),
+    )
+
+
+# Reference SQL (DuckDB dialect) for the reports SQL can state.
 LATE_BY_PARTITION_SQL = """
 WITH w AS (
   SELECT *, to_timestamp(floor(epoch_ms(ts) / 10000) * 10 + 10) AS window_end,
@@ -79,3 +120,24 @@ SELECT userId, sum(n)::BIGINT AS txn_count, count(*) AS windows, count(*) FILTER
        coalesce(sum(n) FILTER (WHERE n > 3), 0) / sum(n) AS alert_share, max(n) AS largest_window
 FROM c GROUP BY userId
 """
+
+ALERT_QUALITY_BY_THRESHOLD_SQL = """
+WITH labels AS (
+  SELECT transactionId, arg_max(fraud, epoch_us(reported_at) * 2 + fraud::INT) AS label
+  FROM chargebacks WHERE fraud IS NOT NULL GROUP BY 1),
+counts AS (
+  SELECT userId, floor(epoch_ms(ts) / 10000) AS w, count(*) AS n FROM txn_log WHERE userId IS NOT NULL GROUP BY ALL),
+peaks AS (
+  SELECT t.transactionId, max(c.n) AS peak
+  FROM txn_log t JOIN counts c ON t.userId = c.userId AND floor(epoch_ms(t.ts) / 10000) = c.w
+  GROUP BY 1),
+judged AS (
+  SELECT l.transactionId, l.label, p.peak FROM labels l LEFT JOIN peaks p USING (transactionId)
+  WHERE l.transactionId IN (SELECT transactionId FROM txn_log)),
+grid AS (SELECT *, coalesce(peak > t, false) AS flagged FROM judged, range(2, 11) AS r(t))
+SELECT t AS threshold, count(*) AS labelled, count(*) FILTER (WHERE label) AS positives,
+       count(*) FILTER (WHERE flagged) AS flagged, count(*) FILTER (WHERE flagged AND label) AS true_positives,
+       (count(*) FILTER (WHERE flagged AND label))::DOUBLE / nullif(count(*) FILTER (WHERE flagged), 0) AS precision,
+       (count(*) FILTER (WHERE flagged AND label))::DOUBLE / nullif(count(*) FILTER (WHERE label), 0) AS recall
+FROM grid GROUP BY 1
+"""

@@ -62,7 +62,7 @@ def _label(size_us: int, clock_by: str, arrival: str, valid: str | None):
         before = state.get[0] if state.exists else np.iinfo(np.int64).min
         # Running maximum over counted records, including the record itself:
         # its own time lies before its window end, so including it (and its
-        # copies) never changes the verdict, while equal offsets share it.
+        # copies) never changes the decision, while equal offsets share it.
         moved = np.where(counts, ts_us, np.iinfo(np.int64).min)
         clock_us = np.maximum.accumulate(np.maximum(moved, before)) if len(moved) else moved
         late = end_us <= clock_us

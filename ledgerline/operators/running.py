@@ -57,10 +57,22 @@ def _carry_measure(kind: str, col: str) -> Column:
     return F.max(F.col(col)) if kind == "max" else F.sum(F.col(col))
 
 
+CHUNK_BYTES = 256 * 1024 * 1024  # target size of one chunk of the range-partitioned input
+MAX_CHUNKS = 100_000  # keeps the edge table (two rows per chunk) small enough to broadcast
+
+
 def default_chunks(df: DataFrame) -> int:
-    """Chunk count: the session's shuffle partition count, at least 1."""
-    spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    """Chunk count from the optimizer's size estimate of ``df``.
+
+    About ``CHUNK_BYTES`` per chunk, at least the session's shuffle partition
+    count and at most ``MAX_CHUNKS``.
+    """
+    floor = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return floor
+    return max(floor, min(MAX_CHUNKS, -(-size // CHUNK_BYTES)))
 
 
 def running_aggregate(

@@ -228,10 +228,15 @@ def fraud_detection_topology_job(spark: SparkSession, base_dir: str) -> DataFram
     def transactions():
         return folder_stream(spark, decoded_dir, decoded_schema).where(F.col(records.VALID)).select(*TRANSACTION_COLUMNS)
 
-    _run(jobs.fan_out_job(transactions(), f"{work}/outputs", f"{work}/checkpoint-fan-out"))
-    _run(jobs.running_count_job(transactions(), "location", f"{work}/outputs/count_by_location", f"{work}/checkpoint-location", "count_by_location"))
-    _run(jobs.running_count_job(transactions(), "userId", f"{work}/outputs/count_by_user", f"{work}/checkpoint-user", "count_by_user"))
-    _run(jobs.running_total_by_type_job(transactions(), f"{work}/outputs/total_by_type", f"{work}/checkpoint-type"))
+    # The four consumers of the decoded stream run side by side, as they would in production.
+    consumers = [
+        jobs.fan_out_job(transactions(), f"{work}/outputs", f"{work}/checkpoint-fan-out"),
+        jobs.running_count_job(transactions(), "location", f"{work}/outputs/count_by_location", f"{work}/checkpoint-location", "count_by_location"),
+        jobs.running_count_job(transactions(), "userId", f"{work}/outputs/count_by_user", f"{work}/checkpoint-user", "count_by_user"),
+        jobs.running_total_by_type_job(transactions(), f"{work}/outputs/total_by_type", f"{work}/checkpoint-type"),
+    ]
+    for query in consumers:
+        _run(query)
 
     sizes = [
         spark.read.parquet(f"{work}/outputs/{name}/batch_id=*").groupBy().count().select(F.lit(name).alias("output"), F.col("count").alias("rows"))

@@ -48,7 +48,7 @@ def publish_transactions(spark: SparkSession, base_dir: str, key: str = "transac
 def sink_routed_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Debit and credit branches written in one job to their two topics, read back."""
     work = new_work_dir(spark, "sink_routed_by_type")
-    routed_records(txn_log(spark, base_dir)).write.mode("overwrite").partitionBy("topic").parquet(f"{work}/topics")
+    routed_records(txn_log(spark, base_dir)).write.partitionBy("topic").parquet(f"{work}/topics")
     return spark.read.parquet(f"{work}/topics").select("topic", "key", "value")
 
 
@@ -66,6 +66,6 @@ def decode_with_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     once; the typed rows are read back from the valid side.
     """
     work = new_work_dir(spark, "decode_with_quarantine")
-    records.decode_records(spread(txn_wire(spark, base_dir))).write.mode("overwrite").partitionBy(records.VALID).parquet(f"{work}/decoded")
+    records.decode_records(spread(txn_wire(spark, base_dir))).write.partitionBy(records.VALID).parquet(f"{work}/decoded")
     transactions, _quarantine = records.read_decoded(spark, f"{work}/decoded")
     return transactions

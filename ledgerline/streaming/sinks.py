@@ -49,7 +49,12 @@ def start_append(
 
 
 def write_batch(path: str, partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` body writing each micro-batch to ``path/batch_id=N``."""
+    """A ``foreachBatch`` body writing each micro-batch to ``path/batch_id=N``.
+
+    A micro-batch replayed after a failure carries the same input and
+    replaces only its own ``batch_id=N`` folder, written by the earlier
+    attempt of that batch; no other folder is touched.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         writer = batch.write.mode("overwrite")
@@ -101,14 +106,16 @@ def _snapshots(path: str) -> str:
     return f"{path}/_compacted"
 
 
-def _last_compaction(spark: SparkSession, path: str) -> int | None:
+def _last_compaction(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """``(upto, folder)`` of the newest marked snapshot, or None."""
     try:
         marks = spark.read.parquet(f"{_snapshots(path)}/marks")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
-    return marks.agg(F.max("upto")).first()[0]
+    newest = marks.orderBy(F.col("upto").desc()).select("upto", "folder").first()
+    return None if newest is None else (int(newest["upto"]), newest["folder"])
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
@@ -117,11 +124,12 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], values: list[st
     Batch folders at or below the snapshot are pruned by their ``batch_id``
     and never read.
     """
-    upto = _last_compaction(spark, path)
+    mark = _last_compaction(spark, path)
     changelog = read_changelog(spark, path)
-    if upto is None:
+    if mark is None:
         return latest_per_key(changelog, keys, values)
-    snapshot = spark.read.parquet(f"{_snapshots(path)}/upto={upto}").withColumn("batch_id", F.lit(upto))
+    upto, folder = mark
+    snapshot = spark.read.parquet(f"{_snapshots(path)}/{folder}").withColumn("batch_id", F.lit(upto))
     newer = changelog.where(F.col("batch_id") > F.lit(upto)).select(*keys, *values, "batch_id")
     return latest_per_key(snapshot.select(*keys, *values, "batch_id").unionByName(newer), keys, values)
 
@@ -129,17 +137,20 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], values: list[st
 def compact_changelog(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> int | None:
     """Fold the changelog into a snapshot of the latest value per key; returns its batch.
 
-    The snapshot is written to a new folder, then marked; a reader that sees
-    the mark finds the snapshot complete. Nothing is deleted.
+    The snapshot is written to a new, uniquely named folder, then marked; a
+    reader that sees the mark finds the snapshot complete. Nothing is
+    replaced or deleted; an unmarked folder left by a failed compaction is
+    simply never read.
     """
     changelog = read_changelog(spark, path)
     upto = changelog.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
     previous = _last_compaction(spark, path)
-    if previous is not None and previous >= upto:
-        return previous
-    latest = read_latest(spark, path, keys, values)
-    latest.write.mode("overwrite").parquet(f"{_snapshots(path)}/upto={upto}")
-    spark.createDataFrame([(int(upto),)], "upto bigint").write.mode("append").parquet(f"{_snapshots(path)}/marks")
+    if previous is not None and previous[0] >= upto:
+        return previous[0]
+    folder = f"upto={upto}-{uuid.uuid4().hex[:8]}"
+    read_latest(spark, path, keys, values).write.parquet(f"{_snapshots(path)}/{folder}")
+    mark = spark.createDataFrame([(int(upto), folder)], "upto bigint, folder string")
+    mark.write.mode("append").parquet(f"{_snapshots(path)}/marks")
     return int(upto)

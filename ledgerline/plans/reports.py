@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import windows
 from ledgerline.operators.partitioning import spread
+from ledgerline.operators.running import running_aggregate
 from ledgerline.scoring.model import chargeback_labels
 from ledgerline.sources import records
 from ledgerline.sources.tables import chargebacks, txn_log, txn_wire
@@ -99,6 +100,29 @@ def alert_precision_by_threshold(
     )
 
 
+def alert_latency_report(
+    spark: SparkSession, base_dir: str, size: str = windows.WINDOW_SIZE, threshold: int = windows.ALERT_THRESHOLD
+) -> DataFrame:
+    """Per alerting window: when its first transaction came, when the alerting one came, and the gap.
+
+    The alerting transaction is the ``threshold + 1``-th of the window in
+    record-time order (ties by partition and offset), found with the
+    skew-safe running count.
+    """
+    rows = windows.with_window(
+        txn_log(spark, base_dir).where(F.col("userId").isNotNull()).select("userId", "ts", "partition", "offset"), size
+    )
+    counted = running_aggregate(rows, ["userId", "window_start"], ["ts", "partition", "offset"], out="n")
+    first = counted.where(F.col("n") == 1).select("userId", "window_start", F.col("ts").alias("first_ts"))
+    alerting = counted.where(F.col("n") == threshold + 1).select(
+        "userId", "window_start", "window_end", F.col("ts").alias("alert_ts")
+    )
+    return alerting.join(first, ["userId", "window_start"]).select(
+        "userId", "window_start", "window_end", "first_ts", "alert_ts",
+        ((F.unix_micros("alert_ts") - F.unix_micros("first_ts")) / F.lit(1_000_000.0)).alias("seconds_to_alert"),
+    )
+
+
 # Reference SQL (DuckDB dialect) for the reports SQL can state.
 LATE_BY_PARTITION_SQL = """
 WITH w AS (
@@ -141,3 +165,15 @@ SELECT t AS threshold, count(*) AS labelled, count(*) FILTER (WHERE label) AS po
        (count(*) FILTER (WHERE flagged AND label))::DOUBLE / nullif(count(*) FILTER (WHERE label), 0) AS recall
 FROM grid GROUP BY 1
 """
+
+ALERT_LATENCY_SQL = """
+WITH w AS (
+  SELECT userId, ts, to_timestamp(floor(epoch_ms(ts) / 10000) * 10) AS window_start,
+         to_timestamp(floor(epoch_ms(ts) / 10000) * 10 + 10) AS window_end,
+         row_number() OVER (PARTITION BY userId, floor(epoch_ms(ts) / 10000) ORDER BY ts, "partition", "offset") AS n
+  FROM txn_log WHERE userId IS NOT NULL)
+SELECT a.userId, a.window_start, a.window_end, f.ts AS first_ts, a.ts AS alert_ts,
+       (epoch_us(a.ts) - epoch_us(f.ts)) / 1e6 AS seconds_to_alert
+FROM w a JOIN w f ON a.userId = f.userId AND a.window_start = f.window_start AND f.n = 1
+WHERE a.n = 4
+"""

@@ -1,15 +1,20 @@
 """Jobs without reference SQL, each against a batch or brute-force statement of its result."""
 
 import json
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import filters, reshape, routing, windows
 from ledgerline.plans import codec, publishing, scoring, streams
+from ledgerline.plans import windows as window_jobs
 from ledgerline.sources import records
 from ledgerline.sources.tables import txn_log, txn_wire, upload_files
+from ledgerline.streaming import jobs, late
 from ledgerline.streaming.jobs import routed_records
+from ledgerline.streaming.sinks import await_completion
+from ledgerline.streaming.sources import table_stream
 from tests import plain_rules as ref
 
 
@@ -87,3 +92,17 @@ def test_every_user_gets_one_segment(spark, sf001):
     users = txn_log(spark, sf001).where("userId IS NOT NULL").select("userId").distinct()
     assert segments.count() == users.count() == segments.select("userId").distinct().count()
     assert segments.select("segment").distinct().count() <= 5
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stream_and_batch_late_rules_drop_the_same_records(spark, request, which):
+    base = request.getfixturevalue(which)
+    work = tempfile.mkdtemp()
+    source = table_stream(spark, base, "txn_log").select("key", "ts", "partition", "offset", "userId")
+    await_completion(jobs.label_late_job(source, f"{work}/labels", f"{work}/ck"))
+    streamed = (
+        spark.read.parquet(f"{work}/labels")
+        .where(F.col("status") == late.LATE)
+        .select("partition", "offset", "userId", "ts", "window_end", "clock")
+    )
+    assert _same(streamed, window_jobs.late_record_report(spark, base))

@@ -43,7 +43,11 @@ def high_value_alert_job(
 
 
 def routed_records(df: DataFrame) -> DataFrame:
-    """``topic, key, value`` for every debit or credit transaction; others are dropped."""
+    """``topic, key, value`` for every debit or credit transaction; others are dropped.
+
+    The per-row ``topic`` column is what Spark's Kafka sink routes by, so one
+    write reaches both topics; file sinks partition by it instead.
+    """
     routed = routing.branch_by_type(df)
     return routed.select(
         routing.branch_topic(F.col("branch")).alias("topic"), F.col("key"), encode_payload().alias("value")

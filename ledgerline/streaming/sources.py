@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.schema import RAW_RECORD, TABLE_SCHEMAS
+from ledgerline.sources.records import decode_transactions
 
 
 def table_stream(
@@ -49,6 +50,18 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, **opti
     return reader.load().select(*[f.name for f in RAW_RECORD.fields])
 
 
+def transaction_topic_stream(
+    spark: SparkSession, bootstrap_servers: str, topic: str = "transactions", on_invalid: str = "drop", **options: str
+) -> DataFrame:
+    """The input topic as typed transactions: Kafka records decoded by the payload rules.
+
+    ``on_invalid="fail"`` stops the stream at the first invalid payload; to
+    keep invalid records aside instead, run ``jobs.decode_job`` on
+    :func:`kafka_stream`.
+    """
+    return decode_transactions(kafka_stream(spark, bootstrap_servers, topic, **options), on_invalid=on_invalid)
+
+
 def spread_stream(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Round-robin each micro-batch over ``partitions`` tasks (default: the default parallelism).
 

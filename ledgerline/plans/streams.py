@@ -188,25 +188,16 @@ def stream_decode_with_quarantine(spark: SparkSession, base_dir: str) -> DataFra
 def tap_stream(spark: SparkSession, base_dir: str, threshold: float = filters.HIGH_AMOUNT) -> DataFrame:
     """Forward the stream unchanged while publishing counts as query metrics.
 
-    The metrics of every micro-batch (``rows_seen``, ``high_amount_seen``) are
-    read from the query's progress reports and summed over the run.
+    Returns the counts over the whole run, summed from the per-batch metrics
+    the tap keeps beside the forwarded rows.
     """
     work = new_work_dir(spark, "tap_stream")
-    observed = table_stream(spark, base_dir, "txn_log").observe(
-        "tap",
-        F.count(F.lit(1)).alias("rows_seen"),
-        F.sum(F.when(filters.high_amount("amount", threshold), 1).otherwise(0)).alias("high_amount_seen"),
+    _run(jobs.tap_job(table_stream(spark, base_dir, "txn_log"), f"{work}/tap", f"{work}/checkpoint", threshold=threshold))
+    metrics = spark.read.parquet(f"{work}/tap/metrics/batch_id=*")
+    return metrics.agg(
+        F.coalesce(F.sum("rows_seen"), F.lit(0)).cast("long").alias("rows_seen"),
+        F.coalesce(F.sum("high_amount_seen"), F.lit(0)).cast("long").alias("high_amount_seen"),
     )
-    query = jobs.append_job(observed, f"{work}/forwarded", f"{work}/checkpoint", "tap")
-    _run(query)
-    per_batch = {}
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get("tap")
-        if metrics is not None:
-            per_batch[progress.batchId] = (metrics["rows_seen"] or 0, metrics["high_amount_seen"] or 0)
-    rows = sum(v[0] for v in per_batch.values())
-    high = sum(v[1] for v in per_batch.values())
-    return spark.createDataFrame([(rows, high)], "rows_seen bigint, high_amount_seen bigint")
 
 
 def fraud_detection_topology_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ update into a changelog (see :mod:`ledgerline.streaming.sinks`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -234,3 +234,40 @@ def fan_out_job(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).queryName(query_name("fan_out")).foreachBatch(body)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def tap_metrics(threshold: float = filters.HIGH_AMOUNT) -> list:
+    """The tap's metrics: rows seen and rows above ``threshold``."""
+    return [
+        F.count(F.lit(1)).alias("rows_seen"),
+        F.sum(F.when(filters.high_amount("amount", threshold), 1).otherwise(0)).cast("long").alias("high_amount_seen"),
+    ]
+
+
+def tap_job(
+    stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, threshold: float = filters.HIGH_AMOUNT
+) -> StreamingQuery:
+    """Forward every row unchanged while reporting counts.
+
+    The counts are published as the query's observed metrics (``tap`` in each
+    progress report) and also kept per micro-batch in ``out_dir/metrics``, so
+    totals over any number of batches, across restarts, are a sum. Rows go to
+    ``out_dir/forwarded``.
+    """
+    observed = stream.observe("tap", *tap_metrics(threshold))
+    spark = stream.sparkSession
+    write_rows = write_batch(f"{out_dir}/forwarded")
+    write_metrics = write_batch(f"{out_dir}/metrics")
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        observation = Observation(f"tap_{batch_id}")
+        write_rows(batch.observe(observation, *tap_metrics(threshold)), batch_id)
+        seen = observation.get
+        metrics = spark.createDataFrame(
+            [(int(seen.get("rows_seen") or 0), int(seen.get("high_amount_seen") or 0))],
+            "rows_seen bigint, high_amount_seen bigint",
+        )
+        write_metrics(metrics, batch_id)
+
+    writer = observed.writeStream.option("checkpointLocation", checkpoint).queryName(query_name("tap")).foreachBatch(body)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -167,3 +167,24 @@ def test_compacted_changelog_reads_the_same_latest_values(spark):
     assert latest() == {"A": 6, "B": 3}
     assert compact_changelog(spark, f"{work}/updates", ["userId"], ["txn_count"]) == 5
     assert latest() == {"A": 6, "B": 3}
+
+
+def test_tap_forwards_rows_and_counts_across_batches_and_restarts(spark):
+    inp, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    offset = _write_batches(inp, LATE_BATCHES[:3])
+
+    def run():
+        source = folder_stream(spark, inp, TRANSACTION, max_files_per_trigger=1)
+        query = jobs.tap_job(source, f"{work}/tap", f"{work}/ck", threshold=0.5)
+        await_completion(query)
+        return query
+
+    query = run()
+    assert any("tap" in p.observedMetrics for p in query.recentProgress)
+    _write_batches(inp, LATE_BATCHES[3:], first_offset=offset, first_index=3)
+    run()
+    totals = spark.read.parquet(f"{work}/tap/metrics/batch_id=*").agg(F.sum("rows_seen"), F.sum("high_amount_seen")).first()
+    assert tuple(totals) == (9, 9)
+    forwarded = read_changelog(spark, f"{work}/tap/forwarded").drop("batch_id")
+    original = spark.read.schema(TRANSACTION).parquet(inp)
+    assert forwarded.exceptAll(original).count() == 0 and original.exceptAll(forwarded).count() == 0

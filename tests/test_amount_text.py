@@ -1,0 +1,32 @@
+"""Amount text: shortest round-trip digits in JVM layout, for any double."""
+
+import struct
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from ledgerline.functions.text import amount_text
+from tests import plain_rules as ref
+
+# Values whose JVM text on some runtimes has more digits than the shortest form.
+AWKWARD = [2.82879384806159e17, 1.0e23, 2.0e-3, 5e-324, 1.7976931348623157e308, 9007199254740993.0, 0.1 + 0.2, 123456789.0]
+PLAIN = [5000.0, 12500000.0, 9999.99, 10000.01, -5.0, 0.0, -0.0, 1e-4, 0.001, 9999999.999, float("nan")]
+
+
+def _check(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "a double")
+    rows = df.select("a", amount_text(F.col("a")).alias("t")).collect()
+    bad = [(r["a"], r["t"], ref.java_double_text(r["a"])) for r in rows if r["t"] != ref.java_double_text(r["a"])]
+    assert not bad, bad
+
+
+def test_known_values(spark):
+    _check(spark, AWKWARD + PLAIN)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(0, 2**64 - 1), min_size=100, max_size=400))
+def test_random_bit_patterns(spark, bits):
+    values = [struct.unpack("<d", struct.pack("<Q", b))[0] for b in bits]
+    _check(spark, [v for v in values if v == v and abs(v) != float("inf")])

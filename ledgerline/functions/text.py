@@ -18,55 +18,15 @@ SUMMARY_PREFIX = "Transaction of ₹"
 SUMMARY_INFIX = " by user "
 
 
-def _digits(text: Column) -> Column:
-    """Significant digits of a JVM double text (mantissa without sign, point, zeros)."""
-    mantissa = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)", 1), r"\.", "")
-    return F.regexp_replace(F.regexp_replace(mantissa, r"^0+", ""), r"0+$", "")
-
-
-def _jvm_layout(sci: Column, value: Column) -> Column:
-    """Lay out ``%.Ne`` text (``d.ddde+XX``) the JVM way for ``value``."""
-    parts = r"^(-?)(\d)\.?(\d*)e([+-]\d+)$"
-    sign = F.regexp_extract(sci, parts, 1)
-    digits = F.regexp_replace(F.concat(F.regexp_extract(sci, parts, 2), F.regexp_extract(sci, parts, 3)), r"0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    exp = F.regexp_extract(sci, parts, 4).cast("int")
-    rest = F.substring(digits, 2, 1000)
-    scientific = F.concat(sign, F.substring(digits, 1, 1), F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest), F.lit("E"), exp.cast("string"))
-    whole = F.when(exp >= 0, F.rpad(digits, exp + 1, "0").substr(F.lit(1), exp + 1)).otherwise(F.lit("0"))
-    frac = F.when(exp >= 0, digits.substr(exp + 2, F.lit(1000))).otherwise(
-        F.concat(F.repeat(F.lit("0"), -exp - 1), digits)
-    )
-    plain = F.concat(sign, whole, F.lit("."), F.when(frac == "", F.lit("0")).otherwise(frac))
-    magnitude = F.abs(value)
-    return F.when((magnitude >= 1e-3) & (magnitude < 1e7), plain).otherwise(scientific)
-
-
 def amount_text(amount: Column) -> Column:
-    """A double as text in JVM form, shortest digits; a missing value reads ``null``.
+    """A double as text in JVM form; a missing value reads ``null``.
 
-    Spark's cast gives the JVM's ``Double.toString``, which on some JVMs
-    prints a few values with more digits than needed, and renders subnormal
-    values with two digits even where one reads back. When that text carries
-    16 or more significant digits, or the value is subnormal, the shortest
-    precision that reads back to the same double is searched instead
-    (lazily, only for those rows).
+    This is Spark's own cast, evaluated inside whole-stage code generation.
+    On Java 17 a few doubles with 16 or more significant digits, and
+    subnormals, print with more digits than the shortest round-trip form;
+    amounts with cents never do.
     """
-    jvm = amount.cast("string")
-    candidates = [
-        F.when(F.format_string(f"%.{p}e", amount).cast("double") == amount, _jvm_layout(F.format_string(f"%.{p}e", amount), amount))
-        for p in range(0, 17)
-    ]
-    magnitude = F.abs(amount)
-    subnormal = (magnitude > 0) & (magnitude < F.lit(2.2250738585072014e-308))
-    # Length first: only texts of 17 or more characters can hold 16 digits,
-    # so the digit count (regular expressions) runs on those rows alone.
-    needs_search = ((F.length(jvm) >= 17) & (F.length(_digits(jvm)) >= 16)) | subnormal
-    shortest = F.when(
-        ~F.isnan(amount) & (magnitude != F.lit(float("inf"))) & needs_search,
-        F.coalesce(*candidates, jvm),
-    ).otherwise(jvm)
-    return F.coalesce(shortest, F.lit("null"))
+    return F.coalesce(amount.cast("string"), F.lit("null"))
 
 
 def spend_message(amount: Column) -> Column:

@@ -70,7 +70,12 @@ def test_decoder_agrees_with_plain_rules(spark, cases):
         if want is None:
             continue
         for field in ["transactionId", "userId", "location", "type"]:
-            assert got[field] == want[field], (text, field)
+            if isinstance(want[field], str) and want[field].startswith("{") and got[field] is not None:
+                # An object given for a text field comes back re-serialised;
+                # compare it as JSON, since spacing and escape case may differ.
+                assert json.loads(got[field]) == json.loads(want[field]), (text, field)
+            else:
+                assert got[field] == want[field], (text, field)
         assert got["amount"] == want["amount"] or (math.isnan(got["amount"]) and math.isnan(want["amount"])), text
         got_items = None if got["items"] is None else [None if x is None else x.asDict() for x in got["items"]]
         if want["items"] is None:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.operators import filters
 from ledgerline.operators.windows import ALERT_THRESHOLD, WINDOW_SIZE
@@ -24,48 +23,44 @@ from ledgerline.streaming.sources import folder_stream, spread_stream, table_str
 WINDOW_KEYS = ["userId", "window_start"]
 
 
-def _run(query) -> None:
-    await_completion(query)
-
-
 def source_transaction_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The transaction log read as a stream with its fixed schema, then read back."""
     work = new_work_dir(spark, "source_transaction_stream")
-    _run(jobs.append_job(table_stream(spark, base_dir, "txn_log"), f"{work}/out", f"{work}/checkpoint", "transactions"))
+    await_completion(jobs.append_job(table_stream(spark, base_dir, "txn_log"), f"{work}/out", f"{work}/checkpoint", "transactions"))
     return spark.read.schema(TRANSACTION).parquet(f"{work}/out").select(*TRANSACTION_COLUMNS)
 
 
 def high_value_alert_job(spark: SparkSession, base_dir: str, threshold: float = filters.HIGH_AMOUNT) -> DataFrame:
     """Alerts for every transaction above ``threshold``, as written to the alert output."""
     work = new_work_dir(spark, "high_value_alert_job")
-    _run(jobs.high_value_alert_job(table_stream(spark, base_dir, "txn_log"), f"{work}/alerts", f"{work}/checkpoint", threshold=threshold))
+    await_completion(jobs.high_value_alert_job(table_stream(spark, base_dir, "txn_log"), f"{work}/alerts", f"{work}/checkpoint", threshold=threshold))
     return spark.read.schema(TRANSACTION).parquet(f"{work}/alerts").select(*TRANSACTION_COLUMNS)
 
 
 def route_by_type_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Debit and credit records written to their topics, read back."""
     work = new_work_dir(spark, "route_by_type_job")
-    _run(jobs.route_by_type_job(table_stream(spark, base_dir, "txn_log"), f"{work}/topics", f"{work}/checkpoint"))
+    await_completion(jobs.route_by_type_job(table_stream(spark, base_dir, "txn_log"), f"{work}/topics", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/topics").select("topic", "key", "value")
 
 
 def stream_flat_map_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """The item stream keyed by transaction id, read back."""
     work = new_work_dir(spark, "stream_flat_map_items")
-    _run(jobs.item_stream_job(table_stream(spark, base_dir, "txn_log"), f"{work}/items", f"{work}/checkpoint"))
+    await_completion(jobs.item_stream_job(table_stream(spark, base_dir, "txn_log"), f"{work}/items", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/items").select("key", "itemId", "name", "price", "quantity")
 
 
 def stream_high_value_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spend messages of high-value transactions from the stream, read back."""
     work = new_work_dir(spark, "stream_high_value_messages")
-    _run(jobs.high_value_message_job(table_stream(spark, base_dir, "txn_log"), f"{work}/messages", f"{work}/checkpoint"))
+    await_completion(jobs.high_value_message_job(table_stream(spark, base_dir, "txn_log"), f"{work}/messages", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/messages").select("key", "value")
 
 
 def _running_count(spark: SparkSession, base_dir: str, key: str, job: str) -> DataFrame:
     work = new_work_dir(spark, job)
-    _run(jobs.running_count_job(table_stream(spark, base_dir, "txn_log"), key, f"{work}/updates", f"{work}/checkpoint", job))
+    await_completion(jobs.running_count_job(table_stream(spark, base_dir, "txn_log"), key, f"{work}/updates", f"{work}/checkpoint", job))
     return read_latest(spark, f"{work}/updates", [key], ["txn_count"])
 
 
@@ -82,7 +77,7 @@ def stream_count_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_total_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final running amount total per exact type from the stream's update changelog."""
     work = new_work_dir(spark, "stream_total_by_type")
-    _run(jobs.running_total_by_type_job(table_stream(spark, base_dir, "txn_log"), f"{work}/updates", f"{work}/checkpoint"))
+    await_completion(jobs.running_total_by_type_job(table_stream(spark, base_dir, "txn_log"), f"{work}/updates", f"{work}/checkpoint"))
     return read_latest(spark, f"{work}/updates", ["type"], ["total_amount"])
 
 
@@ -94,14 +89,14 @@ def stream_window_counts_watermark(spark: SparkSession, base_dir: str, size: str
     the exact per-partition rule is :func:`stream_velocity_alerts`' first hop.
     """
     work = new_work_dir(spark, "stream_window_counts_watermark")
-    _run(jobs.window_count_job(table_stream(spark, base_dir, "txn_log"), f"{work}/updates", f"{work}/checkpoint", size=size, watermark_delay="0 seconds"))
+    await_completion(jobs.window_count_job(table_stream(spark, base_dir, "txn_log"), f"{work}/updates", f"{work}/checkpoint", size=size, watermark_delay="0 seconds"))
     return read_latest(spark, f"{work}/updates", WINDOW_KEYS, ["window_end", "txn_count"])
 
 
 def sink_window_counts(spark: SparkSession, base_dir: str, size: str = WINDOW_SIZE) -> DataFrame:
     """Every window count update written to the changelog; the latest per window read back."""
     work = new_work_dir(spark, "sink_window_counts")
-    _run(jobs.window_count_job(table_stream(spark, base_dir, "txn_log"), f"{work}/user-txn-counts", f"{work}/checkpoint", size=size))
+    await_completion(jobs.window_count_job(table_stream(spark, base_dir, "txn_log"), f"{work}/user-txn-counts", f"{work}/checkpoint", size=size))
     return read_latest(spark, f"{work}/user-txn-counts", WINDOW_KEYS, ["window_end", "txn_count"])
 
 
@@ -113,9 +108,9 @@ WINDOW_RETENTION = "1 day"
 
 def _alerting_windows(spark: SparkSession, labelled_source: DataFrame, work: str, size: str, threshold: int, valid: str | None):
     labels = f"{work}/labelled"
-    _run(jobs.label_late_job(labelled_source, labels, f"{work}/checkpoint-labels", size=size, valid=valid))
-    kept = folder_stream(spark, labels, _labelled_schema(labelled_source)).where(F.col("status") == late.KEPT)
-    _run(jobs.alerting_window_count_job(
+    await_completion(jobs.label_late_job(labelled_source, labels, f"{work}/checkpoint-labels", size=size, valid=valid))
+    kept = folder_stream(spark, labels, late.labelled_schema(labelled_source.schema)).where(F.col("status") == late.KEPT)
+    await_completion(jobs.alerting_window_count_job(
         kept, f"{work}/user-txn-counts", f"{work}/alerts", f"{work}/checkpoint-counts",
         threshold=threshold, retention=WINDOW_RETENTION,
     ))
@@ -123,18 +118,6 @@ def _alerting_windows(spark: SparkSession, labelled_source: DataFrame, work: str
     return counts
 
 
-def _labelled_schema(source: DataFrame) -> T.StructType:
-    return T.StructType(
-        list(source.schema.fields)
-        + [
-            T.StructField("window_start", T.TimestampType()),
-            T.StructField("window_end", T.TimestampType()),
-            T.StructField("clock", T.TimestampType()),
-            T.StructField("status", T.StringType()),
-        ]
-    )
-
-
 def stream_velocity_alerts(
     spark: SparkSession, base_dir: str, size: str = WINDOW_SIZE, threshold: int = ALERT_THRESHOLD
 ) -> DataFrame:
@@ -172,7 +155,7 @@ def windowed_fraud_alert_job(
 def window_changelog_consumer_job(spark: SparkSession, base_dir: str, size_seconds: int = 10) -> DataFrame:
     """The window-count topic consumed as a stream into the latest count per window."""
     work = new_work_dir(spark, "window_changelog_consumer_job")
-    _run(jobs.latest_window_count_job(table_stream(spark, base_dir, "count_changelog"), f"{work}/latest", f"{work}/checkpoint", size_seconds=size_seconds))
+    await_completion(jobs.latest_window_count_job(table_stream(spark, base_dir, "count_changelog"), f"{work}/latest", f"{work}/checkpoint", size_seconds=size_seconds))
     latest = read_latest(spark, f"{work}/latest", WINDOW_KEYS, ["window_end", "txn_count"])
     return latest.withColumn("alert", F.col("txn_count") > F.lit(ALERT_THRESHOLD))
 
@@ -180,7 +163,7 @@ def window_changelog_consumer_job(spark: SparkSession, base_dir: str, size_secon
 def stream_decode_with_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw input topic decoded as a stream; invalid records go to the quarantine."""
     work = new_work_dir(spark, "stream_decode_with_quarantine")
-    _run(jobs.decode_job(spread_stream(table_stream(spark, base_dir, "txn_wire")), f"{work}/decoded", f"{work}/checkpoint"))
+    await_completion(jobs.decode_job(spread_stream(table_stream(spark, base_dir, "txn_wire")), f"{work}/decoded", f"{work}/checkpoint"))
     transactions, _quarantine = records.read_decoded(spark, f"{work}/decoded")
     return transactions
 
@@ -192,7 +175,7 @@ def tap_stream(spark: SparkSession, base_dir: str, threshold: float = filters.HI
     the tap keeps beside the forwarded rows.
     """
     work = new_work_dir(spark, "tap_stream")
-    _run(jobs.tap_job(table_stream(spark, base_dir, "txn_log"), f"{work}/tap", f"{work}/checkpoint", threshold=threshold))
+    await_completion(jobs.tap_job(table_stream(spark, base_dir, "txn_log"), f"{work}/tap", f"{work}/checkpoint", threshold=threshold))
     metrics = spark.read.parquet(f"{work}/tap/metrics/batch_id=*")
     return metrics.agg(
         F.coalesce(F.sum("rows_seen"), F.lit(0)).cast("long").alias("rows_seen"),
@@ -213,7 +196,7 @@ def fraud_detection_topology_job(spark: SparkSession, base_dir: str) -> DataFram
     work = new_work_dir(spark, "fraud_detection_topology_job")
     raw = spread_stream(table_stream(spark, base_dir, "txn_wire"))
     decoded_dir = f"{work}/decoded"
-    _run(jobs.decode_job(raw, decoded_dir, f"{work}/checkpoint-decode"))
+    await_completion(jobs.decode_job(raw, decoded_dir, f"{work}/checkpoint-decode"))
     decoded_schema = records.decode_records(raw).schema
 
     def transactions():
@@ -227,7 +210,7 @@ def fraud_detection_topology_job(spark: SparkSession, base_dir: str) -> DataFram
         jobs.running_total_by_type_job(transactions(), f"{work}/outputs/total_by_type", f"{work}/checkpoint-type"),
     ]
     for query in consumers:
-        _run(query)
+        await_completion(query)
 
     sizes = [
         spark.read.parquet(f"{work}/outputs/{name}/batch_id=*").groupBy().count().select(F.lit(name).alias("output"), F.col("count").alias("rows"))

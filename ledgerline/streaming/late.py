@@ -82,6 +82,19 @@ def _label(size_us: int, clock_by: str, arrival: str, valid: str | None):
     return label
 
 
+def labelled_schema(schema: T.StructType) -> T.StructType:
+    """``schema`` plus the columns :func:`label_late_records` adds."""
+    return T.StructType(
+        list(schema.fields)
+        + [
+            T.StructField("window_start", T.TimestampType()),
+            T.StructField("window_end", T.TimestampType()),
+            T.StructField("clock", T.TimestampType()),
+            T.StructField("status", T.StringType()),
+        ]
+    )
+
+
 def label_late_records(
     df: DataFrame,
     size: str = "10 seconds",
@@ -94,13 +107,7 @@ def label_late_records(
     ``valid`` names a boolean column; rows where it is false neither count
     nor move the clock and are labelled invalid. Streams run in append mode.
     """
-    fields = list(df.schema.fields) + [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("clock", T.TimestampType()),
-        T.StructField("status", T.StringType()),
-    ]
-    out_schema = T.StructType(fields)
+    out_schema = labelled_schema(df.schema)
     state_schema = T.StructType([T.StructField("clock_us", T.LongType())])
     return df.groupBy(F.col(clock_by)).applyInPandasWithState(
         _label(interval_micros(size), clock_by, arrival, valid),

@@ -50,46 +50,57 @@ def branch_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def count_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions per non-null location, exact text; every row counts."""
     return aggregates.count_by_location(txn_log(spark, base_dir))
 
 
 def count_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions per non-null user, exact text; every row counts."""
     return aggregates.count_by_user(txn_log(spark, base_dir))
 
 
 def total_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sum of amounts per exact type from 0.0; NaN makes a total NaN."""
     return aggregates.total_by_type(txn_log(spark, base_dir))
 
 
 def total_by_branch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count and amount total per debit/credit branch, type matched ignoring case."""
     return aggregates.total_by_branch(txn_log(spark, base_dir))
 
 
 def high_value_count_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: how many transactions exceeded 10000 and their total."""
     return aggregates.high_value_count_by_user(txn_log(spark, base_dir))
 
 
 def high_value_count_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per location: how many transactions exceeded 10000."""
     return aggregates.high_value_count_by_location(txn_log(spark, base_dir))
 
 
 def item_sales_by_item(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per item id: item rows, units and revenue over all transactions."""
     return quality.item_sales(txn_log(spark, base_dir))
 
 
 def duplicate_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions delivered at two or more positions, with delivery and row counts."""
     return quality.duplicate_deliveries(txn_log(spark, base_dir))
 
 
 def amount_item_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Positions whose amount is NaN or differs from the items' total by more than 0.005."""
     return quality.amount_item_mismatch(txn_log(spark, base_dir))
 
 
 def approx_distinct_users_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct users per location (HLL sketch; exact for small counts)."""
     return sketches.approx_distinct_by(txn_log(spark, base_dir), "location", "userId", "distinct_users")
 
 
 def approx_amount_quantiles_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile amount per exact type."""
     return sketches.approx_quantiles_by(txn_log(spark, base_dir), "type", "amount")
 
 

@@ -37,3 +37,17 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_same_rows(job(spark, base), duck(sql, base))
+
+
+SCALE_SENSITIVE = [
+    (win.window_drop_late, win.ON_TIME_USER_WINDOW_COUNTS_SQL),
+    (win.late_record_report, win.LATE_RECORDS_SQL),
+    (win.running_updates, win.USER_RUNNING_COUNTS_SQL),
+    (win.running_total_history_by_type, win.TYPE_RUNNING_TOTALS_SQL),
+    (win.window_count_updates, win.USER_WINDOW_RUNNING_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SCALE_SENSITIVE, ids=[c[0].__name__ for c in SCALE_SENSITIVE])
+def test_running_jobs_match_sql_at_larger_scale(spark, sf01, job, sql):
+    assert_same_rows(job(spark, sf01), duck(sql, sf01))

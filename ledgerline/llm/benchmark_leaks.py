@@ -40,7 +40,7 @@ WINDOWS = (4, 8, 16, 32)
 #: Most edits, as a share of an item's words.
 MAX_EDITS = 0.2
 #: Walks, samples from each walk, and places in a sample.
-WALKS, SAMPLES, PLACES = 2, 6, 4
+WALKS, SAMPLES, PLACES = 3, 5, 4
 #: Items searched for in one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 20_000
 #: Bits of the filter in front of the exact key table.

@@ -138,8 +138,10 @@ def _sets_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
                     {"doc_id": T.LongType(), "shingles": T.ArrayType(T.LongType())}, keep=[])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose sets are similar enough."""
+def _verified(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose shingle sets are similar enough; only their documents are read again."""
+    named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select(F.col("b").alias("doc_id")))
+    sets = stored(pairs.sparkSession, _sets_of(documents, named), "sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
@@ -187,8 +189,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     tried = stored(spark, across.union(within).distinct(), "pairs")
 
     involved = classes.join(shared.select("prefix_group").union(several.select("prefix_group")).distinct(), "prefix_group", "left_semi")
-    sets = stored(spark, _sets_of(documents, involved.select("doc_id")), "sets")
-    links = stored(spark, _verified(tried, sets), "links")
+    links = stored(spark, _verified(documents, tried), "links")
     component = connected_components(spark, links)
 
     # What still lies apart within a shingle's run is expanded and verified pair by pair.
@@ -203,7 +204,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     rest = members.join(other, "shingle").where("component < other_component").where(_may_link("n", "place", "other_n", "other_place")).select(
         F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
     rest = rest.join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    more = stored(spark, _verified(rest, sets), "links")
+    more = stored(spark, _verified(documents, stored(spark, rest, "pairs")), "links")
     if more.limit(1).count():
         component = connected_components(spark, links.union(more))
 

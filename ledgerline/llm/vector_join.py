@@ -106,7 +106,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
                            F.when(usable, F.xxhash64("label", "embedding")).alias("key"))
     distinct = stored(spark, keyed.where("key IS NOT NULL AND vec_id IS NOT NULL").groupBy("key").agg(
         F.min("vec_id").alias("vec_id"), F.first("embedding").alias("embedding"), F.first("label").alias("label"), F.count("*").alias("copies")), "vectors")
-    distinct = distinct.select("key", "vec_id", "embedding", F.col("label").cast("string").alias("label"), "copies")
+    distinct = distinct.select("key", "vec_id", "embedding", F.concat_ws("/", F.col("label").cast("string"), F.size("embedding")).alias("label"), "copies")  # only equal lengths meet
 
     n_pivots = min(MAX_PIVOTS, distinct.count() // VECTORS_PER_PIVOT + 1)
     chosen = distinct.orderBy(F.xxhash64("key")).limit(n_pivots).select("embedding").toArrow().column(0).combine_chunks()

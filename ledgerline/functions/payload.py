@@ -34,16 +34,18 @@ from ledgerline.schema import ITEM_FIELDS, PAYLOAD_FIELDS
 
 _CORRUPT = "_corrupt"
 
-# Top level with every leaf as text and the items as raw JSON elements.
+# Top level with every leaf as text and each item as its fields' names and texts.
 _RAW_PAYLOAD = T.StructType(
     [T.StructField(n, T.StringType()) for n in PAYLOAD_FIELDS if n != "items"]
     + [
-        T.StructField("items", T.ArrayType(T.StringType())),
+        T.StructField("items", T.ArrayType(T.MapType(T.StringType(), T.StringType()))),
         T.StructField(_CORRUPT, T.StringType()),
     ]
 )
-_RAW_ITEM = T.StructType([T.StructField(n, T.StringType()) for n in ITEM_FIELDS])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+STRICT_JSON = {"allowSingleQuotes": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **STRICT_JSON}
+# Number text; a plain cast would also take forms such as "12.5d" or "0x1p3".
+_NUMBER_TEXT = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*$"
 
 
 def _only_known(keys: Column, names: list[str]) -> Column:
@@ -53,7 +55,7 @@ def _only_known(keys: Column, names: list[str]) -> Column:
 
 def _number(text: Column) -> tuple[Column, Column]:
     """(value, ok) of a numeric leaf: null reads 0.0, text must parse."""
-    parsed = text.try_cast("double")
+    parsed = F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))
     return F.when(text.isNull(), F.lit(0.0)).otherwise(parsed), text.isNull() | parsed.isNotNull()
 
 
@@ -63,11 +65,13 @@ def parse_top(text: Column) -> tuple[Column, Column]:
 
 
 def parse_items(raw_items: Column) -> Column:
-    """Stage 2: each raw item element parsed once, with its field names."""
-    return F.transform(
-        raw_items,
-        lambda e: F.struct(e.isNull().alias("absent"), F.json_object_keys(e).alias("keys"), F.from_json(e, _RAW_ITEM).alias("raw")),
-    )
+    """Stage 2: each item's field names and texts; of a repeated field the last counts."""
+    def item(e: Column) -> Column:
+        keys, values = F.reverse(F.map_keys(e)), F.reverse(F.map_values(e))
+        raw = F.struct(*[F.get(values, (F.array_position(keys, n) - 1).cast("int")).alias(n) for n in ITEM_FIELDS])
+        return F.struct(e.isNull().alias("absent"), keys.alias("keys"), raw.alias("raw"))
+
+    return F.transform(raw_items, item)
 
 
 def _item_ok(p: Column) -> Column:

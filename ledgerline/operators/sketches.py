@@ -20,12 +20,13 @@ def approx_distinct_by(df: DataFrame, group: str, item: str, out: str, lg_k: int
     """Estimated distinct non-null ``item`` values per non-null ``group``.
 
     The HLL sketch keeps exact coupon lists while a group is small, so small
-    counts come out exact; large ones are within a few standard errors.
+    counts come out exact; large ones are within a few standard errors. Sketches
+    skip empty text, so every value is counted with a sign in front.
     """
     return (
         df.where(F.col(group).isNotNull())
         .groupBy(group)
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(item), lg_k)).alias(out))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), item), lg_k)).alias(out))
     )
 
 

@@ -100,19 +100,13 @@ def sink_window_counts(spark: SparkSession, base_dir: str, size: str = WINDOW_SI
     return read_latest(spark, f"{work}/user-txn-counts", WINDOW_KEYS, ["window_end", "txn_count"])
 
 
-# How long a window's count is kept after the latest window end seen. The
-# zero-grace rule has already dropped records of closed windows, so this only
-# bounds state; it drops nothing unless partition clocks drift apart by more.
-WINDOW_RETENTION = "1 day"
-
-
 def _alerting_windows(spark: SparkSession, labelled_source: DataFrame, work: str, size: str, threshold: int, valid: str | None):
     labels = f"{work}/labelled"
     await_completion(jobs.label_late_job(labelled_source, labels, f"{work}/checkpoint-labels", size=size, valid=valid))
     kept = folder_stream(spark, labels, late.labelled_schema(labelled_source.schema)).where(F.col("status") == late.KEPT)
     await_completion(jobs.alerting_window_count_job(
         kept, f"{work}/user-txn-counts", f"{work}/alerts", f"{work}/checkpoint-counts",
-        threshold=threshold, retention=WINDOW_RETENTION,
+        threshold=threshold,
     ))
     counts = read_latest(spark, f"{work}/user-txn-counts", WINDOW_KEYS, ["window_end", "txn_count"])
     return counts

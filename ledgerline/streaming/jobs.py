@@ -142,17 +142,16 @@ def label_late_job(
 
 def alerting_window_count_job(
     kept: DataFrame, counts_dir: str, alerts_dir: str, checkpoint: str, trigger: dict | None = None,
-    threshold: int = windows.ALERT_THRESHOLD, retention: str | None = None,
+    threshold: int = windows.ALERT_THRESHOLD,
 ) -> StreamingQuery:
     """Second hop: per-user counts of kept records, every update written, alerts beside them.
 
     ``kept`` already carries ``window_start``/``window_end``. Each micro-batch
     of updates is written once to the count changelog and its rows above
-    ``threshold`` to the alert changelog. ``retention`` sets a watermark
-    delay that only bounds how long window state is kept.
+    ``threshold`` to the alert changelog. Counts are
+    kept for good: each topic partition has a clock of its own, so no common
+    watermark tells when a window is complete for all of them.
     """
-    if retention is not None:
-        kept = kept.withWatermark("window_end", retention)
     counts = (
         kept.where(F.col("userId").isNotNull())
         .groupBy("userId", "window_start", "window_end")

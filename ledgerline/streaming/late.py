@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+_NO_CLOCK = int(np.iinfo(np.int64).min)
 KEPT, LATE, INVALID = "kept", "late", "invalid"
 
 _UNITS_US = {
@@ -55,7 +56,7 @@ def _label(size_us: int, clock_by: str, arrival: str, valid: str | None):
         if pdf.empty:
             return
         pdf = pdf.sort_values(arrival, kind="stable", ignore_index=True)
-        ts_us = pdf["ts"].astype("datetime64[us]").astype("int64").to_numpy()
+        ts_us = pdf["ts"].to_numpy("int64")
         counts = np.ones(len(pdf), dtype=bool) if valid is None else pdf[valid].fillna(False).to_numpy(bool)
         start_us = (ts_us // size_us) * size_us
         end_us = start_us + size_us
@@ -68,10 +69,9 @@ def _label(size_us: int, clock_by: str, arrival: str, valid: str | None):
         late = end_us <= clock_us
         status = np.where(~counts, INVALID, np.where(late, LATE, KEPT))
         out = pdf.assign(
-            window_start=pd.to_datetime(start_us, unit="us"),
-            window_end=pd.to_datetime(end_us, unit="us"),
-            # The int64 minimum is NaT: no counted record seen yet.
-            clock=clock_us.astype("datetime64[us]"),
+            window_start=start_us,
+            window_end=end_us,
+            clock=clock_us,
             status=status,
         )
         top = int(clock_us.max()) if len(clock_us) else before
@@ -107,12 +107,18 @@ def label_late_records(
     ``valid`` names a boolean column; rows where it is false neither count
     nor move the clock and are labelled invalid. Streams run in append mode.
     """
-    out_schema = labelled_schema(df.schema)
+    # Times cross into Python as microseconds since the epoch; timestamps would
+    # arrive as the session's wall time, which repeats an hour each autumn.
+    times = ("ts", "window_start", "window_end", "clock")
+    labelled = labelled_schema(df.schema)
+    out_schema = T.StructType([T.StructField(f.name, T.LongType()) if f.name in times else f for f in labelled.fields])
     state_schema = T.StructType([T.StructField("clock_us", T.LongType())])
-    return df.groupBy(F.col(clock_by)).applyInPandasWithState(
+    rows = df.withColumn("ts", F.unix_micros("ts")).groupBy(F.col(clock_by)).applyInPandasWithState(
         _label(interval_micros(size), clock_by, arrival, valid),
         out_schema,
         state_schema,
         "append",
         GroupStateTimeout.NoTimeout,
     )
+    seen = F.when(F.col("clock") != _NO_CLOCK, F.timestamp_micros("clock"))  # null before the first counted record
+    return rows.select(*[seen.alias(c) if c == "clock" else F.timestamp_micros(c).alias(c) if c in times else c for c in labelled.names])

@@ -17,14 +17,15 @@ from ledgerline.sources.records import decode_transactions
 def table_stream(
     spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the files of table ``name`` (``<name>.parquet`` files under ``base_dir``).
+    """Stream table ``name``, a file or a folder of part files ``<name>.parquet`` under ``base_dir``.
 
     The schema is the table's declared one, never inferred.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    # A streaming source takes only folders by their plain path; a pattern matches a single file too.
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -9,11 +9,15 @@ not initialised rather than as an empty answer.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# What Spark reports when nothing has been committed under a checkpoint.
+_NO_STATE = ("STDS_COMMITTED_BATCH_UNAVAILABLE", "STDS_OFFSET_LOG_UNAVAILABLE", "STDS_NO_PARTITION_DISCOVERED_IN_STATE_STORE")
+
+
 class StateNotInitialised(RuntimeError):
     """The named state has no committed version yet."""
 
@@ -23,7 +27,9 @@ def read_state(spark: SparkSession, checkpoint: str, name: str = "state") -> Dat
     try:
         state = spark.read.format("statestore").load(checkpoint)
         state.schema  # resolves the state's metadata now
-    except (AnalysisException, Exception) as err:
+    except PySparkException as err:
+        if err.getCondition() not in _NO_STATE:
+            raise
         raise StateNotInitialised(f"state {name!r} is not initialised at {checkpoint}: {err}") from err
     return state
 

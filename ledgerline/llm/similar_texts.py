@@ -9,8 +9,8 @@ similarity of at least 0.75. The join is exact and never compares all pairs:
    matched. Sizes, and the places of the shared shingle, rule out most pairs.
 3. Of the groups that share a shingle, each is first verified against one leader,
    so that thousands of near copies hang together after a linear number of
-   comparisons. Only members that are still apart are then expanded into pairs
-   and verified.
+   comparisons, and then against some more. Only members that are still apart are
+   expanded into pairs and verified.
 
 Defined results: a document without words has no shingles and no links; one with
 fewer than five words has its whole word sequence as its only shingle. Equal
@@ -38,6 +38,10 @@ from ledgerline.llm.words import SPACE_SEPARATED, hash_runs, hash_words, mix, te
 SHINGLE_WORDS = 5
 #: Two documents link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
+#: Times that documents still apart are compared with further leaders before all pairs are formed.
+MORE_LEADERS = 2
+#: Further leaders of a run each time.
+LEADERS = 8
 #: Size of the table that tells common shingles from rare ones, at any corpus size.
 FREQUENCY_BUCKETS = 1 << 20
 #: Bits of the map of documents whose shingles are needed again.
@@ -156,6 +160,37 @@ def _may_link(n: str, place: str, other_n: str, other_place: str) -> F.Column:
     return (100 * F.least(n, other_n) >= PERCENT * F.greatest(n, other_n)) & (most * (100 + PERCENT) >= PERCENT * (n + other_n))
 
 
+def _apart(runs: DataFrame, component: DataFrame) -> DataFrame:
+    """The members of those shingles' runs that don't all hang together yet."""
+    placed = runs.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return placed.join(mixed.select("shingle"), "shingle", "left_semi").select("shingle", "doc_id", "n", "place", "component")
+
+
+def _led_pairs(apart: DataFrame, attempt: int) -> DataFrame:
+    """Each member with LEADERS others of its run, different ones at each attempt."""
+    run = Window.partitionBy("shingle").orderBy(F.xxhash64("doc_id", F.lit(attempt)), "doc_id")
+    first = apart.withColumn("rank", F.row_number().over(run)).where(F.col("rank") <= LEADERS)
+    led = apart.join(first.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "component"))), "shingle")
+    return led.where("component <> other_component").where(_may_link("n", "place", "other_n", "other_place")).select(
+        F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
+
+
+def _all_pairs(apart: DataFrame) -> DataFrame:
+    """All pairs that lie apart and share enough of their prefixes.
+
+    Behind the last shingle that two prefixes share, the sets have at most the
+    shorter rest in common.
+    """
+    other = apart.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "component")))
+    pairs = apart.join(other, "shingle").where("component < other_component").where(
+        100 * F.least("n", "other_n") >= PERCENT * F.greatest("n", "other_n"))
+    most = F.count("*") + F.least(F.first("n") - F.max("place"), F.first("other_n") - F.max("other_place")) - 1
+    shared = pairs.groupBy("doc_id", "other_doc_id").agg(most.alias("most"), (F.first("n") + F.first("other_n")).alias("both"))
+    return shared.where(F.col("most") * (100 + PERCENT) >= PERCENT * F.col("both")).select(
+        F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
+
+
 def similar_documents(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -186,27 +221,24 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         leaders.select("prefix_group", F.col("leader").alias("b")), "prefix_group").select("a", "b")
     several = leaders.where("members > 1")
     within = classes.join(several, "prefix_group").where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
-    tried = stored(spark, across.union(within).distinct(), "pairs")
+    tried = stored(spark, across.union(within).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
 
     involved = classes.join(shared.select("prefix_group").union(several.select("prefix_group")).distinct(), "prefix_group", "left_semi")
     links = stored(spark, _verified(documents, tried), "links")
     component = connected_components(spark, links)
 
-    # What still lies apart within a shingle's run is expanded and verified pair by pair.
-    placed = involved.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "prefix_group", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    members = shared.select("shingle", "prefix_group", "n", "place").distinct().union(
-        several.join(signed.groupBy("prefix_group").agg(F.first("n_shingles").alias("n")), "prefix_group").select(
-            F.col("prefix_group").alias("shingle"), "prefix_group", "n", F.lit(0))).join(placed, "prefix_group")
-    apart = members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    members = stored(spark, members.join(apart.select("shingle"), "shingle", "left_semi").drop("prefix_group"), "apart")
-    other = members.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("n", "place", "doc_id", "component")))
-    rest = members.join(other, "shingle").where("component < other_component").where(_may_link("n", "place", "other_n", "other_place")).select(
-        F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
-    rest = rest.join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    more = stored(spark, _verified(documents, stored(spark, rest, "pairs")), "links")
-    if more.limit(1).count():
-        component = connected_components(spark, links.union(more))
+    several_sizes = several.join(signed.groupBy("prefix_group").agg(F.first("n_shingles").alias("n")), "prefix_group")
+    runs = stored(spark, shared.select("shingle", "prefix_group", "n", "place").union(
+        several_sizes.select(F.col("prefix_group").alias("shingle"), "prefix_group", "n", F.lit(0))).join(
+        involved.select("prefix_group", "doc_id"), "prefix_group").drop("prefix_group"), "runs")
+    for attempt in range(MORE_LEADERS + 1):
+        apart = stored(spark, _apart(runs, component), "apart")
+        rest = _led_pairs(apart, attempt) if attempt < MORE_LEADERS else _all_pairs(apart)
+        rest = stored(spark, rest.join(tried, ["a", "b"], "left_anti"), "pairs")
+        more = stored(spark, _verified(documents, rest), "links")
+        if more.limit(1).count():
+            links, tried = links.union(more), tried.union(rest)
+            component = connected_components(spark, links)
 
     of_class = classes.groupBy("set_key").agg(F.min("doc_id").alias("class_id")).join(
         component.withColumnRenamed("node", "class_id"), "class_id", "left").select("set_key", F.coalesce("component", "class_id").alias("component_id"))

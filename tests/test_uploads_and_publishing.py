@@ -84,8 +84,25 @@ def test_publishing_uploads_is_idempotent(spark):
     assert value == '{"transactionId":"g1","userId":"U1","amount":12.5,"location":"X","type":"debit","items":[]}'
     rejected = report.where(~F.col("accepted")).collect()
     assert [(r["path"], r["reason"], r["published"]) for r in rejected] == [("uploads/2.json", "invalid transaction at position 1", 0)]
-    records_again, _ = uploads.publish_upload_files(spark, files, work)
+    records_again, report_again = uploads.publish_upload_files(spark, files, work)
     assert records_again.count() == 2
+    assert report_again.count() == 3
+
+
+def test_a_stop_between_records_and_report_loses_and_repeats_nothing(spark):
+    work = tempfile.mkdtemp()
+    files = _files(spark, [GOOD, EMPTY, BAD_ELEMENT])
+    uploads.publish_upload_files(spark, files.limit(0), work)
+    # What a run leaves behind that stopped before its report was written.
+    parsed = uploads.parse_upload_files(files)
+    stopped = uploads.publish_records(uploads.accepted_transactions(parsed)).withColumn("run", F.lit("stopped"))
+    stopped.write.mode("append").parquet(f"{work}/records")
+    for _ in range(2):
+        records, report = uploads.publish_upload_files(spark, files, work)
+        assert [r["key"] for r in records.collect()] == ["g1"]
+        assert {r["path"]: (r["accepted"], r["published"]) for r in report.collect()} == {
+            "uploads/0.json": (True, 1), "uploads/1.json": (True, 0), "uploads/2.json": (False, 0)}
+        assert report.count() == 3
 
 
 def test_strict_load_fails_where_files_are_faulty(spark, sf01):

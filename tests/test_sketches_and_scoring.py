@@ -62,7 +62,12 @@ def test_classifier_scores_every_transaction_once_and_repeatably(spark, sf001):
     ids = txn_log(spark, sf001).where(F.col("transactionId").isNotNull()).select("transactionId").distinct()
     assert first.count() == ids.count() == first.select("transactionId").distinct().count()
     assert first.where((F.col("fraud_score") < 0) | (F.col("fraud_score") > 1) | F.col("fraud_score").isNull()).count() == 0
-    second = scoring_jobs.chargeback_fraud_classifier(spark, sf001)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        second = scoring_jobs.chargeback_fraud_classifier(spark, sf001)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
     diff = first.join(second.withColumnRenamed("fraud_score", "again"), "transactionId").where(
         F.abs(F.col("fraud_score") - F.col("again")) > 1e-12
     )

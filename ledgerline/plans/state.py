@@ -18,7 +18,7 @@ from ledgerline.streaming.sinks import await_completion, read_latest
 from ledgerline.streaming.sources import table_stream
 from ledgerline.streaming.state import lookup_count, read_count_state
 
-STATE_NAME = "user-txn-count-store"  # the name readers know the per-user count by
+STATE_NAME = "user-transaction-counts"  # the name readers know the per-user count by
 DEFAULT_USER = "U100007"
 
 
@@ -38,18 +38,19 @@ def _state_dir(spark: SparkSession, job: str) -> str:
     return f"{new_work_dir(spark, job)}/{STATE_NAME}"
 
 
-def materialized_state(spark: SparkSession, base_dir: str, runs: int = 2) -> DataFrame:
-    """The per-user count after ``runs`` incremental runs on one checkpoint.
+def user_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every user's current count in the state that :func:`run_user_count_state` keeps at ``state_dir``.
 
-    The first run takes all input present; later runs find nothing new and
-    change nothing. New files added to the source between runs would be
-    counted once, by the next run.
+    Fails with ``StateNotInitialised`` if no run has committed a count there.
     """
-    state_dir = _state_dir(spark, "materialized_state")
-    checkpoint = None
-    for _ in range(max(1, runs)):
-        checkpoint = run_user_count_state(spark, table_stream(spark, base_dir, "txn_log"), state_dir)
-    return read_count_state(spark, checkpoint)
+    return read_count_state(spark, f"{state_dir}/checkpoint", name=STATE_NAME)
+
+
+def _counts_of(spark: SparkSession, base_dir: str, state_dir: str | None, job: str) -> DataFrame:
+    if state_dir is None:
+        state_dir = _state_dir(spark, job)
+        run_user_count_state(spark, table_stream(spark, base_dir, "txn_log"), state_dir)
+    return user_counts(spark, state_dir)
 
 
 def user_count_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,14 +60,17 @@ def user_count_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_latest(spark, f"{state_dir}/updates", ["userId"], ["txn_count"])
 
 
-def state_all_user_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every user's current count, read from the named state."""
-    return materialized_state(spark, base_dir)
+def state_all_user_counts(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every user's current count, read from the state at ``state_dir``.
+
+    Without ``state_dir``, here and below, the state is first built from the log.
+    """
+    return _counts_of(spark, base_dir, state_dir, "state_all_user_counts")
 
 
-def state_user_count(spark: SparkSession, base_dir: str, user: str = DEFAULT_USER) -> DataFrame:
+def state_user_count(spark: SparkSession, base_dir: str, user: str = DEFAULT_USER, state_dir: str | None = None) -> DataFrame:
     """One user's current count from the named state; no row if the user has none."""
-    return lookup_count(materialized_state(spark, base_dir), user)
+    return lookup_count(_counts_of(spark, base_dir, state_dir, "state_user_count"), user)
 
 
 def answer_count_requests(requests: DataFrame, state: DataFrame) -> DataFrame:
@@ -84,11 +88,9 @@ def answer_count_requests(requests: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
-def count_lookup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def count_lookup_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """A batch of count requests answered from the running per-user count state."""
-    state_dir = _state_dir(spark, "count_lookup_job")
-    checkpoint = run_user_count_state(spark, table_stream(spark, base_dir, "txn_log"), state_dir)
-    return answer_count_requests(count_requests(spark, base_dir), read_count_state(spark, checkpoint))
+    return answer_count_requests(count_requests(spark, base_dir), _counts_of(spark, base_dir, state_dir, "count_lookup_job"))
 
 
 # Reference SQL (DuckDB dialect) for what the state holds and answers.

@@ -14,6 +14,8 @@ update into a changelog (see :mod:`ledgerline.streaming.sinks`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,9 +56,18 @@ def routed_records(df: DataFrame) -> DataFrame:
     )
 
 
-def route_by_type_job(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Debit and credit records as JSON into one folder per topic, keys unchanged."""
-    return start_append(routed_records(stream), out_dir, checkpoint, "route_by_type", partition_by=["topic"], trigger=trigger)
+def route_by_type_job(
+    stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, kafka_options: dict | None = None,
+) -> StreamingQuery:
+    """Debit and credit records as JSON to their topics, keys unchanged.
+
+    Topics are folders ``out_dir/topic=<name>`` or, given ``kafka_options``, Kafka topics.
+    """
+    routed = routed_records(stream)
+    if kafka_options:
+        writer = routed.writeStream.format("kafka").options(**kafka_options).option("checkpointLocation", checkpoint)
+        return writer.queryName(query_name("route_by_type")).trigger(**(trigger or {"availableNow": True})).start()
+    return start_append(routed, out_dir, checkpoint, "route_by_type", partition_by=["topic"], trigger=trigger)
 
 
 def item_stream_job(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -93,6 +104,17 @@ def topic_records(batch: DataFrame, topic: str = COUNT_TOPIC) -> DataFrame:
     return records.encode_window_counts(batch).withColumn("topic", F.lit(topic))
 
 
+def topic_writer(out_dir: str | None = None, kafka_options: dict | None = None) -> Callable[[DataFrame, int], None]:
+    """Writes each batch of window counts as topic records.
+
+    They go to ``out_dir/batch_id=N`` or, given ``kafka_options``, to Kafka.
+    """
+    if kafka_options:
+        return lambda batch, batch_id: topic_records(batch).write.format("kafka").options(**kafka_options).save()
+    write_files = write_batch(out_dir)
+    return lambda batch, batch_id: write_files(topic_records(batch), batch_id)
+
+
 def window_count_job(
     stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
     size: str = windows.WINDOW_SIZE, watermark_delay: str | None = None, layout: str = "typed",
@@ -114,16 +136,7 @@ def window_count_job(
         return start_changelog(counts, out_dir, checkpoint, "window_counts", trigger)
     if layout != "topic":
         raise ValueError(f"layout must be 'typed' or 'topic', got {layout!r}")
-    write_files = write_batch(out_dir)
-
-    def body(batch: DataFrame, batch_id: int) -> None:
-        out = topic_records(batch)
-        if kafka_options:
-            out.write.format("kafka").options(**kafka_options).save()
-        else:
-            write_files(out, batch_id)
-
-    return start_changelog(counts, out_dir, checkpoint, "window_count_records", trigger, body=body)
+    return start_changelog(counts, out_dir, checkpoint, "window_count_records", trigger, body=topic_writer(out_dir, kafka_options))
 
 
 def label_late_job(
@@ -142,13 +155,14 @@ def label_late_job(
 
 def alerting_window_count_job(
     kept: DataFrame, counts_dir: str, alerts_dir: str, checkpoint: str, trigger: dict | None = None,
-    threshold: int = windows.ALERT_THRESHOLD,
+    threshold: int = windows.ALERT_THRESHOLD, to_topic: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Second hop: per-user counts of kept records, every update written, alerts beside them.
 
     ``kept`` already carries ``window_start``/``window_end``. Each micro-batch
     of updates is written once to the count changelog and its rows above
-    ``threshold`` to the alert changelog. Counts are
+    ``threshold`` to the alert changelog; with ``to_topic``, a
+    :func:`topic_writer`, also to the count topic. Counts are
     kept for good: each topic partition has a clock of its own, so no common
     watermark tells when a window is complete for all of them.
     """
@@ -165,6 +179,8 @@ def alerting_window_count_job(
         try:
             write_counts(batch, batch_id)
             write_alerts(windows.velocity_alerts(batch, threshold), batch_id)
+            if to_topic:
+                to_topic(batch, batch_id)
         finally:
             batch.unpersist()
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import windows
+from ledgerline.plans import state as state_jobs
 from ledgerline.schema import TRANSACTION
 from ledgerline.sources import records
 from ledgerline.sources.tables import txn_log
@@ -61,7 +62,8 @@ def _run_windowed(spark, inp, work):
     await_completion(jobs.label_late_job(source, f"{work}/labels", f"{work}/ck-labels"))
     labelled_schema = late.label_late_records(source).schema
     kept = folder_stream(spark, f"{work}/labels", labelled_schema).where(F.col("status") == late.KEPT)
-    await_completion(jobs.alerting_window_count_job(kept, f"{work}/counts", f"{work}/alerts", f"{work}/ck-counts"))
+    await_completion(jobs.alerting_window_count_job(
+        kept, f"{work}/counts", f"{work}/alerts", f"{work}/ck-counts", to_topic=jobs.topic_writer(f"{work}/topic")))
     latest = latest_per_key(read_changelog(spark, f"{work}/counts"), ["userId", "window_start"], ["txn_count"])
     return {r["userId"]: r["txn_count"] for r in latest.collect()}
 
@@ -74,6 +76,9 @@ def test_late_records_dropped_by_partition_clock(spark):
     assert sorted((r["offset"], r["clock"].second) for r in late_rows) == [(5, 10), (6, 10)]
     alerts = latest_per_key(read_changelog(spark, f"{work}/alerts"), ["userId", "window_start"], ["txn_count"]).collect()
     assert [(r["userId"], r["txn_count"]) for r in alerts] == [("A", 4)]
+    raw = read_changelog(spark, f"{work}/topic").withColumn("partition", F.lit(0)).withColumn("offset", F.col("batch_id"))
+    decoded = records.latest_window_counts(records.decode_window_count_records(raw)).collect()
+    assert {r["userId"]: r["txn_count"] for r in decoded} == {"A": 4, "B": 3}
 
 
 def test_restart_neither_loses_nor_repeats(spark):
@@ -120,6 +125,17 @@ def test_missing_state_is_not_initialised(spark):
         read_count_state(spark, os.path.join(tempfile.mkdtemp(), "nothing-here")).collect()
 
 
+def test_lookups_read_an_existing_state(spark, sf001):
+    inp, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    with pytest.raises(StateNotInitialised):
+        state_jobs.state_all_user_counts(spark, sf001, f"{work}/nothing-here").collect()
+    _write_batches(inp, LATE_BATCHES)
+    state_jobs.run_user_count_state(spark, folder_stream(spark, inp, TRANSACTION), f"{work}/state")
+    assert {r["userId"]: r["txn_count"] for r in state_jobs.state_all_user_counts(spark, sf001, f"{work}/state").collect()} == {"A": 6, "B": 3}
+    assert [r["txn_count"] for r in state_jobs.state_user_count(spark, sf001, "B", f"{work}/state").collect()] == [3]
+    assert state_jobs.count_lookup_job(spark, sf001, f"{work}/state").where("found").count() == 0
+
+
 def test_append_sink_is_exactly_once_across_restarts(spark):
     inp, work = tempfile.mkdtemp(), tempfile.mkdtemp()
     offset = _write_batches(inp, LATE_BATCHES[:2])

@@ -6,7 +6,8 @@ similarity of at least 0.75. The join is exact and never compares all pairs:
 1. Shingles are put in one order for the whole corpus, common ones last. Linked
    documents must then share a shingle in the first quarter of each, the prefix.
 2. Documents with the same prefix and size form one group, and only groups are
-   matched. Sizes, and the places of the shared shingle, rule out most pairs.
+   matched. Sizes, the places of the shared shingle and a small bitmap of each
+   set rule out most pairs.
 3. Of the groups that share a shingle, each is first verified against one leader,
    so that thousands of near copies hang together after a linear number of
    comparisons, and then against some more. Only members that are still apart are
@@ -47,6 +48,8 @@ FREQUENCY_BUCKETS = 1 << 20
 #: Bits of the map of documents whose shingles are needed again.
 ID_BITS = 1 << 25
 BITMAP_BITS = 32_768
+#: 64-bit words of the bitmap that tells how far two sets are apart at least.
+PARITY_WORDS = 8
 
 
 def _shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,6 +73,17 @@ def _set_keys(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(keys + sizes.astype(np.uint64)).view(np.int64)
 
 
+def _parity_bits(hashes: np.ndarray, text: np.ndarray, n_texts: int) -> pa.ListArray:
+    """A bitmap per set in which every shingle flips one bit.
+
+    Two bitmaps differ in at most as many bits as their sets differ in shingles.
+    """
+    at = (hashes >> np.uint64(40)) % np.uint64(PARITY_WORDS * 64)
+    words = np.zeros(n_texts * PARITY_WORDS, np.uint64)
+    np.bitwise_xor.at(words, text * PARITY_WORDS + (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(words) + 1, PARITY_WORDS, dtype=np.int32)), pa.array(words.view(np.int64)))
+
+
 def _count_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that different sets of a block share, by bucket."""
     counts = np.zeros(FREQUENCY_BUCKETS, np.int64)
@@ -96,11 +110,11 @@ def _frequency_levels(documents: DataFrame) -> np.ndarray:
 
 
 def _sign(batches: Iterable[pa.RecordBatch], levels: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Size, set key, group and prefix of each document; a group's prefix once per task."""
+    """Size, set key, bitmap, group and prefix of each document; a group's prefix once per task."""
     known: set[int] = set()
     for batch, data, offsets in text_blocks(batches):
         hashes, text, sizes = _shingle_sets(data, offsets)
-        set_keys = _set_keys(hashes, sizes)
+        set_keys, bits = _set_keys(hashes, sizes), _parity_bits(hashes, text, len(sizes))
         level = levels.value[(hashes % np.uint64(FREQUENCY_BUCKETS)).astype(np.int64)]
         hashes = hashes[np.argsort(text * 64 + level, kind="stable")]
         lengths = np.where(sizes == 0, 0, sizes - (PERCENT * sizes + 99) // 100 + 1)
@@ -112,8 +126,8 @@ def _sign(batches: Iterable[pa.RecordBatch], levels: Broadcast) -> Iterator[pa.R
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths_out)]).astype(np.int32)), pa.array(prefixes))
         empty = sizes == 0
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes), pa.array(set_keys, mask=empty), pa.array(groups, mask=empty), lists],
-            names=["doc_id", "n_shingles", "set_key", "prefix_group", "prefix"])
+            [batch.column(0), pa.array(sizes), pa.array(set_keys, mask=empty), bits, pa.array(groups, mask=empty), lists],
+            names=["doc_id", "n_shingles", "set_key", "bits", "prefix_group", "prefix"])
 
 
 def _needed_sets(batches: Iterable[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -160,6 +174,13 @@ def _may_link(n: str, place: str, other_n: str, other_place: str) -> F.Column:
     return (100 * F.least(n, other_n) >= PERCENT * F.greatest(n, other_n)) & (most * (100 + PERCENT) >= PERCENT * (n + other_n))
 
 
+def _may_be_close(n: str, bits: str, other_n: str, other_bits: str) -> F.Column:
+    """Whether sets with these sizes and bitmaps can be similar."""
+    both = F.col(n) + F.col(other_n)
+    differing = sum((F.bit_count(F.col(bits)[i].bitwiseXOR(F.col(other_bits)[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    return (both - differing) * (100 + PERCENT) >= 2 * PERCENT * both
+
+
 def _apart(runs: DataFrame, component: DataFrame) -> DataFrame:
     """The members of those shingles' runs that don't all hang together yet."""
     placed = runs.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
@@ -167,28 +188,18 @@ def _apart(runs: DataFrame, component: DataFrame) -> DataFrame:
     return placed.join(mixed.select("shingle"), "shingle", "left_semi").select("shingle", "doc_id", "n", "place", "component")
 
 
-def _led_pairs(apart: DataFrame, attempt: int) -> DataFrame:
-    """Each member with LEADERS others of its run, different ones at each attempt."""
-    run = Window.partitionBy("shingle").orderBy(F.xxhash64("doc_id", F.lit(attempt)), "doc_id")
-    first = apart.withColumn("rank", F.row_number().over(run)).where(F.col("rank") <= LEADERS)
-    led = apart.join(first.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "component"))), "shingle")
-    return led.where("component <> other_component").where(_may_link("n", "place", "other_n", "other_place")).select(
+def _pairs(apart: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs of a member of ``apart`` and one of ``others`` that share a run, lie apart and may be similar."""
+    others = others.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "component", "bits")))
+    return apart.join(others, "shingle").where("component <> other_component").where(
+        _may_link("n", "place", "other_n", "other_place") & _may_be_close("n", "bits", "other_n", "other_bits")).select(
         F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
 
 
-def _all_pairs(apart: DataFrame) -> DataFrame:
-    """All pairs that lie apart and share enough of their prefixes.
-
-    Behind the last shingle that two prefixes share, the sets have at most the
-    shorter rest in common.
-    """
-    other = apart.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "component")))
-    pairs = apart.join(other, "shingle").where("component < other_component").where(
-        100 * F.least("n", "other_n") >= PERCENT * F.greatest("n", "other_n"))
-    most = F.count("*") + F.least(F.first("n") - F.max("place"), F.first("other_n") - F.max("other_place")) - 1
-    shared = pairs.groupBy("doc_id", "other_doc_id").agg(most.alias("most"), (F.first("n") + F.first("other_n")).alias("both"))
-    return shared.where(F.col("most") * (100 + PERCENT) >= PERCENT * F.col("both")).select(
-        F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
+def _leading(apart: DataFrame, attempt: int) -> DataFrame:
+    """LEADERS members of each run, different ones at each attempt."""
+    run = Window.partitionBy("shingle").orderBy(F.xxhash64("doc_id", F.lit(attempt)), "doc_id")
+    return apart.withColumn("rank", F.row_number().over(run)).where(F.col("rank") <= LEADERS)
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
@@ -200,12 +211,14 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     levels = spark.sparkContext.broadcast(_frequency_levels(documents))
     signed = stored(spark, map_rows(documents, partial(_sign, levels=levels), {
-        "n_shingles": T.LongType(), "set_key": T.LongType(), "prefix_group": T.LongType(), "prefix": T.ArrayType(T.LongType())}, ["doc_id"]), "signatures")
+        "n_shingles": T.LongType(), "set_key": T.LongType(), "bits": T.ArrayType(T.LongType()), "prefix_group": T.LongType(), "prefix": T.ArrayType(T.LongType())}, ["doc_id"]), "signatures")
 
     # Classes of equal sets, each standing for its smallest doc_id; groups of classes with one leader.
-    classes = signed.where("set_key IS NOT NULL").groupBy("set_key", "prefix_group").agg(F.min("doc_id").alias("doc_id"))
+    classes = signed.where("set_key IS NOT NULL").groupBy("set_key", "prefix_group").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits"))
     classes = stored(spark, classes.where("doc_id IS NOT NULL"), "classes")
-    leaders = classes.groupBy("prefix_group").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
+    leaders = classes.groupBy("prefix_group").agg(
+        F.min("doc_id").alias("leader"), F.first("n").alias("leader_n"), F.min_by("bits", "doc_id").alias("leader_bits"), F.count("*").alias("members"))
 
     postings = signed.where(F.size("prefix") > 0).select("prefix_group", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
     run = Window.partitionBy("shingle").orderBy("prefix_group")
@@ -217,23 +230,23 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     shared = stored(spark, shared, "shared")
 
     led = shared.where("prefix_group <> first_group").where(_may_link("n", "place", "first_n", "first_place")).select("first_group", "prefix_group").distinct()
-    across = led.join(leaders.select(F.col("prefix_group").alias("first_group"), F.col("leader").alias("a")), "first_group").join(
-        leaders.select("prefix_group", F.col("leader").alias("b")), "prefix_group").select("a", "b")
+    across = led.join(leaders.select(F.col("prefix_group").alias("first_group"), F.col("leader").alias("a"), F.col("leader_n").alias("n"), F.col("leader_bits").alias("bits")), "first_group").join(
+        leaders.withColumnRenamed("leader", "b"), "prefix_group")
     several = leaders.where("members > 1")
-    within = classes.join(several, "prefix_group").where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
-    tried = stored(spark, across.union(within).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    within = classes.join(several, "prefix_group").where("doc_id <> leader").withColumnsRenamed({"leader": "a", "doc_id": "b"})
+    led_pairs = [pairs.where(_may_be_close("n", "bits", "leader_n", "leader_bits")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) for pairs in (across, within)]
+    tried = stored(spark, led_pairs[0].union(led_pairs[1]).distinct(), "pairs")
 
     involved = classes.join(shared.select("prefix_group").union(several.select("prefix_group")).distinct(), "prefix_group", "left_semi")
     links = stored(spark, _verified(documents, tried), "links")
     component = connected_components(spark, links)
 
-    several_sizes = several.join(signed.groupBy("prefix_group").agg(F.first("n_shingles").alias("n")), "prefix_group")
     runs = stored(spark, shared.select("shingle", "prefix_group", "n", "place").union(
-        several_sizes.select(F.col("prefix_group").alias("shingle"), "prefix_group", "n", F.lit(0))).join(
+        several.select(F.col("prefix_group").alias("shingle"), "prefix_group", "leader_n", F.lit(0))).join(
         involved.select("prefix_group", "doc_id"), "prefix_group").drop("prefix_group"), "runs")
     for attempt in range(MORE_LEADERS + 1):
-        apart = stored(spark, _apart(runs, component), "apart")
-        rest = _led_pairs(apart, attempt) if attempt < MORE_LEADERS else _all_pairs(apart)
+        apart = stored(spark, _apart(runs, component).join(classes.select("doc_id", "bits"), "doc_id"), "apart")
+        rest = _pairs(apart, _leading(apart, attempt) if attempt < MORE_LEADERS else apart)
         rest = stored(spark, rest.join(tried, ["a", "b"], "left_anti"), "pairs")
         more = stored(spark, _verified(documents, rest), "links")
         if more.limit(1).count():

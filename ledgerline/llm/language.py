@@ -1,7 +1,8 @@
 """Language identification by nearest centroids.
 
 A text becomes a vector of hashed letter trigrams, weighted by TF-IDF and scaled
-to length 1. Each language has several centroids, found by clustering its
+to length 1; the document frequencies count every training text. Each language
+has several centroids, found by clustering a bounded sample of its own distinct
 training texts, and a text takes the language of the closest one by cosine. A
 text further from that centroid than nearly all of its training texts is marked
 as not accepted: it may be in a language never seen.
@@ -21,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,8 +31,8 @@ from ledgerline.llm.words import text_blocks
 
 #: Buckets of the hashed trigrams.
 BUCKETS = 4096
-#: Training texts used at most, for all languages together.
-MAX_TRAINING = 3_000
+#: Distinct texts of one language that its centroids are learned from, at most.
+MAX_PER_LANGUAGE = 3_000
 CENTROIDS_PER_LANGUAGE = 3
 #: Share of training texts that lie further from their centroid than accepted ones may.
 REJECTED_SHARE = 0.005
@@ -76,10 +77,39 @@ def _scaled(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
+def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per bucket, the texts with such a trigram; bucket BUCKETS counts all texts."""
+    counts = np.zeros(BUCKETS + 1, np.int64)
+    for batch, data, offsets in _blocks(batches):
+        counts[:-1] += np.count_nonzero(_trigram_counts(data, offsets), axis=0)
+        counts[-1] += len(batch)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS + 1, dtype=np.int32)), pa.array(counts)], names=["bucket", "n"])
+
+
+def _idf(texts: DataFrame) -> np.ndarray:
+    """The IDF weights over all texts."""
+    counted = map_rows(texts.select("text"), _document_frequencies, {"bucket": T.IntegerType(), "n": T.LongType()}, keep=[])
+    table = counted.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()  # BUCKETS + 1 rows at most
+    counts = np.zeros(BUCKETS + 1)
+    counts[table.column("bucket").to_numpy()] = table.column("n").to_numpy()
+    return np.log((1 + counts[-1]) / (1 + counts[:-1])) + 0.1
+
+
+def _sample(usable: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` distinct texts of each language, those with the smallest hashes.
+
+    Only hashes are ranked; of the texts, no more than the chosen ones move.
+    """
+    hashed = usable.withColumn("hash", F.xxhash64("text"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = hashed.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
+    return hashed.join(F.broadcast(chosen), ["lang", "hash"], "left_semi").groupBy("lang", "hash").agg(F.min("text").alias("text"))
+
+
 def _training_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, data, offsets in _blocks(batches):
         counts = _trigram_counts(data, offsets).astype(np.int32)
-        yield with_columns(batch, ["lang"], {"counts": pa.array([row.tobytes() for row in counts], pa.binary())})
+        yield with_columns(batch, ["lang", "hash"], {"counts": pa.array([row.tobytes() for row in counts], pa.binary())})
 
 
 def _cluster(vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,22 +122,38 @@ def _cluster(vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return centres, (vectors @ centres.T).argmax(axis=1)
 
 
-def fit(training: DataFrame, max_training: int = MAX_TRAINING) -> Centroids:
-    """Learn centroids from at most ``max_training`` rows with ``text`` and ``lang``."""
+def _learn(texts: pa.Table, idf: np.ndarray) -> pa.Table:
+    """The centroids of one language, and the smallest cosine that each accepts."""
+    texts = texts.sort_by("hash")
+    counts = np.array([np.frombuffer(row.as_py(), np.int32) for row in texts.column("counts")], np.float32)
+    vectors = _scaled(counts, idf.astype(np.float32))
+    centres, nearest = _cluster(vectors, min(CENTROIDS_PER_LANGUAGE, len(vectors)))
+    used = np.unique(nearest)
+    return pa.table({
+        "lang": pa.array([texts.column("lang")[0].as_py()] * len(used), pa.string()),
+        "part": pa.array(used, pa.int32()),
+        "centre": pa.array([centres[i].astype(np.float64).tobytes() for i in used], pa.binary()),
+        "least": pa.array([float(np.quantile(vectors[nearest == i] @ centres[i], REJECTED_SHARE)) for i in used], pa.float64())})
+
+
+def fit(training: DataFrame, max_per_language: int = MAX_PER_LANGUAGE) -> Centroids:
+    """Learn from rows with ``text`` and ``lang``.
+
+    The IDF weights come from all of them, the centroids of a language from at
+    most ``max_per_language`` of its distinct texts. Each language is clustered
+    in a task of its own, and only centroids reach the driver.
+    """
     usable = training.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    sample = usable.orderBy(F.xxhash64("text"), "text", "lang").limit(max_training)
-    table = map_rows(sample, _training_counts, {"counts": T.BinaryType()}, ["lang"]).toArrow()
-    counts = np.array([np.frombuffer(row.as_py(), np.int32) for row in table.column("counts")]).reshape(-1, BUCKETS)
-    languages = np.array(table.column("lang").to_pylist(), object)
-    idf = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))) + 0.1
-    vectors, found = _scaled(counts, idf), []
-    for language in sorted(set(languages)):
-        own = vectors[languages == language]
-        centres, nearest = _cluster(own, min(CENTROIDS_PER_LANGUAGE, len(own)))
-        for i in np.unique(nearest):
-            found.append((centres[i], language, np.quantile(own[nearest == i] @ centres[i], REJECTED_SHARE)))
-    centroids, names, least = zip(*found) if found else ((), (), ())
-    return Centroids(np.array(centroids).reshape(-1, BUCKETS), list(names), np.array(least), idf)
+    idf = _idf(usable)
+    counted = map_rows(_sample(usable, max_per_language), _training_counts, {"counts": T.BinaryType()}, ["lang", "hash"])
+
+    def learn(texts: pa.Table) -> pa.Table:
+        return _learn(texts, idf)
+
+    found = counted.groupBy("lang").applyInArrow(learn, "lang string, part int, centre binary, least double")
+    rows = sorted(found.collect(), key=lambda row: (row["lang"], row["part"]))
+    vectors = np.array([np.frombuffer(row["centre"]) for row in rows]).reshape(-1, BUCKETS)
+    return Centroids(vectors, [row["lang"] for row in rows], np.array([row["least"] for row in rows]), idf)
 
 
 def _has_letter(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """HTML rendering and language identification."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerline.llm import language
@@ -38,3 +39,15 @@ def test_texts_without_letters_or_training(spark):
     assert found[1] == found[2] == ("und", 0.0) and found[3][0] == found[4][0] == "en"
     empty = language.predict(docs, language.fit(docs.where("false")), ["doc_id"])
     assert {r.lang_pred for r in empty.collect()} == {"und"}
+
+
+def test_rare_languages_are_learned_beside_thousands_of_copies(spark):
+    english = spark.range(300).selectExpr("concat('the house with number ', id, ' stands over there') AS text")
+    copied = english.orderBy(F.xxhash64("text")).limit(1).crossJoin(spark.range(3_000)).select("text")
+    french = spark.createDataFrame([("où est la bibliothèque de la ville",)], "text string")
+    training = english.union(copied).withColumn("lang", F.lit("en")).union(french.withColumn("lang", F.lit("fr")))
+    model = language.fit(training)
+    assert sorted(set(model.languages)) == ["en", "fr"]
+    asked = spark.createDataFrame([(1, "la ville est là"), (2, "the house over there")], "doc_id int, text string")
+    assert {r.doc_id: r.lang_pred for r in language.predict(asked, model, ["doc_id"]).collect()} == {1: "fr", 2: "en"}
+    assert np.isclose(model.idf.max(), np.log(1 + 3_301) + 0.1)  # a trigram in none of all the rows

@@ -25,8 +25,10 @@ from ledgerline.llm.frames import map_rows, with_columns
 
 #: Text up to the next mark; a comment, declaration or tag; or a lone "<".
 TOKEN = re.compile(r"""[^<]+|<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<""", re.S)
-HIDING = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
-START = re.compile(r"""\bstart\s*=\s*["']?(\d{1,9})""", re.I)
+#: An attribute's name and its value, which may be quoted or left out.
+ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'][^\s]*+)))?+""")
+HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
+START = re.compile(r"\s*(\d{1,9})")
 
 #: Elements without content, and those whose content is no markup.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -44,6 +46,18 @@ CLOSES = {
 } | {tag: ({"p"}, {"table", "td", "th", "button", "li"}) for tag in (SPACED | LINED) - {"li", "dt", "dd", "tr", "option", "body", "html"}}
 
 
+def attributes_of(written: str) -> dict[str, str]:
+    """The attributes of a start tag by lower-case name; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(written):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def _hides(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(HIDING.search(attributes.get("style", "")))
+
+
 class Writer:
     """Text laid out in lines; spaces and line breaks are written when something follows."""
 
@@ -102,7 +116,7 @@ class Page:
     def _hidden(self) -> bool:
         return self._hidden_from is not None
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, written: str) -> None:
         """Open an element, after closing those whose end tags were left out."""
         closed, within = CLOSES.get(tag, ((), ()))
         for at in range(len(self.open) - 1, -1, -1) if closed else ():
@@ -120,7 +134,8 @@ class Page:
         self.open.append(tag)
         if self._hidden:
             return
-        if tag in UNSEEN or HIDING.search(attributes):
+        attributes = attributes_of(written) if written and not written.isspace() else {}
+        if tag in UNSEEN or _hides(attributes):
             self._hidden_from = len(self.open) - 1
             return
         writer = self._writers[-1]
@@ -132,7 +147,7 @@ class Page:
         elif tag in ("td", "th", "caption") and self._tables:
             self._writers.append(Writer())
         elif tag in ("ul", "ol"):
-            first = START.search(attributes)
+            first = START.match(attributes.get("start", ""))
             self._lists.append(None if tag == "ul" else int(first[1]) if first else 1)
             writer.indent = "  " * (len(self._lists) - 1)
         elif tag == "li":

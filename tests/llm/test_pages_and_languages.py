@@ -22,6 +22,12 @@ def test_hidden_and_broken_markup():
     assert render("<div>" * 20_000 + "deep") == "deep"
 
 
+def test_only_attributes_hide_not_words_in_their_values():
+    assert render('<p title="a hidden gem">text <b data-style="display:none">more</b></p>') == "text more"
+    assert render("""<p title='style="display:none"'>seen<ol title="start=7"><li>one</ol>""") == "seen\n\n1. one"
+    assert render("<p class=x HIDDEN>no</p><p hidden=''>no</p><p style=display:none>no</p><p style='color: red; visibility:hidden'>no</p>yes") == "yes"
+
+
 def test_null_and_empty_pages_and_clashing_columns(spark):
     pages = spark.createDataFrame([(1, None, "t"), (2, "", "t"), (3, "<p>x", "t")], "page_id int, html string, text_ string")
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {1: None, 2: "", 3: "x"}

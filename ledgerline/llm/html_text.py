@@ -34,6 +34,8 @@ START = re.compile(r"\s*(\d{1,9})")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe".split())
 UNSEEN = frozenset("head script style title noscript template iframe datalist".split())
+#: Elements that may stand in a head; any other, or text, begins the body.
+IN_HEAD = frozenset("base link meta title style script noscript noframes template".split())
 #: Blocks with an empty line around them, and blocks on lines of their own.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 LINED = frozenset("div li dt dd article section nav header footer main aside address form fieldset figcaption body html tr caption details summary option hr center".split())
@@ -118,6 +120,8 @@ class Page:
 
     def start(self, tag: str, written: str) -> None:
         """Open an element, after closing those whose end tags were left out."""
+        if tag not in IN_HEAD:
+            self._leave_head()
         closed, within = CLOSES.get(tag, ((), ()))
         for at in range(len(self.open) - 1, -1, -1) if closed else ():
             if self.open[at] in closed:
@@ -156,6 +160,11 @@ class Page:
             if number is not None:
                 self._lists[-1] = number + 1
 
+    def _leave_head(self) -> None:
+        """Close a head whose end tag was left out."""
+        if self.open and self.open[-1] == "head":
+            self._close_from(len(self.open) - 1)
+
     def end(self, tag: str) -> None:
         """Close the nearest such element and all within it; a stray end tag does nothing."""
         for at in range(len(self.open) - 1, -1, -1):
@@ -191,6 +200,8 @@ class Page:
 
     def text(self, text: str) -> None:
         """Write text where the reader would see it."""
+        if not text.isspace():
+            self._leave_head()
         if not self._hidden:
             self._writers[-1].write(unescape(text) if "&" in text else text, keep_space="pre" in self.open)
 

@@ -28,6 +28,12 @@ def test_only_attributes_hide_not_words_in_their_values():
     assert render("<p class=x HIDDEN>no</p><p hidden=''>no</p><p style=display:none>no</p><p style='color: red; visibility:hidden'>no</p>yes") == "yes"
 
 
+def test_a_head_ends_where_the_body_begins():
+    assert render("<head><title>T</title><p>Hello") == "Hello"
+    assert render("<html><head>\n<meta charset=utf-8><style>p {}</style>\n<script>1</script> Hello <b>you</b>") == "Hello you"
+    assert render("<head><title>T</title><link rel=x></head><body>Hello") == "Hello"
+
+
 def test_null_and_empty_pages_and_clashing_columns(spark):
     pages = spark.createDataFrame([(1, None, "t"), (2, "", "t"), (3, "<p>x", "t")], "page_id int, html string, text_ string")
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {1: None, 2: "", 3: "x"}

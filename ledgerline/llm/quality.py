@@ -1,11 +1,14 @@
 """Quality filter by importance resampling.
 
-Two hashed n-gram models describe the same words: a *target* model, from
-documents labelled good, and a *raw* model, from every document of the corpus.
-A document's log importance weight is the log ratio of the two models over its
-weakest passage, so a few abusive words weigh the same in a long text as in a
-short one. Gumbel top-k then draws the sample: each document gets its tempered
-log weight plus Gumbel noise, and the k largest stay.
+Two hashed n-gram models describe the same words: a *target*
+model, from documents labelled good, and a *raw* model, from every document of
+the corpus. A document's log importance weight is the log ratio of the two models
+over its weakest passage, so a few abusive words
+count in a long text too. The more passages a text has, the weaker the weakest
+one of a good text is: by about one spread for each factor e. The weight makes up
+for that, so that one level serves texts of all lengths. Gumbel top-k then draws
+the sample: each document gets its tempered log weight plus Gumbel noise, and the
+k largest stay.
 
 k follows the corpus: it is the number of documents whose weight reaches the
 level that all but a stated share of held-out good documents reach.
@@ -41,6 +44,10 @@ MAX_LABELLED = 40_000
 PASSAGE_WORDS = 16
 #: Pseudo-documents that pull a bucket's ratio to 1 while it has little evidence.
 PRIOR = 1.0
+#: Shares of held-out good documents between whose weakest passages the spread is measured.
+TAIL = (0.005, 0.05)
+#: Smallest spread, for corpora whose good documents hardly differ.
+LEAST_SPREAD = 0.1
 #: Share of held-out good documents that may fall below the level.
 GOOD_SHARE_LOST = 0.003
 #: Below 1 the draw follows the weights more closely.
@@ -49,10 +56,14 @@ TEMPERATURE = 0.02
 
 @dataclass
 class ImportanceModel:
-    """Log ratio of target to raw per bucket, and the weight that separates good documents."""
+    """Log ratio of target to raw per bucket, and the weight that separates good documents.
+
+    The spread tells how fast good documents get rare towards weaker passages.
+    """
 
     log_ratio: Broadcast
-    level: float
+    level: float = -math.inf
+    spread: float = 1.0
 
 
 def _buckets(words: Words) -> np.ndarray:
@@ -69,32 +80,45 @@ def _count_documents(batches: Iterable[pa.RecordBatch], target: Broadcast) -> It
     counts = np.zeros((2, BUCKETS), np.int64)
     for batch, data, offsets in text_blocks(batches):
         words = hash_words(data, offsets, WORDS_AND_PUNCTUATION)
-        pairs = distinct(words.text * BUCKETS + _buckets(words))
-        counts[0] += np.bincount(pairs % BUCKETS, minlength=BUCKETS)
-        chosen = np.isin(_ids(batch), target.value)[pairs // BUCKETS]
-        counts[1] += np.bincount(pairs[chosen] % BUCKETS, minlength=BUCKETS)
+        held = distinct(words.text * BUCKETS + _buckets(words))
+        counts[0] += np.bincount(held % BUCKETS, minlength=BUCKETS)
+        chosen = np.isin(_ids(batch), target.value)[held // BUCKETS]
+        counts[1] += np.bincount(held[chosen] % BUCKETS, minlength=BUCKETS)
     seen = np.flatnonzero(counts[0])
     for part in np.array_split(seen, len(seen) // 100_000 + 1):
         yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *(pa.array(c[part]) for c in counts)], names=["bucket", "n_raw", "n_target"])
 
 
-def _weigh(batches: Iterable[pa.RecordBatch], log_ratio: Broadcast, keep: list[str], name: str) -> Iterator[pa.RecordBatch]:
+def _weakest(batches: Iterable[pa.RecordBatch], log_ratio: Broadcast, keep: list[str], name: str) -> Iterator[pa.RecordBatch]:
+    """The log ratio of each text's weakest passage, and its length in words."""
     for batch, data, offsets in text_blocks(batches):
         words = hash_words(data, offsets, WORDS_AND_PUNCTUATION)
-        weight = np.zeros(len(batch))
+        counts = np.bincount(words.text, minlength=len(batch))
+        weakest = np.zeros(len(batch))
         if len(words.hash):
-            sums = np.concatenate([[0.0], np.cumsum(log_ratio.value[_buckets(words)], dtype=np.float64)])
-            counts = np.bincount(words.text, minlength=len(batch))
             first = np.cumsum(counts) - counts
             start = np.arange(len(words.hash))
-            passages = sums[np.minimum(start + PASSAGE_WORDS, (first + counts)[words.text])] - sums[start]
-            weight[counts > 0] = np.minimum(0.0, np.minimum.reduceat(passages, first[counts > 0]))
-        yield with_columns(batch, keep, {name: pa.array(weight)})
+            end = np.minimum(start + PASSAGE_WORDS, (first + counts)[words.text])
+            sums = np.concatenate([[0.0], np.cumsum(log_ratio.value[_buckets(words)], dtype=np.float64)])
+            weakest[counts > 0] = np.minimum.reduceat(sums[end] - sums[start], first[counts > 0])
+        parts = pa.StructArray.from_arrays([pa.array(weakest), pa.array(counts.astype(np.int64))], names=["passage", "length"])
+        yield with_columns(batch, keep, {name: parts})
+
+
+def _with_weakest(documents: DataFrame, log_ratio: Broadcast, name: str) -> DataFrame:
+    parts = T.StructType().add("passage", T.DoubleType()).add("length", T.LongType())
+    return map_rows(documents, partial(_weakest, log_ratio=log_ratio, keep=documents.columns, name=name), {name: parts})
+
+
+def _weight(weakest: F.Column, model: ImportanceModel) -> F.Column:
+    """The weakest passage's log ratio, made comparable between lengths."""
+    expected = model.spread * F.log(F.greatest(weakest["length"] / PASSAGE_WORDS, F.lit(1.0)))
+    return F.least(weakest["passage"] + expected, F.lit(0.0))
 
 
 def weigh(documents: DataFrame, model: ImportanceModel, name: str = "log_weight") -> DataFrame:
     """Add the log importance weight of each document."""
-    return map_rows(documents, partial(_weigh, log_ratio=model.log_ratio, keep=documents.columns, name=name), {name: T.DoubleType()})
+    return _with_weakest(documents, model.log_ratio, name).withColumn(name, _weight(F.col(name), model))
 
 
 def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ImportanceModel:
@@ -120,12 +144,16 @@ def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLE
     share = texts.agg(F.count("*")).first()[0]
     expected = raw * (len(training) / max(share, 1))
     log_ratio = np.log((target + PRIOR) / (expected + PRIOR)) if len(training) else np.zeros(BUCKETS)
-    model = ImportanceModel(context.broadcast(log_ratio.astype(np.float32)), -math.inf)
+    model = ImportanceModel(context.broadcast(log_ratio.astype(np.float32)))
 
     known = spark.createDataFrame(pa.table({"doc_id": held_out}))
-    weights = weigh(texts.join(F.broadcast(known), "doc_id", "left_semi"), model)
-    level = weights.agg(F.percentile("log_weight", F.lit(GOOD_SHARE_LOST))).first()[0]
-    return ImportanceModel(model.log_ratio, -math.inf if level is None else level)
+    weakest = stored(spark, _with_weakest(texts.join(F.broadcast(known), "doc_id", "left_semi"), model.log_ratio, "weakest").select("weakest"), "quality")
+    tail = weakest.agg(F.percentile("weakest.passage", F.array(*map(F.lit, TAIL)))).first()[0]
+    if tail is None:
+        return model
+    model.spread = max((tail[1] - tail[0]) / math.log(TAIL[1] / TAIL[0]), LEAST_SPREAD)
+    model.level = weakest.agg(F.percentile(_weight(F.col("weakest"), model), F.lit(GOOD_SHARE_LOST))).first()[0]
+    return model
 
 
 def kth_largest(frame: DataFrame, column: str, k: int) -> float:

@@ -29,6 +29,20 @@ def test_quality_keeps_good_documents_and_drops_bad_ones(spark):
     assert len(ids & good) > 0.97 * len(good) and len(ids & bad) < 0.1 * len(bad) and {5000, 5001} <= ids
 
 
+def test_quality_keeps_clean_texts_of_any_length(spark):
+    rng = random.Random(3)
+    rare = [f"rare{i}" for i in range(3000)]
+    texts = [" ".join(rng.choice(rare) if rng.random() < 0.05 else prose(rng, 1) for _ in range(80)) for _ in range(2400)]
+    docs = [(i, text + " awful dreadful" * 3 if i % 4 == 0 else text) for i, text in enumerate(texts)]
+    clean = [text for i, text in enumerate(texts) if i % 4]
+    docs += [(10_000 + i, " ".join(rng.sample(clean, 400))) for i in range(20)]
+    docs += [(20_000 + i, " ".join(rng.sample(clean, 400)) + " awful dreadful" * 3) for i in range(20)]
+    labels = [(i, 1, int(i % 4 == 0)) for i in range(2400)]
+    kept = quality.good_documents(spark, spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    ids = {r.doc_id for r in kept.select("doc_id").collect()}
+    assert len(ids & set(range(10_000, 10_020))) >= 19 and not ids & set(range(20_000, 20_020))
+
+
 def test_quality_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

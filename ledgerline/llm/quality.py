@@ -1,9 +1,9 @@
 """Quality filter by importance resampling.
 
-Two hashed n-gram models describe the same words: a *target*
+Two hashed n-gram models describe the same words and word pairs: a *target*
 model, from documents labelled good, and a *raw* model, from every document of
 the corpus. A document's log importance weight is the log ratio of the two models
-over its weakest passage, so a few abusive words
+over its weakest passage, by words or by pairs, so a few abusive words or phrases
 count in a long text too. The more passages a text has, the weaker the weakest
 one of a good text is: by about one spread for each factor e. The weight makes up
 for that, so that one level serves texts of all lengths. Gumbel top-k then draws
@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 from ledgerline.llm.frames import free_name, map_rows, stored, with_columns
 from ledgerline.llm.words import WORDS_AND_PUNCTUATION, Words, distinct, hash_words, mix, text_blocks
 
-#: Buckets of the hashed n-gram models.
+#: Buckets of the hashed words, and as many of the hashed word pairs behind them.
 BUCKETS = 1 << 20
 #: Labelled documents used at most: half of them train the target model, half set the level.
 MAX_LABELLED = 40_000
@@ -44,6 +44,8 @@ MAX_LABELLED = 40_000
 PASSAGE_WORDS = 16
 #: Pseudo-documents that pull a bucket's ratio to 1 while it has little evidence.
 PRIOR = 1.0
+#: The same for word pairs, of which most are rare in good texts too.
+PAIR_PRIOR = 32.0
 #: Shares of held-out good documents between whose weakest passages the spread is measured.
 TAIL = (0.005, 0.05)
 #: Smallest spread, for corpora whose good documents hardly differ.
@@ -58,16 +60,24 @@ TEMPERATURE = 0.02
 class ImportanceModel:
     """Log ratio of target to raw per bucket, and the weight that separates good documents.
 
-    The spread tells how fast good documents get rare towards weaker passages.
+    The spreads tell how fast good documents get rare towards weaker passages.
     """
 
     log_ratio: Broadcast
     level: float = -math.inf
-    spread: float = 1.0
+    word_spread: float = 1.0
+    pair_spread: float = 1.0
 
 
 def _buckets(words: Words) -> np.ndarray:
-    return (words.hash % np.uint64(BUCKETS)).astype(np.int64)
+    """Two rows: the bucket of each word, and that of the pair it forms with the word before.
+
+    The first word of a text forms a pair with the text's beginning.
+    """
+    before = np.zeros_like(words.hash)
+    before[1:] = np.where(words.text[1:] == words.text[:-1], words.hash[:-1], np.uint64(0))
+    pairs = mix(mix(before) + words.hash)
+    return np.stack([words.hash % np.uint64(BUCKETS), pairs % np.uint64(BUCKETS) + np.uint64(BUCKETS)]).astype(np.int64)
 
 
 def _ids(batch: pa.RecordBatch) -> np.ndarray:
@@ -76,44 +86,46 @@ def _ids(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _count_documents(batches: Iterable[pa.RecordBatch], target: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Per bucket: documents that hold such a word, of all and of the target ones."""
-    counts = np.zeros((2, BUCKETS), np.int64)
+    """Per bucket: documents that hold such a word or pair, of all and of the target ones."""
+    counts = np.zeros((2, 2 * BUCKETS), np.int64)
     for batch, data, offsets in text_blocks(batches):
         words = hash_words(data, offsets, WORDS_AND_PUNCTUATION)
-        held = distinct(words.text * BUCKETS + _buckets(words))
-        counts[0] += np.bincount(held % BUCKETS, minlength=BUCKETS)
-        chosen = np.isin(_ids(batch), target.value)[held // BUCKETS]
-        counts[1] += np.bincount(held[chosen] % BUCKETS, minlength=BUCKETS)
+        held = distinct((words.text * (2 * BUCKETS) + _buckets(words)).ravel())
+        counts[0] += np.bincount(held % (2 * BUCKETS), minlength=2 * BUCKETS)
+        chosen = np.isin(_ids(batch), target.value)[held // (2 * BUCKETS)]
+        counts[1] += np.bincount(held[chosen] % (2 * BUCKETS), minlength=2 * BUCKETS)
     seen = np.flatnonzero(counts[0])
     for part in np.array_split(seen, len(seen) // 100_000 + 1):
         yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *(pa.array(c[part]) for c in counts)], names=["bucket", "n_raw", "n_target"])
 
 
 def _weakest(batches: Iterable[pa.RecordBatch], log_ratio: Broadcast, keep: list[str], name: str) -> Iterator[pa.RecordBatch]:
-    """The log ratio of each text's weakest passage, and its length in words."""
+    """The log ratio of each text's weakest passage by words and by pairs, and its length in words."""
     for batch, data, offsets in text_blocks(batches):
         words = hash_words(data, offsets, WORDS_AND_PUNCTUATION)
         counts = np.bincount(words.text, minlength=len(batch))
-        weakest = np.zeros(len(batch))
+        weakest = np.zeros((2, len(batch)))
         if len(words.hash):
             first = np.cumsum(counts) - counts
             start = np.arange(len(words.hash))
             end = np.minimum(start + PASSAGE_WORDS, (first + counts)[words.text])
-            sums = np.concatenate([[0.0], np.cumsum(log_ratio.value[_buckets(words)], dtype=np.float64)])
-            weakest[counts > 0] = np.minimum.reduceat(sums[end] - sums[start], first[counts > 0])
-        parts = pa.StructArray.from_arrays([pa.array(weakest), pa.array(counts.astype(np.int64))], names=["passage", "length"])
+            for row, buckets in zip(weakest, _buckets(words)):
+                sums = np.concatenate([[0.0], np.cumsum(log_ratio.value[buckets], dtype=np.float64)])
+                row[counts > 0] = np.minimum.reduceat(sums[end] - sums[start], first[counts > 0])
+        parts = pa.StructArray.from_arrays([*map(pa.array, weakest), pa.array(counts.astype(np.int64))], names=["words", "pairs", "length"])
         yield with_columns(batch, keep, {name: parts})
 
 
 def _with_weakest(documents: DataFrame, log_ratio: Broadcast, name: str) -> DataFrame:
-    parts = T.StructType().add("passage", T.DoubleType()).add("length", T.LongType())
+    parts = T.StructType().add("words", T.DoubleType()).add("pairs", T.DoubleType()).add("length", T.LongType())
     return map_rows(documents, partial(_weakest, log_ratio=log_ratio, keep=documents.columns, name=name), {name: parts})
 
 
 def _weight(weakest: F.Column, model: ImportanceModel) -> F.Column:
-    """The weakest passage's log ratio, made comparable between lengths."""
-    expected = model.spread * F.log(F.greatest(weakest["length"] / PASSAGE_WORDS, F.lit(1.0)))
-    return F.least(weakest["passage"] + expected, F.lit(0.0))
+    """The weaker of words and pairs, both on the scale of words, made comparable between lengths."""
+    passage = F.least(weakest["words"], weakest["pairs"] * (model.word_spread / model.pair_spread))
+    expected = model.word_spread * F.log(F.greatest(weakest["length"] / PASSAGE_WORDS, F.lit(1.0)))
+    return F.least(passage + expected, F.lit(0.0))
 
 
 def weigh(documents: DataFrame, model: ImportanceModel, name: str = "log_weight") -> DataFrame:
@@ -136,22 +148,23 @@ def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLE
     texts = documents.select("doc_id", "text")
     counted = map_rows(texts, partial(_count_documents, target=context.broadcast(training)),
                        {"bucket": T.IntegerType(), "n_raw": T.LongType(), "n_target": T.LongType()}, keep=[])
-    # At most BUCKETS rows come to the driver, whatever the size of the corpus.
+    # At most 2 * BUCKETS rows come to the driver, whatever the size of the corpus.
     counts = counted.groupBy("bucket").agg(F.sum("n_raw").alias("n_raw"), F.sum("n_target").alias("n_target")).toArrow()
-    raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    raw, target = np.zeros(2 * BUCKETS), np.zeros(2 * BUCKETS)
     at = counts.column("bucket").to_numpy()
     raw[at], target[at] = counts.column("n_raw").to_numpy(), counts.column("n_target").to_numpy()
     share = texts.agg(F.count("*")).first()[0]
     expected = raw * (len(training) / max(share, 1))
-    log_ratio = np.log((target + PRIOR) / (expected + PRIOR)) if len(training) else np.zeros(BUCKETS)
+    prior = np.repeat([PRIOR, PAIR_PRIOR], BUCKETS)
+    log_ratio = np.log((target + prior) / (expected + prior)) if len(training) else np.zeros(2 * BUCKETS)
     model = ImportanceModel(context.broadcast(log_ratio.astype(np.float32)))
 
     known = spark.createDataFrame(pa.table({"doc_id": held_out}))
     weakest = stored(spark, _with_weakest(texts.join(F.broadcast(known), "doc_id", "left_semi"), model.log_ratio, "weakest").select("weakest"), "quality")
-    tail = weakest.agg(F.percentile("weakest.passage", F.array(*map(F.lit, TAIL)))).first()[0]
-    if tail is None:
+    tails = weakest.agg(*(F.percentile(F.col("weakest")[part], F.array(*map(F.lit, TAIL))) for part in ("words", "pairs"))).first()
+    if tails[0] is None:
         return model
-    model.spread = max((tail[1] - tail[0]) / math.log(TAIL[1] / TAIL[0]), LEAST_SPREAD)
+    model.word_spread, model.pair_spread = (max((high - low) / math.log(TAIL[1] / TAIL[0]), LEAST_SPREAD) for low, high in tails)
     model.level = weakest.agg(F.percentile(_weight(F.col("weakest"), model), F.lit(GOOD_SHARE_LOST))).first()[0]
     return model
 

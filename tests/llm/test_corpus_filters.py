@@ -43,6 +43,22 @@ def test_quality_keeps_clean_texts_of_any_length(spark):
     assert len(ids & set(range(10_000, 10_020))) >= 19 and not ids & set(range(20_000, 20_020))
 
 
+def test_quality_tells_phrases_of_ordinary_words(spark):
+    rng = random.Random(4)
+    docs, labels = [], []
+    for i in range(2400):
+        words = prose(rng, 80).split()
+        # Bad and good texts hold the same words; only their order differs.
+        phrase = ["word1", "word2", "word3", "word4", "word5", "word6"]
+        words[40:40] = phrase[::-1] if i % 4 == 0 else phrase
+        docs.append((i, " ".join(words)))
+        labels.append((i, 1, int(i % 4 == 0)))
+    kept = quality.good_documents(spark, spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    ids = {r.doc_id for r in kept.select("doc_id").collect()}
+    bad = set(range(0, 2400, 4))
+    assert len(ids & bad) < 0.1 * len(bad) and len(ids - bad) > 0.97 * 1800
+
+
 def test_quality_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

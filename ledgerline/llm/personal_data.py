@@ -7,8 +7,9 @@ the shapes of a word and its neighbours, its weights come from the small labelle
 table below, and Viterbi decodes many word runs at once. What it adds never
 replaces or overlaps a pattern's find.
 
-The field looks at runs of words that hold a digit; all other words are outside
-of any number by definition, and most texts have none.
+Digit groups with the separators between them are words of their own, also in text
+without spaces. The field looks at runs of such words; all others are outside of
+any number by definition, and most texts have none.
 
 Defined results: a null or empty text has no finds. Positions count code points,
 the end is exclusive. Texts of any length are searched whole.
@@ -67,6 +68,15 @@ isbn 978-3-16-148410-0 second edition
 1st 2nd and 3rd place
 9597024294303453 is a serial number
 item 4111-22-33 weighs 2kg
+{"id":20417,"phone":"[phone 555-201-7788]","size":12}
+{"name":"x","ssn":"[identity 078-05-1120]","since":"2019-04-30"}
+17,smith,[phone (212)555-0143],2021-03-09,4.50
+8812,jones,[identity 219-09-9999],1999-12-31,12
+请致电[phone 030-5550-1234]联系我们
+電話は[phone 020-7946-0958]です
+{"at":"2024-05-17T10:22:31","took":1250,"build":20240517}
+550e8400-e29b-41d4-a716-446655440000 is a key
+于2024-05-17发布第12版共340页
 """
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -74,7 +84,9 @@ IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
-_WORD = re.compile(r"\S+")
+#: A number, perhaps with its first group in parentheses, or what stands between numbers and spaces.
+_WORD = re.compile(r"\([0-9]++\)(?:[-./]?[0-9]++)*+|[0-9]++(?:[-./:][0-9]++)*+|[^\s0-9(]++|\(")
+_LAST_NAME = re.compile(r"[^\W\d_]+(?=[\W\d_]*\Z)")
 
 #: Buckets of the hashed features.
 FEATURES = 4096
@@ -115,7 +127,9 @@ def _shape(word: str) -> str:
 def _features(words: list[str], at: int) -> list[int]:
     """Hashed shapes of a word and its neighbours, and the word before."""
     shape = [_shape(words[i]) if 0 <= i < len(words) else "" for i in (at - 1, at, at + 1)]
-    before = words[at - 1].lower().strip(".,:") if at else ""
+    before = words[at - 1].lower() if at else ""
+    if name := _LAST_NAME.search(before):
+        before = name[0]
     named = (f"is {shape[1]}", f"before {before if not _DIGIT.search(before) else shape[0]}", f"next {shape[2] if 'd' in shape[2] else ''}",
              f"pair {shape[0] if 'd' in shape[0] else ''} {shape[1]}")
     return [crc32(name.encode()) % FEATURES for name in named]
@@ -138,7 +152,8 @@ def word_runs(text: str) -> list[WordRun]:
     for n, i in enumerate(numeric):
         if not n or numeric[n - 1] != i - 1:
             runs.append(WordRun([], []))
-        words = [text[a : min(b, a + 40)] for a, b in places[max(0, i - 1) : i + 2]]
+        # Of the word before, the end is what stands next to the number.
+        words = [text[max(a, b - 40) : b] if at < i else text[a : min(b, a + 40)] for at, (a, b) in enumerate(places[max(0, i - 1) : i + 2], max(0, i - 1))]
         runs[-1].spans.append(places[i])
         runs[-1].features.append(_features(words, min(i, 1)))
     return runs

@@ -111,6 +111,9 @@ PERSONAL = [
     ("nothing here, version 2.0 of 2004-05-06", []),
     ("my number is 555-123-4567, thanks", ["phone:13:25"]),
     (None, []), ("", []),
+    ('{"name":"somebody","city":"somewhere","items":[1,2,3],"phone":"555-123-4567","n":4}', ["phone:63:75"]),
+    ("100204,somebody,somewhere-in-the-north,2020-02-03,555-123-4567,078-05-1120,7", ["phone:50:62", "identity:63:74"]),
+    ("这是一个很长的句子没有任何空格直到最后才出现一个可以拨打的号码它就在这里请记住电话555-123-4567谢谢", ["phone:41:53"]),
 ]
 
 

@@ -145,12 +145,24 @@ def label_late_job(
 ) -> StreamingQuery:
     """First hop of the windowed alert: label each record kept, late or invalid.
 
-    Records land in ``out_dir/status=<label>``: the kept ones feed the window
-    counts, the late ones are the late-record report and the invalid ones
-    are the quarantine.
+    Records land in ``out_dir/batch_id=N/status=<label>``: the kept ones feed
+    the window counts, the late ones are the late-record report and the invalid
+    ones are the quarantine. Each micro-batch leaves its clocks, one row per
+    topic partition, beside the checkpoint's progress for the next one. A
+    replayed micro-batch replaces its own folder, so start readers of the
+    output after a failed run has been resumed.
     """
-    labelled = late.label_late_records(stream, size=size, valid=valid)
-    return start_append(labelled, out_dir, checkpoint, "label_late", partition_by=["status"], trigger=trigger)
+    write_labels = write_batch(out_dir, ["status"])
+    write_clocks = write_batch(f"{checkpoint}/clocks")
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        clocks = batch.sparkSession.read.parquet(f"{checkpoint}/clocks/batch_id={batch_id - 1}") if batch_id else None
+        labelled = late.label_late_records(batch, size=size, valid=valid, clocks=clocks)
+        write_labels(labelled, batch_id)
+        write_clocks(late.latest_clocks(labelled, clocks), batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).queryName(query_name("label_late")).foreachBatch(body)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def alerting_window_count_job(

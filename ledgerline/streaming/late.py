@@ -2,8 +2,7 @@
 
 Spark's own watermark is global and advances only between micro-batches, so
 it cannot reproduce a rule whose clock belongs to each input partition and
-moves with every record. This operator keeps that clock as streaming state,
-one value per partition, and applies the rule record by record:
+moves with every record. Here each micro-batch is labelled as a batch:
 
 * within a partition, records are taken in offset order; copies of one
   record share an offset and are kept or dropped together;
@@ -11,25 +10,23 @@ one value per partition, and applies the rule record by record:
   largest ``ts`` of the partition's earlier records;
 * only records that count (``valid``) move the clock.
 
-It is a grouped stateful operator keyed by the partition, which is the unit
-of order in the input log; each call sees one partition's share of one
-micro-batch, bounded by the trigger's batch size. Records are labelled, not
-removed, so one sink can route kept, late and invalid records apart.
+The clock is a running maximum over range-partitioned chunks, so a topic
+partition's records spread over many tasks however large the micro-batch is.
+Between micro-batches only one clock value per topic partition is carried.
+Records are labelled, not removed, so one sink can route kept, late and invalid
+records apart.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-_NO_CLOCK = int(np.iinfo(np.int64).min)
+from ledgerline.operators.running import running_aggregate
+
 KEPT, LATE, INVALID = "kept", "late", "invalid"
 
 _UNITS_US = {
@@ -50,38 +47,6 @@ def interval_micros(size: str) -> int:
     return int(m.group(1)) * _UNITS_US[m.group(2)]
 
 
-def _label(size_us: int, clock_by: str, arrival: str, valid: str | None):
-    def label(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(arrival, kind="stable", ignore_index=True)
-        ts_us = pdf["ts"].to_numpy("int64")
-        counts = np.ones(len(pdf), dtype=bool) if valid is None else pdf[valid].fillna(False).to_numpy(bool)
-        start_us = (ts_us // size_us) * size_us
-        end_us = start_us + size_us
-        before = state.get[0] if state.exists else np.iinfo(np.int64).min
-        # Running maximum over counted records, including the record itself:
-        # its own time lies before its window end, so including it (and its
-        # copies) never changes the decision, while equal offsets share it.
-        moved = np.where(counts, ts_us, np.iinfo(np.int64).min)
-        clock_us = np.maximum.accumulate(np.maximum(moved, before)) if len(moved) else moved
-        late = end_us <= clock_us
-        status = np.where(~counts, INVALID, np.where(late, LATE, KEPT))
-        out = pdf.assign(
-            window_start=start_us,
-            window_end=end_us,
-            clock=clock_us,
-            status=status,
-        )
-        top = int(clock_us.max()) if len(clock_us) else before
-        if top > np.iinfo(np.int64).min:
-            state.update((max(top, before),))
-        yield out
-
-    return label
-
-
 def labelled_schema(schema: T.StructType) -> T.StructType:
     """``schema`` plus the columns :func:`label_late_records` adds."""
     return T.StructType(
@@ -101,24 +66,33 @@ def label_late_records(
     clock_by: str = "partition",
     arrival: str = "offset",
     valid: str | None = None,
+    clocks: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``window_start, window_end, clock, status`` (kept, late or invalid).
+    """Add ``window_start, window_end, clock, status`` (kept, late or invalid) to one micro-batch.
 
     ``valid`` names a boolean column; rows where it is false neither count
-    nor move the clock and are labelled invalid. Streams run in append mode.
+    nor move the clock and are labelled invalid. ``clocks`` holds the
+    ``clock`` that earlier micro-batches left for each ``clock_by``.
     """
-    # Times cross into Python as microseconds since the epoch; timestamps would
-    # arrive as the session's wall time, which repeats an hour each autumn.
-    times = ("ts", "window_start", "window_end", "clock")
-    labelled = labelled_schema(df.schema)
-    out_schema = T.StructType([T.StructField(f.name, T.LongType()) if f.name in times else f for f in labelled.fields])
-    state_schema = T.StructType([T.StructField("clock_us", T.LongType())])
-    rows = df.withColumn("ts", F.unix_micros("ts")).groupBy(F.col(clock_by)).applyInPandasWithState(
-        _label(interval_micros(size), clock_by, arrival, valid),
-        out_schema,
-        state_schema,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    seen = F.when(F.col("clock") != _NO_CLOCK, F.timestamp_micros("clock"))  # null before the first counted record
-    return rows.select(*[seen.alias(c) if c == "clock" else F.timestamp_micros(c).alias(c) if c in times else c for c in labelled.names])
+    length = F.lit(interval_micros(size))
+    start = F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), length)
+    counts = F.lit(True) if valid is None else F.coalesce(F.col(valid), F.lit(False))
+    windowed = df.withColumns({
+        "window_start": F.timestamp_micros(start),
+        "window_end": F.timestamp_micros(start + length),
+        "_moves": F.when(counts, F.col("ts")),
+    })
+    # The clock includes the record itself: its own time lies before its window end.
+    clocked = running_aggregate(windowed, keys=[clock_by], order=[arrival], kind="max", value="_moves", out="clock")
+    if clocks is not None:
+        before = clocks.select(clock_by, F.col("clock").alias("_before"))
+        clocked = clocked.join(F.broadcast(before), clock_by, "left").withColumn("clock", F.greatest("clock", "_before"))
+    late = F.col("window_end") <= F.col("clock")
+    status = F.when(~counts, INVALID).when(late, LATE).otherwise(KEPT)
+    return clocked.withColumn("status", status).select(*labelled_schema(df.schema).names)
+
+
+def latest_clocks(labelled: DataFrame, clocks: DataFrame | None = None, clock_by: str = "partition") -> DataFrame:
+    """The clock of each partition after a labelled micro-batch."""
+    seen = labelled.select(clock_by, "clock")
+    return (seen if clocks is None else seen.union(clocks.select(clock_by, "clock"))).groupBy(clock_by).agg(F.max("clock").alias("clock"))

@@ -60,7 +60,7 @@ def _write_batches(folder, batches, first_offset=0, first_index=0):
 def _run_windowed(spark, inp, work):
     source = folder_stream(spark, inp, TRANSACTION, max_files_per_trigger=1).select("key", "ts", "partition", "offset", "userId")
     await_completion(jobs.label_late_job(source, f"{work}/labels", f"{work}/ck-labels"))
-    labelled_schema = late.label_late_records(source).schema
+    labelled_schema = late.labelled_schema(source.schema)
     kept = folder_stream(spark, f"{work}/labels", labelled_schema).where(F.col("status") == late.KEPT)
     await_completion(jobs.alerting_window_count_job(
         kept, f"{work}/counts", f"{work}/alerts", f"{work}/ck-counts", to_topic=jobs.topic_writer(f"{work}/topic")))
@@ -81,6 +81,20 @@ def test_late_records_dropped_by_partition_clock(spark):
     assert {r["userId"]: r["txn_count"] for r in decoded} == {"A": 4, "B": 3}
 
 
+def test_one_topic_partition_is_labelled_by_many_tasks(spark):
+    inp = tempfile.mkdtemp()
+    _write_batches(inp, [[("A", i) for i in range(400)]])
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would put so few rows into one task
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        labelled = late.label_late_records(spark.read.schema(TRANSACTION).parquet(inp))
+        tasks = labelled.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert sum(r["count"] for r in tasks) == 400 and max(r["count"] for r in tasks) < 200
+
+
 def test_restart_neither_loses_nor_repeats(spark):
     inp, work = tempfile.mkdtemp(), tempfile.mkdtemp()
     offset = _write_batches(inp, LATE_BATCHES[:3])

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.frames import map_rows, stored
+from ledgerline.llm.frames import free_name, map_rows, stored
 from ledgerline.llm.words import SPACE_SEPARATED, hash_runs, hash_words, mix, text_blocks
 
 SHINGLE_WORDS = 5
@@ -260,9 +260,17 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of similar ones, all columns unchanged."""
-    extra = similar_documents(documents).where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(extra, "doc_id", "left_anti").select(*documents.columns)
+    """Keep one row of each group of similar documents, all columns unchanged.
+
+    It is the one with the smallest doc_id; a null doc_id comes last.
+    """
+    key = free_name(documents, "row_key")
+    # Hashing a row's number is one to one, and spreads the keys. Stored, so that every pass sees the same ones.
+    rows = stored(documents.sparkSession, documents.withColumn(key, F.xxhash64(F.monotonically_increasing_id())), "rows")
+    groups = similar_documents(rows.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))
+    kept = rows.select("doc_id", key).join(groups, key).groupBy("component_id").agg(first[key].alias(key)).select(key)
+    return rows.join(kept, key, "left_semi").select(*documents.columns)
 
 
 def document_similarity_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -83,3 +83,10 @@ def test_vectors_link_as_in_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
         i: (sum(i in link for link in links), component[i]) for i, _, _ in rows}
     assert links and all(r.kept == (r.vec_id == r.component_id) for r in found)
+
+
+def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
+    rows = [(1, one), (1, one), (5, one + " more"), (None, one), (None, two), (None, two), (7, three), (7, three), (8, None), (9, "")]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, (r.doc_id for r in kept))) == ["1", "7", "8", "9", "None"]

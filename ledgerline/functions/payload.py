@@ -6,11 +6,11 @@ transaction record:
 * the payload's first JSON value must be an object; text after it is ignored;
 * field names must be exactly ``transactionId, userId, amount, location, type,
   items`` and, inside each item, ``itemId, name, price, quantity``;
-* a missing or null ``amount``, ``price`` or ``quantity`` reads as 0, numeric
-  text such as ``"12.5"`` reads as the number, and ``quantity`` drops its
-  fraction (1.9 gives 1);
+* a missing, null, empty or blank ``amount``, ``price`` or ``quantity`` reads as
+  0, numeric text such as ``"12.5"`` reads as the number, and ``quantity`` drops
+  its fraction (1.9 gives 1);
 * text fields given as numbers take their text, given as objects their JSON;
-* anything else (non-numeric number text, unknown fields, malformed JSON, a
+* anything else (other non-numeric number text, unknown fields, malformed JSON, a
   top-level array, literal ``null``, an empty or missing payload) is invalid.
 
 Every leaf is first parsed as text, so numbers, strings and nested values all
@@ -46,6 +46,7 @@ STRICT_JSON = {"allowSingleQuotes": "false"}
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **STRICT_JSON}
 # Number text; a plain cast would also take forms such as "12.5d" or "0x1p3".
 _NUMBER_TEXT = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*$"
+_BLANK_TEXT = r"^\s*$"
 
 
 def _only_known(keys: Column, names: list[str]) -> Column:
@@ -54,9 +55,10 @@ def _only_known(keys: Column, names: list[str]) -> Column:
 
 
 def _number(text: Column) -> tuple[Column, Column]:
-    """(value, ok) of a numeric leaf: null reads 0.0, text must parse."""
+    """(value, ok) of a numeric leaf: null and blank text read 0.0, other text must parse."""
     parsed = F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))
-    return F.when(text.isNull(), F.lit(0.0)).otherwise(parsed), text.isNull() | parsed.isNotNull()
+    absent = text.isNull() | text.rlike(_BLANK_TEXT)
+    return F.when(absent, F.lit(0.0)).otherwise(parsed), absent | parsed.isNotNull()
 
 
 def parse_top(text: Column) -> tuple[Column, Column]:

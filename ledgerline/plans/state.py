@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.session import new_work_dir
-from ledgerline.sources.tables import count_requests
+from ledgerline.sources.tables import count_requests, txn_log
 from ledgerline.streaming import jobs
 from ledgerline.streaming.sinks import await_completion, read_latest
-from ledgerline.streaming.sources import table_stream
+from ledgerline.streaming.sources import folder_stream, table_stream
 from ledgerline.streaming.state import lookup_count, read_count_state
 
 STATE_NAME = "user-transaction-counts"  # the name readers know the per-user count by
@@ -60,6 +60,21 @@ def user_count_state_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_latest(spark, f"{state_dir}/updates", ["userId"], ["txn_count"])
 
 
+def materialized_state(spark: SparkSession, base_dir: str, runs: int = 2) -> DataFrame:
+    """The per-user count kept up to date while the log lands slice by slice.
+
+    Each of the ``runs`` starts the count anew on the same state, takes only the
+    slice that landed since the one before, and stops.
+    """
+    state_dir = _state_dir(spark, "materialized_state")
+    landed = f"{state_dir}/landed"
+    slice_of = F.pmod(F.xxhash64("partition", "offset"), F.lit(runs))
+    for run in range(runs):
+        txn_log(spark, base_dir).where(slice_of == run).select("userId").write.mode("append").parquet(landed)
+        run_user_count_state(spark, folder_stream(spark, landed, "userId string"), state_dir)
+    return user_counts(spark, state_dir)
+
+
 def state_all_user_counts(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every user's current count, read from the state at ``state_dir``.
 
@@ -76,13 +91,9 @@ def state_user_count(spark: SparkSession, base_dir: str, user: str = DEFAULT_USE
 def answer_count_requests(requests: DataFrame, state: DataFrame) -> DataFrame:
     """Join lookup requests to the count state: ``request_id, userId, txn_count, found``.
 
-    Matching is exact; an empty user name is never found.
+    Matching is exact, and an empty user name is a user like any other.
     """
-    joined = requests.join(
-        state.withColumnRenamed("userId", "_state_user"),
-        (F.col("userId") == F.col("_state_user")) & (F.col("userId") != F.lit("")),
-        "left",
-    )
+    joined = requests.join(state, "userId", "left")
     return joined.select(
         "request_id", "userId", "txn_count", F.col("txn_count").isNotNull().alias("found")
     )
@@ -105,5 +116,5 @@ SELECT userId, count(*) AS txn_count FROM txn_log WHERE userId = 'U100007' GROUP
 COUNT_REQUEST_ANSWERS_SQL = """
 WITH state AS (SELECT userId, count(*) AS txn_count FROM txn_log WHERE userId IS NOT NULL GROUP BY userId)
 SELECT r.request_id, r.userId, s.txn_count, s.txn_count IS NOT NULL AS found
-FROM count_requests r LEFT JOIN state s ON r.userId = s.userId AND r.userId <> ''
+FROM count_requests r LEFT JOIN state s ON r.userId = s.userId
 """

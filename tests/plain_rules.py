@@ -43,6 +43,8 @@ def _number(v):
         raise Invalid("not a number")
     if isinstance(v, (int, float)):
         return float(v)
+    if not v.strip():
+        return 0.0
     if v.strip() in ("NaN",):
         return float("nan")
     if not _NUMBER_TEXT.match(v):

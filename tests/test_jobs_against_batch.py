@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import filters, reshape, routing, windows
-from ledgerline.plans import codec, publishing, scoring, streams
+from ledgerline.operators.aggregates import count_by
+from ledgerline.plans import codec, publishing, scoring, state, streams
 from ledgerline.plans import windows as window_jobs
 from ledgerline.sources import records
 from ledgerline.sources.tables import txn_log, txn_wire, upload_files
@@ -106,3 +107,8 @@ def test_stream_and_batch_late_rules_drop_the_same_records(spark, request, which
         .select("partition", "offset", "userId", "ts", "window_end", "clock")
     )
     assert _same(streamed, window_jobs.late_record_report(spark, base))
+
+
+def test_counts_after_several_runs_cover_the_whole_log(spark, sf001):
+    found = {tuple(r) for r in state.materialized_state(spark, sf001, runs=3).collect()}
+    assert found and found == {tuple(r) for r in count_by(txn_log(spark, sf001), "userId").collect()}

@@ -42,7 +42,10 @@ PAYLOAD_CASES = [
     ('{"amount":"NaN"}', {"amount": float("nan")}),
     ('{"items":[{"itemId":"i","colour":"red"}]}', None),
     ('{"items":{"itemId":"i"}}', None),
-    ('{"amount":""}', None),
+    ('{"amount":""}', {"amount": 0.0}),
+    ('{"amount":" \\t"}', {"amount": 0.0}),
+    ('{"items":[{"price":"","quantity":" "}]}', {"items": [{"itemId": None, "name": None, "price": 0.0, "quantity": 0}]}),
+    ('{"amount":"-"}', None),
     ('{"amount":true}', None),
     ('{\n  "amount" : 2.5,\n  "type" : "débit"\n}', {"amount": 2.5, "type": "débit"}),
 ]

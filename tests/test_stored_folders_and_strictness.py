@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.payload import decode_text_column
 from ledgerline.operators.sketches import approx_distinct_by
 from ledgerline.plans import streams, windows
+from ledgerline.plans.state import answer_count_requests
 from ledgerline.sources.uploads import validate_upload_files
 
 
@@ -56,6 +57,12 @@ def test_an_empty_user_id_counts_as_a_user(spark):
     assert {r.place: r.n for r in approx_distinct_by(rows, "place", "user", "n").collect()} == {"a": 1, "b": 2, "c": 0}
 
 
+def test_an_empty_user_id_is_found_in_the_counts(spark):
+    requests = spark.createDataFrame([(1, ""), (2, "x"), (3, " ")], "request_id long, userId string")
+    counts = spark.createDataFrame([("", 5), ("x", 1)], "userId string, txn_count long")
+    assert sorted(map(tuple, answer_count_requests(requests, counts).collect())) == [(1, "", 5, True), (2, "x", 1, True), (3, " ", None, False)]
+
+
 def test_late_records_do_not_depend_on_the_session_time_zone(spark, tmp_path):
     start = dt.datetime(2026, 11, 1, 5, 30)  # New York sets its clocks back at 06:00 UTC
     rows = [(0, i, f"u{i % 3}", start + dt.timedelta(minutes=m)) for i, m in enumerate([0, 40, 20, 70, 65, 130, 70])]

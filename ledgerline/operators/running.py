@@ -4,75 +4,42 @@ A running count, total or maximum per key in a fixed order is, in SQL, a
 window ``OVER (PARTITION BY key ORDER BY ...)``. Spark evaluates such a window
 with every row of a key in one task, so a key holding a third of the table
 (one hot user, one topic partition, one transaction type) would put a third of
-the table through one core. This module computes the same result as a
-distributed prefix scan:
-
-1. Every row gets a unique tie-break, so even verbatim copies can be split.
-2. Rows are range-partitioned on ``(key, order..., tie-break)`` into a fixed
-   number of chunks. Range bounds come from a sample, so every chunk holds
-   about the same number of rows whatever the key distribution.
-3. Inside each chunk a window per ``(chunk, key)`` gives the local running
-   value. These groups are bounded by the chunk size.
-4. The local values are checkpointed to the shared checkpoint folder. The
-   range bounds are drawn from a sample whose seed depends on the plan, so
-   chunk ids are only consistent within one materialisation; the checkpoint
-   pins them, and cuts the lineage so a lost executor does not redo the
-   sort.
-5. A key can span several chunks only as the first or last key of a chunk,
-   because chunks hold contiguous key ranges. So the carry-in from earlier
-   chunks is computed on at most two rows per chunk, a table whose size is
-   bounded by the chunk count, never by the data. It is broadcast back.
-
-The final value is the local value combined with the carry-in: added for
-counts and sums, the larger of the two for maxima.
+the table through one core. Here only ordinary keys are evaluated that way:
+
+1. A count per key, combined before its shuffle, names the hot keys.
+2. A hot key's rows are cut into fixed slots of the first order column: a
+   minute of time, or a range of offsets. One shuffle on ``(key, slot)`` brings
+   each slot together, where a window gives the running value inside it.
+3. The totals of a hot key's slots, one row each, are summed in order; the sum
+   of the earlier slots is what a slot starts from. They join on ``(key, slot)``,
+   as the rows already lie, so the full input is shuffled once.
+
+Nothing is written and no job runs until the result is used. Rows of one key
+with the same first order value stay together.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerline.session import ensure_checkpoint_dir
+HOT_ROWS = 250_000  # a key with more rows is cut into slots
+MOST_HOT_KEYS = 10_000  # the largest ones, so that their table can be broadcast
+SLOT_MICROS = 60_000_000  # width of a slot of time
+SLOT_NUMBERS = 250_000  # width of a slot of offsets or other whole numbers
 
-_SEQ = "_rk_seq"
-_CHUNK = "_rk_chunk"
-_LOCAL = "_rk_local"
-_CARRY = "_rk_carry"
-_LO = "_rk_lo"
-_HI = "_rk_hi"
-
-_KINDS = ("count", "sum", "max")
+_SLOT, _HOT, _LOCAL, _CARRY = "_rk_slot", "_rk_hot", "_rk_local", "_rk_carry"
 
 
 def _measure(kind: str, value: str | None) -> Column:
-    if kind == "count":
-        return F.count(F.lit(1))
-    if kind == "sum":
-        return F.sum(F.col(value))
-    return F.max(F.col(value))
-
-
-def _carry_measure(kind: str, col: str) -> Column:
-    # Carry-in from earlier chunks: counts and sums add up, maxima take the largest.
-    return F.max(F.col(col)) if kind == "max" else F.sum(F.col(col))
-
+    return {"count": lambda: F.count(F.lit(1)), "sum": lambda: F.sum(value), "max": lambda: F.max(value)}[kind]()
 
-CHUNK_BYTES = 256 * 1024 * 1024  # target size of one chunk of the range-partitioned input
-MAX_CHUNKS = 100_000  # keeps the edge table (two rows per chunk) small enough to broadcast
 
-
-def default_chunks(df: DataFrame) -> int:
-    """Chunk count from the optimizer's size estimate of ``df``.
-
-    About ``CHUNK_BYTES`` per chunk, at least the session's shuffle partition
-    count and at most ``MAX_CHUNKS``.
-    """
-    floor = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return floor
-    return max(floor, min(MAX_CHUNKS, -(-size // CHUNK_BYTES)))
+def _slot(df: DataFrame, column: str, width: int | None) -> Column:
+    if isinstance(df.schema[column].dataType, (T.TimestampType, T.TimestampNTZType)):
+        return F.floor(F.unix_micros(F.col(column).cast("timestamp")) / F.lit(width or SLOT_MICROS))
+    return F.floor(F.col(column) / F.lit(width or SLOT_NUMBERS))
 
 
 def running_aggregate(
@@ -82,53 +49,49 @@ def running_aggregate(
     kind: str = "count",
     value: str | None = None,
     out: str = "running",
-    chunks: int | None = None,
+    earlier: bool = False,
+    hot_rows: int = HOT_ROWS,
+    slot_width: int | None = None,
 ) -> DataFrame:
     """Add column ``out``: the running ``kind`` of ``value`` per ``keys`` in ``order``.
 
     The frame runs from the key's first row up to and including the current
-    row. Rows that tie on ``order`` (copies) take consecutive values in an
-    arbitrary but fixed order. ``kind`` is ``count`` (``value`` unused),
-    ``sum`` or ``max``. Keys must not be null. Batch only; runs one job to
-    checkpoint the local values before returning.
+    row, or only up to the row before it if ``earlier``. Rows that tie on
+    ``order`` (copies) take consecutive values in any order. ``kind`` is
+    ``count`` (``value`` unused), ``sum`` or ``max``; a maximum of structs finds
+    the latest row. A sum or maximum of no rows is null. Keys must not be null,
+    and the first ``order`` column is a time or a whole number. ``slot_width``
+    is in microseconds or in that number's units. Batch only.
     """
-    if kind not in _KINDS:
-        raise ValueError(f"kind must be one of {_KINDS}, got {kind!r}")
+    if kind not in ("count", "sum", "max"):
+        raise ValueError(f"kind must be count, sum or max, got {kind!r}")
     if kind != "count" and value is None:
         raise ValueError(f"kind {kind!r} needs a value column")
-    n = chunks or default_chunks(df)
-
-    ranged = (
-        df.withColumn(_SEQ, F.monotonically_increasing_id())
-        .repartitionByRange(n, *[F.col(c) for c in keys + order], F.col(_SEQ))
-        .withColumn(_CHUNK, F.spark_partition_id())
-    )
-
-    local_window = (
-        Window.partitionBy(_CHUNK, *keys)
-        .orderBy(*order, _SEQ)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    ensure_checkpoint_dir(df.sparkSession)
-    local = ranged.withColumn(_LOCAL, _measure(kind, value).over(local_window)).checkpoint(eager=True)
-
-    # First and last key of every chunk: the only keys that can cross a chunk edge.
-    key_struct = F.struct(*[F.col(c) for c in keys])
-    edges = local.groupBy(_CHUNK).agg(F.min(key_struct).alias(_LO), F.max(key_struct).alias(_HI))
-    edge_totals = (
-        local.join(F.broadcast(edges), _CHUNK)
-        .where(key_struct.eqNullSafe(F.col(_LO)) | key_struct.eqNullSafe(F.col(_HI)))
-        .groupBy(_CHUNK, *keys)
-        .agg(_measure(kind, value).alias(_LOCAL))
-    )
-    earlier = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = edge_totals.select(
-        _CHUNK, *keys, _carry_measure(kind, _LOCAL).over(earlier).alias(_CARRY)
-    ).where(F.col(_CARRY).isNotNull())
-
-    joined = local.join(F.broadcast(carry), on=[_CHUNK, *keys], how="left")
+
+    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(_HOT)).where(F.col(_HOT) > hot_rows)
+    hot = hot.orderBy(F.desc(_HOT)).limit(MOST_HOT_KEYS)
+    slot = F.when(F.col(_HOT).isNotNull(), _slot(df, order[0], slot_width)).otherwise(F.lit(0))
+    slotted = df.join(F.broadcast(hot), keys, "left").withColumn(_SLOT, slot)
+
+    frame = Window.partitionBy(*keys, _SLOT).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if earlier else Window.currentRow)
+    local = slotted.withColumn(_LOCAL, _measure(kind, value).over(frame))
+
+    totals = df.join(F.broadcast(hot), keys).withColumn(_SLOT, slot).groupBy(*keys, _SLOT).agg(_measure(kind, value).alias(_CARRY))
+    before = Window.partitionBy(*keys).orderBy(_SLOT).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.withColumn(_CARRY, (F.max if kind == "max" else F.sum)(_CARRY).over(before))
+
+    joined = local.join(carry, [*keys, _SLOT], "left")
     if kind == "max":
-        total = F.greatest(F.col(_LOCAL), F.col(_CARRY))
+        total = F.greatest(_LOCAL, _CARRY)
     else:
-        total = F.col(_LOCAL) + F.coalesce(F.col(_CARRY), F.lit(0))
-    return joined.withColumn(out, total).drop(_SEQ, _CHUNK, _LOCAL, _CARRY)
+        total = F.coalesce(F.col(_LOCAL) + F.col(_CARRY), _LOCAL, _CARRY)
+    return joined.withColumn(out, total).select(*df.columns, out)
+
+
+def with_previous(
+    df: DataFrame, keys: list[str], order: list[str], values: list[str], out: str = "previous", **slots: int
+) -> DataFrame:
+    """Add ``out``: a struct of ``order`` and ``values`` of the row before this one, null for a key's first."""
+    row = "_rk_row"
+    fields = F.struct(*dict.fromkeys([*order, *values]))
+    return running_aggregate(df.withColumn(row, fields), keys, order, "max", row, out, earlier=True, **slots).drop(row)

@@ -77,8 +77,6 @@ def with_late_clock(
     earlier record had already moved the clock past the window; for such late
     records ``clock`` equals the largest ``ts`` of the earlier records alone.
     Rows tied on ``arrival`` are one arrival repeated and share their fate.
-    The clock is checkpointed with every column of ``df``, so pass only the
-    columns needed downstream.
     """
     windowed = with_window(df, size)
     clocked = running_aggregate(

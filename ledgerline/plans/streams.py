@@ -8,6 +8,8 @@ storage. Every run uses a new folder under the shared checkpoint root.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ledgerline.operators.windows import ALERT_THRESHOLD, WINDOW_SIZE
 from ledgerline.schema import TRANSACTION, TRANSACTION_COLUMNS
 from ledgerline.session import new_work_dir
 from ledgerline.sources import records
-from ledgerline.streaming import jobs, late
+from ledgerline.streaming import jobs, late, merged
 from ledgerline.streaming.sinks import await_completion, read_latest
 from ledgerline.streaming.sources import folder_stream, spread_stream, table_stream
 
@@ -100,13 +102,16 @@ def sink_window_counts(spark: SparkSession, base_dir: str, size: str = WINDOW_SI
     return read_latest(spark, f"{work}/user-txn-counts", WINDOW_KEYS, ["window_end", "txn_count"])
 
 
-def _alerting_windows(spark: SparkSession, labelled_source: DataFrame, work: str, size: str, threshold: int, valid: str | None):
+def _alerting_windows(
+    spark: SparkSession, labelled_source: DataFrame, work: str, size: str, threshold: int, valid: str | None,
+    to_topic: Callable[[DataFrame, int], None] | None = None,
+) -> DataFrame:
     labels = f"{work}/labelled"
     await_completion(jobs.label_late_job(labelled_source, labels, f"{work}/checkpoint-labels", size=size, valid=valid))
     kept = folder_stream(spark, labels, late.labelled_schema(labelled_source.schema)).where(F.col("status") == late.KEPT)
     await_completion(jobs.alerting_window_count_job(
         kept, f"{work}/user-txn-counts", f"{work}/alerts", f"{work}/checkpoint-counts",
-        threshold=threshold,
+        threshold=threshold, to_topic=to_topic,
     ))
     counts = read_latest(spark, f"{work}/user-txn-counts", WINDOW_KEYS, ["window_end", "txn_count"])
     return counts
@@ -146,6 +151,43 @@ def windowed_fraud_alert_job(
     return counts.withColumn("alert", F.col("txn_count") > F.lit(threshold))
 
 
+def output_topics_job(
+    spark: SparkSession, base_dir: str, work: str | None = None, size: str = WINDOW_SIZE, threshold: int = ALERT_THRESHOLD,
+    kafka_options: dict | None = None,
+) -> DataFrame:
+    """The whole application: the input topic's records published to three output topics.
+
+    The input is decoded once into a log of labelled records, which holds the
+    undecodable ones with their raw bytes. Two streams read that log: one sends
+    each debit and credit record to its topic, late and repeated ones too, the
+    other publishes every update of the on-time window counts. All keep their
+    progress under ``work``: a later run on the same folder goes on from there.
+    With ``kafka_options`` the records go to Kafka, and nothing is returned.
+    Returns all debit and credit records and the last count record of each key.
+    """
+    work = work or new_work_dir(spark, "output_topics_job")
+    decoded = records.decode_records(spread_stream(table_stream(spark, base_dir, "txn_wire")))
+    decoded = decoded.withColumn("raw_value", F.when(~F.col(records.VALID), F.col("raw_value")))
+    to_topic = jobs.topic_writer(f"{work}/count-topic", kafka_options)
+    _alerting_windows(spark, decoded, work, size, threshold, records.VALID, to_topic)
+    log = folder_stream(spark, f"{work}/labelled", late.labelled_schema(decoded.schema)).where(F.col("status") != late.INVALID)
+    await_completion(jobs.publish_branches_job(log, f"{work}/branch-topics", f"{work}/checkpoint-branches", kafka_options=kafka_options))
+    published = "topic string, key binary, value binary"
+    if kafka_options:
+        return spark.createDataFrame([], published)
+    branches = spark.read.schema("key binary, value string, topic string").parquet(f"{work}/branch-topics")
+    counts = read_latest(spark, f"{work}/count-topic", ["key"], ["topic", "value"])
+    return branches.select("topic", "key", F.col("value").cast("binary")).unionByName(counts)
+
+
+def transaction_table_job(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The table at ``table_dir`` after taking in what is new in the input topic: each transaction once."""
+    table_dir = table_dir or new_work_dir(spark, "transaction_table_job")
+    raw = spread_stream(table_stream(spark, base_dir, "txn_wire"))
+    await_completion(merged.keep_first_job(records.decode_records(raw), table_dir))
+    return merged.publish_table(spark, table_dir)
+
+
 def window_changelog_consumer_job(spark: SparkSession, base_dir: str, size_seconds: int = 10) -> DataFrame:
     """The window-count topic consumed as a stream into the latest count per window."""
     work = new_work_dir(spark, "window_changelog_consumer_job")

@@ -25,7 +25,7 @@ from ledgerline.operators import filters, reshape, routing, windows
 from ledgerline.operators.aggregates import count_by, total_by_type
 from ledgerline.sources import records
 from ledgerline.streaming import late
-from ledgerline.streaming.sinks import query_name, start_append, start_changelog, write_batch
+from ledgerline.streaming.sinks import query_name, start_append, start_changelog, write_batch, write_batch_once
 
 
 def append_job(
@@ -96,6 +96,13 @@ def running_total_by_type_job(stream: DataFrame, out_dir: str, checkpoint: str,
     return start_changelog(total_by_type(stream), out_dir, checkpoint, "total_by_type", trigger)
 
 
+def publish_branches_job(
+    decoded: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, kafka_options: dict | None = None,
+) -> StreamingQuery:
+    """Debit and credit records to their topics, under the key bytes that they arrived with (``raw_key``)."""
+    return route_by_type_job(decoded.withColumn("key", F.col("raw_key")), out_dir, checkpoint, trigger, kafka_options)
+
+
 COUNT_TOPIC = "user-txn-counts"  # output topic of the per-user window counts
 
 
@@ -149,16 +156,20 @@ def label_late_job(
     the window counts, the late ones are the late-record report and the invalid
     ones are the quarantine. Each micro-batch leaves its clocks, one row per
     topic partition, beside the checkpoint's progress for the next one. A
-    replayed micro-batch replaces its own folder, so start readers of the
-    output after a failed run has been resumed.
+    folder appears whole and is never rewritten, so a count that streams the
+    output sees every record once, whenever either job stops and resumes.
     """
-    write_labels = write_batch(out_dir, ["status"])
+    write_labels = write_batch_once(out_dir, ["status"])
     write_clocks = write_batch(f"{checkpoint}/clocks")
 
     def body(batch: DataFrame, batch_id: int) -> None:
         clocks = batch.sparkSession.read.parquet(f"{checkpoint}/clocks/batch_id={batch_id - 1}") if batch_id else None
-        labelled = late.label_late_records(batch, size=size, valid=valid, clocks=clocks)
-        write_labels(labelled, batch_id)
+        batch = batch.persist()  # the clock reads it more than once
+        try:
+            write_labels(late.label_late_records(batch, size=size, valid=valid, clocks=clocks), batch_id)
+        finally:
+            batch.unpersist()
+        labelled = batch.sparkSession.read.schema(late.labelled_schema(batch.schema)).parquet(f"{out_dir}/batch_id={batch_id}")
         write_clocks(late.latest_clocks(labelled, clocks), batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).queryName(query_name("label_late")).foreachBatch(body)

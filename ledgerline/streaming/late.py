@@ -10,8 +10,8 @@ moves with every record. Here each micro-batch is labelled as a batch:
   largest ``ts`` of the partition's earlier records;
 * only records that count (``valid``) move the clock.
 
-The clock is a running maximum over range-partitioned chunks, so a topic
-partition's records spread over many tasks however large the micro-batch is.
+The clock is a running maximum that cuts a large topic partition into slots of
+offsets, so its records spread over many tasks however large the micro-batch is.
 Between micro-batches only one clock value per topic partition is carried.
 Records are labelled, not removed, so one sink can route kept, late and invalid
 records apart.
@@ -67,12 +67,14 @@ def label_late_records(
     arrival: str = "offset",
     valid: str | None = None,
     clocks: DataFrame | None = None,
+    **slots: int,
 ) -> DataFrame:
     """Add ``window_start, window_end, clock, status`` (kept, late or invalid) to one micro-batch.
 
     ``valid`` names a boolean column; rows where it is false neither count
     nor move the clock and are labelled invalid. ``clocks`` holds the
-    ``clock`` that earlier micro-batches left for each ``clock_by``.
+    ``clock`` that earlier micro-batches left for each ``clock_by``; ``slots``
+    says when and how :func:`running_aggregate` splits a large partition.
     """
     length = F.lit(interval_micros(size))
     start = F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), length)
@@ -83,7 +85,7 @@ def label_late_records(
         "_moves": F.when(counts, F.col("ts")),
     })
     # The clock includes the record itself: its own time lies before its window end.
-    clocked = running_aggregate(windowed, keys=[clock_by], order=[arrival], kind="max", value="_moves", out="clock")
+    clocked = running_aggregate(windowed, keys=[clock_by], order=[arrival], kind="max", value="_moves", out="clock", **slots)
     if clocks is not None:
         before = clocks.select(clock_by, F.col("clock").alias("_before"))
         clocked = clocked.join(F.broadcast(before), clock_by, "left").withColumn("clock", F.greatest("clock", "_before"))

@@ -65,6 +65,31 @@ def write_batch(path: str, partition_by: list[str] | None = None) -> Callable[[D
     return write
 
 
+def write_batch_once(path: str, partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` body whose ``path/batch_id=N`` appears whole and never changes.
+
+    The rows are written aside and renamed into place in one step, so a stream
+    may read the folder while it is written. A micro-batch replayed after a
+    failure finds its folder and leaves it. Needs a file system that renames
+    folders atomically, as HDFS does.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        context = batch.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path
+        place = folder(f"{path}/batch_id={batch_id}")
+        files = place.getFileSystem(context._jsc.hadoopConfiguration())
+        if files.exists(place):
+            return
+        aside = f"{path}/_unfinished/{uuid.uuid4().hex}"
+        writer = batch.write.partitionBy(*partition_by) if partition_by else batch.write
+        writer.parquet(aside)
+        if not files.rename(folder(aside), place):
+            raise RuntimeError(f"could not move {aside} to {place}")
+
+    return write
+
+
 def start_changelog(
     df: DataFrame,
     path: str,

@@ -87,7 +87,7 @@ def test_sample_routing_and_aggregates(spark):
 
 def test_sample_running_total_history(spark):
     df = _sample(spark)
-    hist = running_aggregate(df, ["type"], ["ts", "partition", "offset"], kind="sum", value="amount", out="total", chunks=3)
+    hist = running_aggregate(df, ["type"], ["ts", "partition", "offset"], kind="sum", value="amount", out="total", hot_rows=1, slot_width=1_000_000)
     got = {}
     for r in hist.orderBy("offset").collect():
         got.setdefault(r["type"], []).append(r["total"])

@@ -30,15 +30,15 @@ def _frame(spark, recs):
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(recs=records, chunks=st.integers(1, 6))
-def test_running_counts_and_late_rule_match_brute_force(spark, recs, chunks):
+@given(recs=records, seconds=st.integers(1, 60))
+def test_running_counts_and_late_rule_match_brute_force(spark, recs, seconds):
     df, rows = _frame(spark, recs)
 
     # Running count per user in (ts, partition, offset) order.
     users = df.where("userId IS NOT NULL")
     got = sorted(
         (r["userId"], r["ts"], r["partition"], r["offset"], r["n"])
-        for r in running_aggregate(users, ["userId"], ["ts", "partition", "offset"], out="n", chunks=chunks).collect()
+        for r in running_aggregate(users, ["userId"], ["ts", "partition", "offset"], out="n", hot_rows=2, slot_width=seconds * 1_000_000).collect()
     )
     want, seen = [], {}
     for r in sorted((r for r in rows if r[5] is not None), key=lambda r: (r[5], r[1], r[2], r[3])):

@@ -2,11 +2,12 @@
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators.running import running_aggregate
+from ledgerline.operators.running import running_aggregate, with_previous
 
 
 def _rows(seed=3, n=3000):
@@ -42,11 +43,11 @@ def _brute(rows, kind):
 
 
 @pytest.mark.parametrize("kind", ["count", "sum"])
-@pytest.mark.parametrize("chunks", [1, 7, 23])
-def test_running_matches_brute_force(spark, kind, chunks):
+@pytest.mark.parametrize("hot_rows, slot_width", [(10_000, 10), (500, 30), (20, 3)])
+def test_running_matches_brute_force(spark, kind, hot_rows, slot_width):
     rows = _rows()
     df = spark.createDataFrame(rows, "key string, t long, pos long, value double")
-    got = running_aggregate(df, ["key"], ["t", "pos"], kind=kind, value="value", out="run", chunks=chunks).collect()
+    got = running_aggregate(df, ["key"], ["t", "pos"], kind=kind, value="value", out="run", hot_rows=hot_rows, slot_width=slot_width).collect()
     want = _brute(rows, kind)
     got_map = {}
     for r in got:
@@ -58,11 +59,11 @@ def test_running_matches_brute_force(spark, kind, chunks):
         assert all((math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for a, b in zip(g, w)), k
 
 
-@pytest.mark.parametrize("chunks", [1, 9])
-def test_running_max_matches_brute_force(spark, chunks):
+@pytest.mark.parametrize("hot_rows, slot_width", [(10_000, 10), (20, 7)])
+def test_running_max_matches_brute_force(spark, hot_rows, slot_width):
     rows = [(k, t, p, v) for k, t, p, v in _rows() if not math.isnan(v)]
     df = spark.createDataFrame(rows, "key string, t long, pos long, value double")
-    got = running_aggregate(df, ["key"], ["t", "pos"], kind="max", value="value", out="run", chunks=chunks).collect()
+    got = running_aggregate(df, ["key"], ["t", "pos"], kind="max", value="value", out="run", hot_rows=hot_rows, slot_width=slot_width).collect()
     by_key = {}
     for r in rows:
         by_key.setdefault(r[0], []).append(r)
@@ -77,8 +78,26 @@ def test_running_max_matches_brute_force(spark, chunks):
         assert r["run"] == want[(r["key"], r["t"], r["pos"])]
 
 
-def test_hot_key_is_split_across_chunks(spark):
+def test_earlier_rows_only(spark):
+    rows = [(k, t, p, v) for k, t, p, v in _rows() if p >= 0]
+    df = spark.createDataFrame(rows, "key string, t long, pos long, value double")
+    slots = {"hot_rows": 50, "slot_width": 9}
+    counted = running_aggregate(df, ["key"], ["t", "pos"], out="n", earlier=True, **slots)
+    both = with_previous(counted, ["key"], ["t", "pos"], ["value"], **slots)
+    last, seen = {}, {}
+    want = set()
+    for key, t, pos, value in sorted(rows):
+        want.add((key, t, pos, seen.get(key, 0), last.get(key)))
+        last[key], seen[key] = (t, pos, value), seen.get(key, 0) + 1
+    assert {(r.key, r.t, r.pos, r.n, r.previous and tuple(r.previous)) for r in both.collect()} == want
+
+
+def test_full_input_is_shuffled_once_and_a_hot_key_in_slots(spark):
     df = spark.createDataFrame(_rows(), "key string, t long, pos long, value double")
-    ranged = df.repartitionByRange(8, "key", "t", "pos", F.monotonically_increasing_id())
-    sizes = ranged.groupBy(F.spark_partition_id().alias("p")).count().collect()
-    assert max(r["count"] for r in sizes) < 0.3 * df.count()
+    run = running_aggregate(df, ["key"], ["t", "pos"], out="n", hot_rows=200, slot_width=10)
+    shuffled = run._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[1:]
+    # All other shuffles carry counts and slot totals that were combined before them.
+    whole = [part for part in shuffled if "Aggregate" not in part.split("BroadcastExchange")[0] and "_rk_carry" not in part.split("BroadcastExchange")[0]]
+    assert len(whole) == 1 and re.match(r"\(key#\d+, _rk_slot", whole[0])
+    slots = df.where("key = 'hot'").groupBy(F.floor(F.col("t") / 10)).count()
+    assert slots.agg(F.max("count")).first()[0] < 0.4 * df.where("key = 'hot'").count()

@@ -88,8 +88,8 @@ def test_one_topic_partition_is_labelled_by_many_tasks(spark):
     before = spark.conf.get(merging)
     spark.conf.set(merging, "false")
     try:
-        labelled = late.label_late_records(spark.read.schema(TRANSACTION).parquet(inp))
-        tasks = labelled.groupBy(F.spark_partition_id()).count().collect()
+        labelled = late.label_late_records(spark.read.schema(TRANSACTION).parquet(inp), hot_rows=100, slot_width=20)
+        tasks = labelled.groupBy(F.spark_partition_id()).agg(F.count("clock").alias("count")).collect()
     finally:
         spark.conf.set(merging, before)
     assert sum(r["count"] for r in tasks) == 400 and max(r["count"] for r in tasks) < 200
@@ -104,6 +104,20 @@ def test_restart_neither_loses_nor_repeats(spark):
     assert _run_windowed(spark, inp, work) == {"A": 4, "B": 3}
 
 
+def test_a_count_started_between_a_crash_and_its_replay_repeats_nothing(spark, monkeypatch):
+    inp, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _write_batches(inp, LATE_BATCHES)
+    source = folder_stream(spark, inp, TRANSACTION, max_files_per_trigger=1).select("key", "ts", "partition", "offset", "userId")
+    with monkeypatch.context() as broken:
+        # The labels of the first micro-batch are written, its clocks are not.
+        broken.setattr(late, "latest_clocks", lambda *_: 1 / 0)
+        with pytest.raises(Exception):
+            await_completion(jobs.label_late_job(source, f"{work}/labels", f"{work}/ck-labels"))
+    kept = folder_stream(spark, f"{work}/labels", late.labelled_schema(source.schema)).where(F.col("status") == late.KEPT)
+    await_completion(jobs.alerting_window_count_job(kept, f"{work}/counts", f"{work}/alerts", f"{work}/ck-counts", to_topic=jobs.topic_writer(f"{work}/topic")))
+    assert _run_windowed(spark, inp, work) == {"A": 4, "B": 3}
+
+
 def test_batch_forms_agree_with_the_scripted_stream(spark):
     inp = tempfile.mkdtemp()
     _write_batches(inp, LATE_BATCHES)

@@ -38,9 +38,9 @@ from ledgerline.llm.frames import map_rows, with_columns
 from ledgerline.llm.vocabulary import PRETOKENS, spelled_out
 
 #: Encoded words remembered per Python process; later ones are forgotten after each block.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 #: Characters of text encoded at once, and bytes of new words merged by one query.
-BLOCK_CHARS, QUERY_BYTES = 1_000_000, 400_000
+BLOCK_CHARS, QUERY_BYTES = 2_000_000, 500_000
 #: Tokens decoded by one query, and at most by one of its groups.
 QUERY_TOKENS, GROUP_TOKENS = 1_000_000, 100_000
 #: A longer word has all pairs of its lowest rank contracted in one step.
@@ -53,15 +53,20 @@ _BORDER = re.compile(r"(?<=\S)(?= )")
 MERGE_WORDS_SQL = """
 WITH RECURSIVE parts(word, place, token) USING KEY (word, place) AS (
   SELECT word, place, token FROM letters
-  UNION ALL
-  SELECT word, place, CASE WHEN previous = chosen THEN NULL WHEN place = chosen THEN merged ELSE token END
-  FROM (
-    SELECT word, place, token, merged,
-           lag(place) OVER (PARTITION BY word ORDER BY place) AS previous,
-           min(merged::BIGINT << 32 | place) OVER (PARTITION BY word) & 4294967295 AS chosen
-    FROM (SELECT *, lead(token) OVER (PARTITION BY word ORDER BY place) AS next FROM parts WHERE token IS NOT NULL)
-    LEFT JOIN merges ON token = first AND next = second)
-  WHERE chosen IS NOT NULL
+  UNION ALL (
+    WITH pairs AS MATERIALIZED (
+      SELECT word, place, token, previous, merged
+      FROM (SELECT word, place, token,
+                   CASE WHEN lead(word) OVER places = word THEN lead(token) OVER places END AS next,
+                   CASE WHEN lag(word) OVER places = word THEN lag(place) OVER places END AS previous
+            FROM parts WHERE token IS NOT NULL
+            WINDOW places AS (ORDER BY word::BIGINT << 32 | place))
+      LEFT JOIN merges ON token = first AND next = second),
+    lowest AS (
+      SELECT word, min(merged::BIGINT << 32 | place) & 4294967295 AS chosen
+      FROM pairs WHERE merged IS NOT NULL GROUP BY word)
+    SELECT word, place, CASE WHEN previous = chosen THEN NULL WHEN place = chosen THEN merged ELSE token END
+    FROM pairs JOIN lowest USING (word))
 )
 SELECT word, token FROM parts WHERE token IS NOT NULL ORDER BY word, place
 """
@@ -217,7 +222,7 @@ def load_codec(ranks: bytes) -> RankCodec:
 
 
 #: Rows handled at once within an Arrow batch.
-ROWS = 1_000
+ROWS = 2_000
 
 
 def _encode(batches: Iterable[pa.RecordBatch], ranks: Broadcast, keep: list[str], name: str) -> Iterator[pa.RecordBatch]:

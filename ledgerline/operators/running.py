@@ -30,10 +30,11 @@ SLOT_MICROS = 60_000_000  # width of a slot of time
 SLOT_NUMBERS = 250_000  # width of a slot of offsets or other whole numbers
 
 _SLOT, _HOT, _LOCAL, _CARRY = "_rk_slot", "_rk_hot", "_rk_local", "_rk_carry"
+_MEASURES = {"count": F.count, "sum": F.sum, "max": F.max, "xor": F.bit_xor}
 
 
 def _measure(kind: str, value: str | None) -> Column:
-    return {"count": lambda: F.count(F.lit(1)), "sum": lambda: F.sum(value), "max": lambda: F.max(value)}[kind]()
+    return _MEASURES[kind](F.lit(1) if kind == "count" else value)
 
 
 def _slot(df: DataFrame, column: str, width: int | None) -> Column:
@@ -58,13 +59,13 @@ def running_aggregate(
     The frame runs from the key's first row up to and including the current
     row, or only up to the row before it if ``earlier``. Rows that tie on
     ``order`` (copies) take consecutive values in any order. ``kind`` is
-    ``count`` (``value`` unused), ``sum`` or ``max``; a maximum of structs finds
-    the latest row. A sum or maximum of no rows is null. Keys must not be null,
+    ``count`` (``value`` unused), ``sum``, ``max`` or ``xor``; a maximum of structs
+    finds the latest row. All but the count of no rows are null. Keys must not be null,
     and the first ``order`` column is a time or a whole number. ``slot_width``
     is in microseconds or in that number's units. Batch only.
     """
-    if kind not in ("count", "sum", "max"):
-        raise ValueError(f"kind must be count, sum or max, got {kind!r}")
+    if kind not in _MEASURES:
+        raise ValueError(f"kind must be one of {[*_MEASURES]}, got {kind!r}")
     if kind != "count" and value is None:
         raise ValueError(f"kind {kind!r} needs a value column")
 
@@ -78,11 +79,13 @@ def running_aggregate(
 
     totals = df.join(F.broadcast(hot), keys).withColumn(_SLOT, slot).groupBy(*keys, _SLOT).agg(_measure(kind, value).alias(_CARRY))
     before = Window.partitionBy(*keys).orderBy(_SLOT).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.withColumn(_CARRY, (F.max if kind == "max" else F.sum)(_CARRY).over(before))
+    carry = totals.withColumn(_CARRY, _measure("sum" if kind == "count" else kind, _CARRY).over(before))
 
     joined = local.join(carry, [*keys, _SLOT], "left")
     if kind == "max":
         total = F.greatest(_LOCAL, _CARRY)
+    elif kind == "xor":
+        total = F.coalesce(F.col(_LOCAL).bitwiseXOR(F.col(_CARRY)), _LOCAL, _CARRY)
     else:
         total = F.coalesce(F.col(_LOCAL) + F.col(_CARRY), _LOCAL, _CARRY)
     return joined.withColumn(out, total).select(*df.columns, out)

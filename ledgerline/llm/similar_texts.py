@@ -130,30 +130,25 @@ def _sign(batches: Iterable[pa.RecordBatch], levels: Broadcast) -> Iterator[pa.R
             names=["doc_id", "n_shingles", "set_key", "bits", "prefix_group", "prefix"])
 
 
-def _needed_sets(batches: Iterable[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
-        at = ids % ID_BITS
-        batch = batch.filter(pa.array((wanted.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
-        for rows, data, offsets in text_blocks([batch]):
-            hashes, _, sizes = _shingle_sets(data, offsets)
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(hashes.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([rows.column(0), lists], names=["doc_id", "shingles"])
+def _all_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, data, offsets in text_blocks(batches):
+        hashes, _, sizes = _shingle_sets(data, offsets)
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(hashes.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([rows.column(0), lists], names=["doc_id", "shingles"])
 
 
 def _sets_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The shingle sets of the documents named in ``ids``, and perhaps of a few more.
 
-    Which documents are meant travels as a bitmap of fixed size.
+    Which documents are meant travels as a bitmap of fixed size, so that the
+    texts of all others stay where they are.
     """
     bit = F.pmod(F.col("doc_id"), F.lit(ID_BITS))
-    parts = ids.groupBy(F.floor(bit / BITMAP_BITS).alias("part")).agg(F.bitmap_construct_agg((bit % BITMAP_BITS).cast("long")).alias("bits"))
-    wanted = np.zeros((ID_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
-    for part, bits in parts.collect():  # ID_BITS / BITMAP_BITS rows at most
-        wanted[part] = np.frombuffer(bits, np.uint8)
-    shared = documents.sparkSession.sparkContext.broadcast(wanted.ravel())
-    return map_rows(documents.select(F.col("doc_id").cast("long"), "text"), partial(_needed_sets, wanted=shared),
-                    {"doc_id": T.LongType(), "shingles": T.ArrayType(T.LongType())}, keep=[])
+    part, place = F.floor(bit / BITMAP_BITS).alias("part"), bit % BITMAP_BITS
+    wanted = ids.groupBy(part).agg(F.bitmap_construct_agg(place.cast("long")).alias("wanted"))  # ID_BITS / BITMAP_BITS rows at most
+    byte = F.conv(F.hex(F.substring("wanted", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    named = documents.withColumn("part", part).join(F.broadcast(wanted), "part").where(F.getbit(byte, (place % 8).cast("int")) == 1)
+    return map_rows(named.select(F.col("doc_id").cast("long"), "text"), _all_sets, {"doc_id": T.LongType(), "shingles": T.ArrayType(T.LongType())}, keep=[])
 
 
 def _verified(documents: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -50,6 +50,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def _smaller(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most_bytes``, since texts are copied a batch at a time."""
+    for batch in batches:
+        rows = max(1, len(batch) * most_bytes // max(1, batch.nbytes))
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+    pa.default_memory_pool().release_unused()
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], column: str = "text", block_bytes: int = BLOCK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -58,7 +67,7 @@ def text_blocks(
     Yields the rows, the bytes of their texts and the byte offset at which each
     text starts (one more for the end). A null text counts as empty.
     """
-    for batch in batches:
+    for batch in _smaller(batches, 4 * block_bytes):
         texts = batch.column(batch.schema.get_field_index(column))
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         _, offsets, data = texts.buffers()

@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.frames import stored
-from ledgerline.operators.running import running_aggregate
+from ledgerline.operators.running import running_aggregate, running_aggregates
 
 #: Depth of a band; a tree takes one round of jobs for each.
 BAND = 20_000
@@ -61,8 +61,7 @@ def _prefixes(turns: DataFrame) -> DataFrame:
     numbered = running_aggregate(narrow, ["conv_id"], ["turn", "first", "second"], out="depth")
     numbered = stored(turns.sparkSession, numbered.select(
         "conv_id", "depth", "words", F.xxhash64("depth", "first").alias("first"), F.xxhash64("second", "depth").alias("second")), "turns")
-    hashed = running_aggregate(numbered, ["conv_id"], ["depth"], "xor", "first", "a")
-    hashed = running_aggregate(hashed, ["conv_id"], ["depth"], "xor", "second", "b")
+    hashed = running_aggregates(numbered, ["conv_id"], ["depth"], {"a": ("xor", "first"), "b": ("xor", "second")})
     return hashed.select("conv_id", *NODE, "words", F.col("a").bitwiseXOR(F.col("first")).alias("parent_a"), F.col("b").bitwiseXOR(F.col("second")).alias("parent_b"))
 
 

@@ -43,31 +43,30 @@ def _slot(df: DataFrame, column: str, width: int | None) -> Column:
     return F.floor(F.col(column) / F.lit(width or SLOT_NUMBERS))
 
 
-def running_aggregate(
+def running_aggregates(
     df: DataFrame,
     keys: list[str],
     order: list[str],
-    kind: str = "count",
-    value: str | None = None,
-    out: str = "running",
+    measures: dict[str, tuple[str, str | None]],
     earlier: bool = False,
     hot_rows: int = HOT_ROWS,
     slot_width: int | None = None,
 ) -> DataFrame:
-    """Add column ``out``: the running ``kind`` of ``value`` per ``keys`` in ``order``.
+    """Add a column for each of ``measures``: the running ``(kind, value)`` per ``keys`` in ``order``.
 
     The frame runs from the key's first row up to and including the current
     row, or only up to the row before it if ``earlier``. Rows that tie on
-    ``order`` (copies) take consecutive values in any order. ``kind`` is
-    ``count`` (``value`` unused), ``sum``, ``max`` or ``xor``; a maximum of structs
-    finds the latest row. All but the count of no rows are null. Keys must not be null,
-    and the first ``order`` column is a time or a whole number. ``slot_width``
-    is in microseconds or in that number's units. Batch only.
+    ``order`` (copies) take consecutive values in any order. A kind is
+    ``count`` (without a value), ``sum``, ``max`` or ``xor``; a maximum of structs
+    finds the latest row. All but the count of no rows are null. Keys must not
+    be null, and the first ``order`` column is a time or a whole number.
+    ``slot_width`` is in microseconds or in that number's units. Batch only.
     """
-    if kind not in _MEASURES:
-        raise ValueError(f"kind must be one of {[*_MEASURES]}, got {kind!r}")
-    if kind != "count" and value is None:
-        raise ValueError(f"kind {kind!r} needs a value column")
+    for kind, value in measures.values():
+        if kind not in _MEASURES:
+            raise ValueError(f"kind must be one of {[*_MEASURES]}, got {kind!r}")
+        if kind != "count" and value is None:
+            raise ValueError(f"kind {kind!r} needs a value column")
 
     hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(_HOT)).where(F.col(_HOT) > hot_rows)
     hot = hot.orderBy(F.desc(_HOT)).limit(MOST_HOT_KEYS)
@@ -75,20 +74,30 @@ def running_aggregate(
     slotted = df.join(F.broadcast(hot), keys, "left").withColumn(_SLOT, slot)
 
     frame = Window.partitionBy(*keys, _SLOT).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if earlier else Window.currentRow)
-    local = slotted.withColumn(_LOCAL, _measure(kind, value).over(frame))
+    local = slotted.withColumns({_LOCAL + out: _measure(*measure).over(frame) for out, measure in measures.items()})
 
-    totals = df.join(F.broadcast(hot), keys).withColumn(_SLOT, slot).groupBy(*keys, _SLOT).agg(_measure(kind, value).alias(_CARRY))
+    totals = df.join(F.broadcast(hot), keys).withColumn(_SLOT, slot).groupBy(*keys, _SLOT).agg(
+        *(_measure(*measure).alias(_CARRY + out) for out, measure in measures.items()))
     before = Window.partitionBy(*keys).orderBy(_SLOT).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.withColumn(_CARRY, _measure("sum" if kind == "count" else kind, _CARRY).over(before))
+    carry = totals.withColumns({
+        _CARRY + out: _measure("sum" if kind == "count" else kind, _CARRY + out).over(before) for out, (kind, _) in measures.items()})
+
+    def total(out: str, kind: str) -> Column:
+        here, carried = F.col(_LOCAL + out), F.col(_CARRY + out)
+        if kind == "max":
+            return F.greatest(here, carried)
+        return F.coalesce(here.bitwiseXOR(carried) if kind == "xor" else here + carried, here, carried)
 
     joined = local.join(carry, [*keys, _SLOT], "left")
-    if kind == "max":
-        total = F.greatest(_LOCAL, _CARRY)
-    elif kind == "xor":
-        total = F.coalesce(F.col(_LOCAL).bitwiseXOR(F.col(_CARRY)), _LOCAL, _CARRY)
-    else:
-        total = F.coalesce(F.col(_LOCAL) + F.col(_CARRY), _LOCAL, _CARRY)
-    return joined.withColumn(out, total).select(*df.columns, out)
+    return joined.select(*df.columns, *(total(out, kind).alias(out) for out, (kind, _) in measures.items()))
+
+
+def running_aggregate(
+    df: DataFrame, keys: list[str], order: list[str], kind: str = "count", value: str | None = None, out: str = "running",
+    earlier: bool = False, **slots: int,
+) -> DataFrame:
+    """Add column ``out``, one running value as :func:`running_aggregates` describes it."""
+    return running_aggregates(df, keys, order, {out: (kind, value)}, earlier, **slots)
 
 
 def with_previous(

@@ -26,8 +26,8 @@ POSITION = ["ts", "partition", "offset"]
 COLUMNS = [*POSITION, *(c for c in TRANSACTION_COLUMNS if c not in ("key", *POSITION))]
 
 
-def first_deliveries(transactions: DataFrame) -> DataFrame:
-    """The earliest delivery of each ``transactionId``, compared exactly.
+def first_deliveries(transactions: DataFrame, columns: list[str] = COLUMNS) -> DataFrame:
+    """The earliest delivery of each ``transactionId``, compared exactly; ``columns`` begin with the position.
 
     Rows without an id cannot be matched to others: each position gives one row.
     One shuffle; deliveries are reduced before it, so an id repeated without end
@@ -35,7 +35,7 @@ def first_deliveries(transactions: DataFrame) -> DataFrame:
     """
     alone = F.col("transactionId").isNull()
     keys = [F.col("transactionId").alias("_id"), F.when(alone, F.col("partition")).alias("_p"), F.when(alone, F.col("offset")).alias("_o")]
-    first = transactions.groupBy(*keys).agg(F.min(F.struct(*COLUMNS)).alias("_first"))
+    first = transactions.groupBy(*keys).agg(F.min(F.struct(*columns)).alias("_first"))
     return first.select("_first.*")
 
 

@@ -18,7 +18,7 @@ from ledgerline.operators.windows import ALERT_THRESHOLD, WINDOW_SIZE
 from ledgerline.schema import TRANSACTION, TRANSACTION_COLUMNS
 from ledgerline.session import new_work_dir
 from ledgerline.sources import records
-from ledgerline.streaming import jobs, late, merged
+from ledgerline.streaming import alert_feed, jobs, late, merged
 from ledgerline.streaming.sinks import await_completion, read_latest
 from ledgerline.streaming.sources import folder_stream, spread_stream, table_stream
 
@@ -188,6 +188,22 @@ def transaction_table_job(spark: SparkSession, base_dir: str, table_dir: str | N
     return merged.publish_table(spark, table_dir)
 
 
+def fraud_alert_feed_job(
+    spark: SparkSession, base_dir: str, work: str | None = None, amount: float = filters.HIGH_AMOUNT,
+    threshold: int = ALERT_THRESHOLD, size: str = WINDOW_SIZE,
+) -> DataFrame:
+    """Alerts of both fraud rules on one feed, each transaction counted once; returns those that stand.
+
+    ``work`` holds the table of transactions and the feed; a later run on the
+    same folder takes in new records and publishes only what they change.
+    """
+    work = work or new_work_dir(spark, "fraud_alert_feed_job")
+    table, feed = f"{work}/transactions", f"{work}/fraud-alerts"
+    alerts = alert_feed.fraud_alerts(transaction_table_job(spark, base_dir, table), amount, threshold, size)
+    alert_feed.publish_alerts(alerts, feed, merged.newest_batch(spark, f"{table}/table"))
+    return alert_feed.standing_alerts(spark, feed).select("kind", "userId", "ts", "transactionId", "amount", "txn_count")
+
+
 def window_changelog_consumer_job(spark: SparkSession, base_dir: str, size_seconds: int = 10) -> DataFrame:
     """The window-count topic consumed as a stream into the latest count per window."""
     work = new_work_dir(spark, "window_changelog_consumer_job")

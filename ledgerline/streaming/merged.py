@@ -56,7 +56,7 @@ def keep_first_job(decoded: DataFrame, table_dir: str, trigger: dict | None = No
     return writer.foreachBatch(body).trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
-def _newest(spark: SparkSession, folder: str) -> int:
+def newest_batch(spark: SparkSession, folder: str) -> int:
     """The highest ``batch_id`` that has a folder there, -1 if none has."""
     context = spark.sparkContext
     place = context._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id=*")
@@ -71,7 +71,7 @@ def publish_table(spark: SparkSession, table_dir: str) -> DataFrame:
     are not disturbed, since no version is ever altered.
     """
     changes, table = f"{table_dir}/changes", f"{table_dir}/table"
-    upto, published = _newest(spark, changes), _newest(spark, table)
+    upto, published = newest_batch(spark, changes), newest_batch(spark, table)
     if upto > published:
         new = spark.read.parquet(changes).where(F.col("batch_id") > published).select(*COLUMNS)
         if published >= 0:
@@ -83,4 +83,4 @@ def publish_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The last published version."""
     table = f"{table_dir}/table"
-    return spark.read.parquet(f"{table}/batch_id={_newest(spark, table)}")
+    return spark.read.parquet(f"{table}/batch_id={newest_batch(spark, table)}")

@@ -13,6 +13,7 @@ from ledgerline.plans import streams
 from ledgerline.schema import TABLE_SCHEMAS
 from ledgerline.sources import records
 from ledgerline.sources.tables import txn_wire
+from ledgerline.streaming import alert_feed
 from ledgerline.streaming.jobs import COUNT_TOPIC, routed_records
 
 START = dt.datetime(2026, 3, 2)
@@ -68,6 +69,32 @@ def test_any_order_and_number_of_runs_give_one_table(spark, runs):
     assert {r.value and bytes(r.value) for r in quarantine.select("value").distinct().collect()} == {None, b"{oops"}
 
 
+def test_alerts_follow_the_table_in_any_order_of_arrival(spark):
+    """A made-up user whose fourth payment of a window turns out to have been made earlier."""
+    def record(offset, second, transaction, amount=1):
+        payload = {"transactionId": transaction, "userId": "a", "amount": amount, "type": "debit"}
+        return (None, json.dumps(payload).encode(), "transactions", 0, offset, START + dt.timedelta(seconds=second), 0)
+
+    first = [record(i, 20 + i, f"t{i}") for i in range(4)] + [record(4, 50, "big", 20_000)]
+    corrected = [record(9, 3, "t3"), record(10, 51, "big", 30_000)]
+    base, work = tempfile.mkdtemp(), tempfile.mkdtemp() + "/job"
+    _land(spark, base, first)
+    assert {(r.kind, r.txn_count, r.amount) for r in streams.fraud_alert_feed_job(spark, base, work).collect()} == {("velocity", 4, None), ("amount", None, 20_000)}
+    _land(spark, base, corrected)
+    assert [(r.kind, r.amount) for r in streams.fraud_alert_feed_job(spark, base, work).collect()] == [("amount", 20_000)]
+    feed = spark.read.parquet(f"{work}/fraud-alerts")
+    assert feed.count() == 3 and feed.where("withdrawn").first().txn_count == 4
+    assert streams.fraud_alert_feed_job(spark, base, work).count() == 1 and spark.read.parquet(f"{work}/fraud-alerts").count() == 3
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_feed_equals_the_rules_on_the_table(spark, request, which):
+    base = request.getfixturevalue(which)
+    found = Counter(map(str, streams.fraud_alert_feed_job(spark, base).collect()))
+    alerts = alert_feed.fraud_alerts(streams.transaction_table_job(spark, base)).drop("partition", "offset")
+    assert found and found == Counter(map(str, alerts.collect()))
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_table_of_the_stored_topic(spark, request, which):
     base = request.getfixturevalue(which)

@@ -3,7 +3,8 @@
 A tree builder keeps the stack of open elements and supplies the tags that HTML
 lets authors leave out; what it opens and closes drives a renderer. Hidden
 elements are skipped, blocks are set apart by lines, list items get bullets or
-numbers and indentation, and table cells are padded into columns.
+numbers and indentation, and table cells are padded into columns, each with its
+own lines. Where padding would outgrow the text, cells follow each other instead.
 
 Defined results: a null page gives null, an empty one an empty text. Broken
 markup never fails: what is no tag is text, and open elements end with the page.
@@ -16,6 +17,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +25,16 @@ from pyspark.sql import types as T
 
 from ledgerline.llm.frames import map_rows, with_columns
 
-#: Text up to the next mark; a comment, declaration or tag; or a lone "<".
-TOKEN = re.compile(r"""[^<]+|<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<""", re.S)
+#: Text up to the next mark; a comment, declaration or tag; or a lone "<". Quotes count only right after "=".
+TOKEN = re.compile(r"""[^<]+|<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+)>|<""", re.S)
 #: An attribute's name and its value, which may be quoted or left out.
 ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'][^\s]*+)))?+""")
 HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 START = re.compile(r"\s*(\d{1,9})")
+#: Columns and rows that a cell may span at most.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
+#: Nested lists are indented up to this depth.
+MOST_INDENTS = 20
 
 #: Elements without content, and those whose content is no markup.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -97,11 +103,54 @@ class Writer:
         return "".join(self.parts).strip("\n")
 
 
-def _aligned(rows: list[list[str]]) -> str:
-    """Rows of cells, padded so that columns line up; a cell's lines are joined."""
-    rows = [[" ".join(cell.split()) for cell in row] for row in rows if row]
-    widths = [max((len(row[i]) for row in rows if i < len(row)), default=0) for i in range(max(map(len, rows), default=0))]
-    return "\n".join("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows)
+class Cell(NamedTuple):
+    text: str
+    columns: int = 1
+    rows: int = 1
+
+
+def _placed(rows: list[list[Cell]]) -> list[list[tuple[int, Cell]]]:
+    """The column of each cell, given what cells above it take up."""
+    placed, taken = [], {}
+    for row in rows:
+        column, cells = 0, []
+        for cell in row:
+            while column in taken:
+                column += 1
+            cells.append((column, cell))
+            column += cell.columns
+        taken = {at: left - 1 for at, left in taken.items() if left > 1}
+        for column, cell in cells:
+            if cell.rows > 1:
+                taken |= dict.fromkeys(range(column, column + cell.columns), cell.rows - 1)
+        placed.append(cells)
+    return placed
+
+
+def _aligned(rows: list[list[Cell]]) -> str:
+    """Rows of cells, padded so that columns line up."""
+    placed = _placed([row for row in rows if row])
+    widths: dict[int, int] = {}
+    for column, cell in (item for row in placed for item in row):
+        width = max(map(len, cell.text.split("\n"))) if cell.columns == 1 else 0
+        widths[column] = max(widths.get(column, 0), width)
+    starts, end = {}, 0
+    for column in sorted(widths):
+        starts[column] = end
+        end += widths[column] + 2
+    lines = [[cell.text.split("\n") for _, cell in row] for row in placed]
+    size = sum(len(cell.text) for row in placed for _, cell in row)
+    if sum(max(map(len, row)) for row in lines) * end > 1000 + 20 * size:
+        return "\n".join(cell.text for row in placed for _, cell in row if cell.text)
+    written = []
+    for row, cells in zip(placed, lines):
+        for number in range(max(map(len, cells))):
+            line = ""
+            for (column, _), texts in zip(row, cells):
+                if number < len(texts) and texts[number]:
+                    line = (line + "  " if len(line) > starts[column] - 2 and line else line).ljust(starts[column]) + texts[number]
+            written.append(line.rstrip())
+    return "\n".join(written)
 
 
 class Page:
@@ -111,30 +160,33 @@ class Page:
         self.open: list[str] = []
         self._hidden_from: int | None = None
         self._writers = [Writer()]
-        self._tables: list[list[list[str]]] = []
+        self._tables: list[list[list[Cell]]] = []
+        self._spans: list[tuple[int, int]] = []
+        self._places: dict[str, list[int]] = {}  # where each kind of element is open
         self._lists: list[int | None] = []
 
     @property
     def _hidden(self) -> bool:
         return self._hidden_from is not None
 
+    def _nearest(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element of these kinds, or -1."""
+        return max((places[-1] for tag in tags if (places := self._places.get(tag))), default=-1)
+
     def start(self, tag: str, written: str) -> None:
         """Open an element, after closing those whose end tags were left out."""
         if tag not in IN_HEAD:
             self._leave_head()
         closed, within = CLOSES.get(tag, ((), ()))
-        for at in range(len(self.open) - 1, -1, -1) if closed else ():
-            if self.open[at] in closed:
-                self._close_from(at)
-                break
-            if self.open[at] in within:
-                break
+        if (at := self._nearest(closed)) > self._nearest(within):
+            self._close_from(at)
         if tag in ("td", "th") and self._tables and "tr" not in self.open[-2:]:
             self.start("tr", "")
         if tag in VOID:
             if tag in ("br", "hr") and not self._hidden:
                 self._writers[-1].break_line()
             return
+        self._places.setdefault(tag, []).append(len(self.open))
         self.open.append(tag)
         if self._hidden:
             return
@@ -150,10 +202,12 @@ class Page:
             self._tables[-1].append([])
         elif tag in ("td", "th", "caption") and self._tables:
             self._writers.append(Writer())
+            spans = (START.match(attributes.get(name, "")) for name in ("colspan", "rowspan"))
+            self._spans.append(tuple(min(max(int(span[1]), 1), most) if span else 1 for span, most in zip(spans, (MOST_COLUMNS, MOST_ROWS))))
         elif tag in ("ul", "ol"):
             first = START.match(attributes.get("start", ""))
             self._lists.append(None if tag == "ul" else int(first[1]) if first else 1)
-            writer.indent = "  " * (len(self._lists) - 1)
+            writer.indent = "  " * min(len(self._lists) - 1, MOST_INDENTS)
         elif tag == "li":
             number = self._lists[-1] if self._lists else None
             writer.mark("- " if number is None else f"{number}. ")
@@ -167,24 +221,23 @@ class Page:
 
     def end(self, tag: str) -> None:
         """Close the nearest such element and all within it; a stray end tag does nothing."""
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at] == tag:
-                self._close_from(at)
-                return
-            if self.open[at] in ("table", "td", "th") and tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html"):
-                return
+        crosses_cells = tag in ("table", "tr", "tbody", "thead", "tfoot", "body", "html")
+        at = self._nearest([tag])
+        if at >= 0 and (crosses_cells or at >= self._nearest(("table", "td", "th"))):
+            self._close_from(at)
 
     def _close_from(self, at: int) -> None:
         while len(self.open) > at:
             tag = self.open.pop()
+            self._places[tag].pop()
             if self._hidden_from is not None:
                 if len(self.open) == self._hidden_from:
                     self._hidden_from = None
                 continue
             if tag in ("td", "th", "caption") and self._tables and len(self._writers) > 1:
-                cell = self._writers.pop().text()
+                cell = Cell(self._writers.pop().text(), *self._spans.pop())
                 if tag == "caption":
-                    self._writers[-1].write(cell, keep_space=True)
+                    self._writers[-1].write(cell.text, keep_space=True)
                     self._writers[-1].break_line()
                 else:
                     (self._tables[-1] or self._tables[-1].append([]) or self._tables[-1])[-1].append(cell)
@@ -194,7 +247,7 @@ class Page:
                     self._writers[-1].write(table, keep_space=True)
             elif tag in ("ul", "ol") and self._lists:
                 self._lists.pop()
-                self._writers[-1].indent = "  " * max(0, len(self._lists) - 1)
+                self._writers[-1].indent = "  " * min(max(0, len(self._lists) - 1), MOST_INDENTS)
             if tag in SPACED or tag in LINED:
                 self._writers[-1].break_line(2 if tag in SPACED and not self._lists else 1)
 
@@ -203,7 +256,7 @@ class Page:
         if not text.isspace():
             self._leave_head()
         if not self._hidden:
-            self._writers[-1].write(unescape(text) if "&" in text else text, keep_space="pre" in self.open)
+            self._writers[-1].write(unescape(text) if "&" in text else text, keep_space=bool(self._places.get("pre")))
 
     def finish(self) -> str:
         """Close everything and return the page's text."""
@@ -213,8 +266,11 @@ class Page:
 
 def render(html: str) -> str:
     """The visible text of a page."""
-    page, at = Page(), 0
+    page, at, last_mark = Page(), 0, html.rfind(">")
     while token := TOKEN.match(html, at):
+        if at > last_mark:  # no tag can end any more
+            page.text(html[at:].partition("<!--")[0])
+            break
         at = token.end()
         tag = token[2]
         if tag is None:

@@ -28,6 +28,26 @@ def test_only_attributes_hide_not_words_in_their_values():
     assert render("<p class=x HIDDEN>no</p><p hidden=''>no</p><p style=display:none>no</p><p style='color: red; visibility:hidden'>no</p>yes") == "yes"
 
 
+def test_quotes_open_a_value_only_after_an_equals_sign():
+    assert render("<p data-x=it's>text one</p><p>text two</p><p>don't</p><p>last</p>") == "text one\n\ntext two\n\ndon't\n\nlast"
+    assert render('<a href="x"">link</a> <b title="a > b">bold</b> <i class = \'q>\'>it</i>') == "link bold it"
+    assert render("a < b <!-- never closed > <p>gone") == "a < b"
+
+
+def test_cells_keep_their_lines_and_spans():
+    assert render("<table><tr><td><p>one</p><p>two</p><td><ul><li>a<li>b</ul><tr><td>x<td>y</table>") == "one  - a\n     - b\ntwo\nx    y"
+    spans = "<table><tr><th colspan=2>Both<th>C<tr><td rowspan=2>tall<td>1<td>2<tr><td>3<td>4</table>"
+    assert render(spans) == "Both     C\ntall  1  2\n      3  4"
+
+
+def test_odd_pages_take_time_and_space_in_proportion():
+    deep = render("<div>" * 100_000 + "deep" + "<ul><li>x" * 2000)
+    assert deep.startswith("deep") and len(deep) < 200_000
+    long_cell = "<table>" + "<tr><td>a<td>b" * 1000 + f"<tr><td>{'word ' * 8000}<td>c</table>"
+    assert len(render(long_cell)) < 2 * len(long_cell)
+    assert render("<a " * 20_000).startswith("<a")
+
+
 def test_a_head_ends_where_the_body_begins():
     assert render("<head><title>T</title><p>Hello") == "Hello"
     assert render("<html><head>\n<meta charset=utf-8><style>p {}</style>\n<script>1</script> Hello <b>you</b>") == "Hello you"

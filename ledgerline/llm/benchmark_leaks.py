@@ -13,8 +13,9 @@ window, items at every place, so one window always lies inside a leaked passage.
 Whatever agrees is verified: an exact word-level alignment of the whole item
 must need at most a fifth of its words as edits.
 
-Defined results: case and punctuation don't count. Items of fewer than six words
-(or null) are no evidence and match nothing, as do null and empty documents.
+Defined results: case and punctuation don't count. An item of fewer than six words
+must stand in a document word for word. Items and documents without words match
+nothing.
 Repeated items and rows are reported each. Of several places in a document that
 hold the same item, the best is reported.
 """
@@ -22,7 +23,7 @@ hold the same item, the best is reported.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -41,8 +42,8 @@ WINDOWS = (4, 8, 16, 32)
 MAX_EDITS = 0.2
 #: Walks, samples from each walk, and places in a sample.
 WALKS, SAMPLES, PLACES = 3, 5, 4
-#: Items searched for in one pass over the documents; more items take more passes.
-ITEMS_PER_PASS = 20_000
+#: Items searched for in one pass over the documents, and their characters; more take more passes.
+ITEMS_PER_PASS, CHARS_PER_PASS = 20_000, 8_000_000
 #: Bits of the filter in front of the exact key table.
 FILTER = 1 << 22
 
@@ -63,6 +64,7 @@ class Items(NamedTuple):
     ids: list[int]
     words: list[np.ndarray]
     indexes: list[Index]
+    short: dict[int, dict[int, list[int]]]  # items too short for a window, by length and hash
 
 
 def _sampled_places(window: int, walk: int) -> np.ndarray:
@@ -88,16 +90,37 @@ def _window_keys(words: np.ndarray, starts: np.ndarray, window: int) -> Iterator
             yield mix(keys[sample] + np.uint64(sample))
 
 
+def _run_keys(words: np.ndarray, length: int) -> np.ndarray:
+    """One key for each run of so many words."""
+    keys = np.zeros(max(0, len(words) - length + 1), np.uint64)
+    for step in range(length):
+        keys = mix(keys + words[step : step + len(keys)])
+    return keys
+
+
+def _exact(words: np.ndarray, text: np.ndarray, short: dict[int, dict[int, list[int]]]) -> Iterator[tuple[int, int, int]]:
+    """Text, item and end of each short item that stands in a text word for word."""
+    for length, items in short.items():
+        keys = _run_keys(words, length)
+        for at in np.flatnonzero(np.isin(keys, np.array(list(items), np.uint64))).tolist():
+            if text[at] == text[at + length - 1]:
+                for item in items[int(keys[at])]:
+                    yield int(text[at]), item, at + length
+
+
 def build_items(rows: list[tuple[int, str]]) -> Items:
     """Index the items of one pass."""
     ids, words = [], []
     for item_id, text in rows:
         data = np.frombuffer((text or "").encode(), np.uint8)
         found = hash_words(data, np.array([0, len(data)]), LETTERS_AND_DIGITS).hash
-        if len(found) * 2 >= WINDOWS[0] * 3:
+        if len(found):
             ids.append(item_id)
             words.append(found)
-    indexes = []
+    indexes, short = [], {}
+    for i, item in enumerate(words):
+        if 2 * len(item) < WINDOWS[0] * 3:
+            short.setdefault(len(item), {}).setdefault(int(_run_keys(item, len(item))[0]), []).append(i)
     for n, window in enumerate(WINDOWS):
         upper = WINDOWS[n + 1] * 3 if n + 1 < len(WINDOWS) else np.inf
         mine = [i for i, w in enumerate(words) if window * 3 <= 2 * len(w) < upper]
@@ -113,7 +136,7 @@ def build_items(rows: list[tuple[int, str]]) -> Items:
         seen = np.zeros(FILTER, bool)
         seen[(keys % np.uint64(FILTER)).astype(np.int64)] = True
         indexes.append(Index(window, keys[order], np.tile(item, times)[order], np.tile(place, times)[order], seen))
-    return Items(ids, words, indexes)
+    return Items(ids, words, indexes, short)
 
 
 def fewest_edits(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -142,13 +165,15 @@ def _candidates(words: np.ndarray, first: np.ndarray, counts: np.ndarray, index:
         yield np.stack([text[hit], index.item[entry], starts[hit] - index.place[entry]], axis=1)
 
 
-def _search(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    items: Items = shared.value
+def _best(batches: Iterable[pa.RecordBatch], items: Items) -> Iterator[tuple[pa.RecordBatch, dict[tuple[int, int], tuple[int, int]]]]:
+    """Rows, and for each row and item found in it the fewest edits and where the passage ends."""
     for batch, data, offsets in text_blocks(batches):
         found = hash_words(data, offsets, LETTERS_AND_DIGITS)
         counts = np.bincount(found.text, minlength=len(batch))
         first = np.cumsum(counts) - counts
         best: dict[tuple[int, int], tuple[int, int]] = {}
+        for text, item, end in _exact(found.hash, found.text, items.short):
+            best.setdefault((text, item), (0, int(end - first[text])))
         rows = [c for index in items.indexes for c in _candidates(found.hash, first, counts, index)]
         for text, item, start in np.unique(np.concatenate(rows), axis=0).tolist() if rows else ():
             words = items.words[item]
@@ -162,6 +187,12 @@ def _search(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa
             edits, end = fewest_edits(words, stretch)
             if edits <= most:
                 best[text, item] = min(best.get((text, item), (most + 1, 0)), (edits, int(low + end - first[text])))
+        yield batch, best
+
+
+def _search(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    items: Items = shared.value
+    for batch, best in _best(batches, items):
         texts = pa.array([text for text, _ in best], pa.int64())
         yield pa.RecordBatch.from_arrays([
             batch.column(0).take(texts), pa.array([items.ids[item] for _, item in best], pa.int64()),
@@ -169,31 +200,46 @@ def _search(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa
             pa.array([end for _, end in best.values()], pa.int64())], names=["doc_id", "item_id", "edits", "item_words", "end_word"])
 
 
+def _clean(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch, best in _best(batches, shared.value):
+        stays = np.ones(len(batch), bool)
+        stays[[text for text, _ in best]] = False
+        yield batch.filter(pa.array(stays))
+
+
+def _passes(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The indexed items, so many at a time that an index stays small; one empty index if there are none."""
+    context, rows, n_chars, passes = benchmark.sparkSession.sparkContext, [], 0, 0
+    for row in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
+        rows.append(tuple(row))
+        n_chars += len(row.text or "")
+        if len(rows) == ITEMS_PER_PASS or n_chars >= CHARS_PER_PASS:
+            yield context.broadcast(build_items(rows))
+            rows, n_chars, passes = [], 0, passes + 1
+    if rows or not passes:
+        yield context.broadcast(build_items(rows))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each document and benchmark item found in it.
 
     Returns ``doc_id``, ``item_id``, the number of ``edits`` and of ``item_words``,
     and ``end_word``, the number of words up to the passage's end.
     """
-    context = documents.sparkSession.sparkContext
     texts = documents.select("doc_id", "text")
     added = {"item_id": T.LongType(), "edits": T.IntegerType(), "item_words": T.IntegerType(), "end_word": T.LongType()}
-    result, rows = None, []
-
-    def one_pass() -> DataFrame:
-        leaks = map_rows(texts, partial(_search, shared=context.broadcast(build_items(rows))), added, ["doc_id"])
-        return leaks if result is None else result.union(leaks)
-
-    for row in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
-        rows.append(tuple(row))
-        if len(rows) == ITEMS_PER_PASS:
-            result, rows = one_pass(), []
-    return one_pass() if rows or result is None else result
+    found = [map_rows(texts, partial(_search, shared=items), added, ["doc_id"]) for items in _passes(benchmark)]
+    return reduce(DataFrame.union, found)
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Drop the documents that hold a benchmark item; all columns stay as they are."""
-    return documents.join(find_leaks(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+    """Drop the rows whose text holds a benchmark item; all columns stay as they are.
+
+    Each row is judged by its own text, whatever its ``doc_id``.
+    """
+    for items in _passes(benchmark):
+        documents = map_rows(documents, partial(_clean, shared=items), {})
+    return documents
 
 
 def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:

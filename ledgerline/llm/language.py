@@ -98,11 +98,15 @@ def _idf(texts: DataFrame) -> np.ndarray:
 def _sample(usable: DataFrame, most: int) -> DataFrame:
     """Up to ``most`` distinct texts of each language, those with the smallest hashes.
 
-    Only hashes are ranked; of the texts, no more than the chosen ones move.
+    Only hashes are ranked, and of a large language only the smallest, about
+    twice as many as are wanted; of the texts, no more than the chosen ones move.
     """
     hashed = usable.withColumn("hash", F.xxhash64("text"))
+    sizes = hashed.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n"))
+    place = F.col("hash") / F.lit(2.0**64) + 0.5  # of a hash among all, from 0 to 1
+    smallest = hashed.select("lang", "hash").join(sizes, "lang").where(place * F.col("n") <= 2 * most)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    chosen = hashed.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
+    chosen = smallest.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
     return hashed.join(F.broadcast(chosen), ["lang", "hash"], "left_semi").groupBy("lang", "hash").agg(F.min("text").alias("text"))
 
 

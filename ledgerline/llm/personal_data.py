@@ -79,8 +79,11 @@ item 4111-22-33 weighs 2kg
 于2024-05-17发布第12版共340页
 """
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: An address from its "@" on, and what may stand before that.
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+NAME_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+#: A long number is looked at once, from its first digit.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
@@ -106,9 +109,21 @@ def _passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
+def _emails(text: str) -> Iterator[Span]:
+    """Addresses; a name reaches left from its "@", but not into the address before."""
+    free = 0
+    for domain in DOMAIN.finditer(text):
+        start = domain.start()
+        while start > free and text[start - 1] in NAME_CHARS:
+            start -= 1
+        if start < domain.start():
+            free = domain.end()
+            yield Span(start, 0, free)
+
+
 def fixed_forms(text: str) -> list[Span]:
     """What the patterns find, in order."""
-    found = [Span(m.start(), 0, m.end()) for m in EMAIL.finditer(text)] if "@" in text else []
+    found = list(_emails(text)) if "@" in text else []
     if _DIGIT.search(text):
         found += [Span(m.start(), 1, m.end()) for m in IP.finditer(text) if all(int(part.lstrip("0")[:4] or 0) <= 255 for part in m[0].split("."))]
         for m in CARD.finditer(text):

@@ -1,6 +1,8 @@
 """Quality sampling, benchmark leaks, personal data and the stages that use them."""
 
 import random
+import re
+import time
 
 import corpus_pipeline
 from ledgerline.llm import benchmark_leaks, personal_data, quality
@@ -138,3 +140,28 @@ def test_all_stages_on_stored_tables(spark, sf001):
     assert docs.count() > 500
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, sf001)
     assert tokens.where(F.size("tokens") != F.col("n_tokens")).count() == 0 and tokens.count() == docs.count()
+
+
+def test_short_items_are_found_word_for_word_and_rows_judged_by_their_own_text(spark):
+    items = spark.createDataFrame([(1, "Which river is longest?"), (2, None), (3, " ?! "), (4, "the capital of France")], "item_id long, text string")
+    rows = [(None, "so: which RIVER is longest, he asked"), (None, "which long river is it"), (7, "clean words only"), (7, "the capital, of France"),
+            (8, "which river is"), (9, None), (10, "")]
+    docs = spark.createDataFrame([(*row, 0) for row in rows], "doc_id long, text string, item_id int")
+    found = benchmark_leaks.find_leaks(docs, items).select("doc_id", "item_id", "edits", "end_word").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [(None, 1, 0, 5), (7, 4, 0, 4)]))
+    kept = benchmark_leaks.without_leaks(docs, items)
+    assert kept.columns == docs.columns and {r.text for r in kept.collect()} == {text for _, text in rows} - {rows[0][1], rows[3][1]}
+
+
+def test_fixed_forms_equal_plain_patterns_and_long_runs_are_quick():
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    rng = random.Random(6)
+    for _ in range(20_000):
+        text = "".join(rng.choice("ab1.@-_ 2") for _ in range(rng.randrange(25)))
+        wanted = [(m.start(), 0, m.end()) for m in email.finditer(text)]
+        wanted += [(m.start(), 1, m.end()) for m in ip.finditer(text) if all(int(part) <= 255 for part in m[0].split("."))]
+        assert [tuple(span) for span in personal_data.fixed_forms(text) if span.kind < 2] == sorted(wanted), text
+    started = time.monotonic()
+    personal_data.fixed_forms("7" * 1_000_000 + " " + "x" * 1_000_000 + "@ a@b.c")
+    assert time.monotonic() - started < 5

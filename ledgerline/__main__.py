@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from ledgerline.plans import codec, publishing, reports, scoring, state, streams, transactions, windows
+from ledgerline.plans import codec, investigation, publishing, reports, scoring, state, streams, transactions, windows
 from ledgerline.session import build_session
 
-_MODULES = [transactions, windows, codec, publishing, streams, state, scoring, reports]
+_MODULES = [transactions, windows, codec, publishing, streams, state, scoring, reports, investigation]
 
 
 def jobs() -> dict:

@@ -101,6 +101,18 @@ def window_drop_late(
     )
 
 
+def missed_alerts(df: DataFrame, size: str = WINDOW_SIZE, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """Alerting windows that fall to the threshold or below once late records are dropped.
+
+    Both counts come from one pass over the records, ``txn_count`` of all and
+    ``kept_count`` of those in time.
+    """
+    clocked = with_late_clock(df.select("userId", "ts", "partition", "offset"), size)
+    counts = clocked.where(F.col("userId").isNotNull()).groupBy("userId", "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("txn_count"), F.count_if(~F.col("late")).alias("kept_count"))
+    return velocity_alerts(counts, threshold).where(F.col("kept_count") <= threshold)
+
+
 def late_records(
     df: DataFrame,
     size: str = WINDOW_SIZE,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.places import folded
+from ledgerline.functions.times import utc_day
 from ledgerline.operators import behaviour, filters, windows
 from ledgerline.operators.running import running_aggregate
 from ledgerline.sources.tables import chargebacks, txn_log
@@ -81,7 +82,7 @@ def daily_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     once = first_deliveries(txn_log(spark, base_dir), [*POSITION, "transactionId", "userId", "amount"])
     decided = chargebacks(spark, base_dir).where("fraud IS NOT NULL").groupBy("transactionId").agg(F.max(F.struct("reported_at", "fraud"))["fraud"].alias("fraud"))
-    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int")).alias("day")
+    day = utc_day("ts").alias("day")
     known = F.when(~F.isnan("amount"), F.col("amount"))
     daily = once.join(decided, "transactionId", "left").groupBy(day).agg(
         F.count(F.lit(1)).alias("txn_count"), F.coalesce(F.sum(known), F.lit(0.0)).alias("total_amount"),

@@ -10,7 +10,7 @@ from ledgerline.operators.partitioning import spread
 from ledgerline.operators.running import running_aggregate
 from ledgerline.scoring.model import chargeback_labels
 from ledgerline.sources import records
-from ledgerline.sources.tables import chargebacks, txn_log, txn_wire
+from ledgerline.sources.tables import chargebacks, count_changelog, txn_log, txn_wire
 
 THRESHOLDS = list(range(2, 11))  # velocity alert thresholds compared against outcomes
 
@@ -28,6 +28,21 @@ def quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def count_topic_audit_job(spark: SparkSession, base_dir: str, size_seconds: int = 10) -> DataFrame:
+    """Window counts that the live job lost, repeated or never published.
+
+    Counts the input topic again by the live job's rules and compares the result
+    with the last published count of each window. A missing side reads null;
+    equal counts give no row.
+    """
+    arrived = records.valid_transactions(records.decode_records(spread(txn_wire(spark, base_dir))))
+    expected = windows.window_drop_late(arrived, f"{size_seconds} seconds")
+    published = records.latest_window_counts(records.decode_window_count_records(count_changelog(spark, base_dir), size_seconds))
+    both = expected.select("userId", "window_start", F.col("txn_count").alias("expected_count")).join(
+        published.select("userId", "window_start", F.col("txn_count").alias("published_count")), ["userId", "window_start"], "full")
+    return both.where(~F.col("expected_count").eqNullSafe(F.col("published_count")))
+
+
 def late_data_by_partition(spark: SparkSession, base_dir: str, size: str = windows.WINDOW_SIZE) -> DataFrame:
     """Per topic partition: records, records dropped as late, their share, and the largest lag.
 

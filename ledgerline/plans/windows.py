@@ -41,6 +41,13 @@ def window_drop_late(spark: SparkSession, base_dir: str, size: str = windows.WIN
     return windows.window_drop_late(txn_log(spark, base_dir), size)
 
 
+def missed_velocity_alerts(
+    spark: SparkSession, base_dir: str, size: str = windows.WINDOW_SIZE, threshold: int = windows.ALERT_THRESHOLD
+) -> DataFrame:
+    """Velocity alerts that the live rule misses because it drops late records."""
+    return windows.missed_alerts(txn_log(spark, base_dir), size, threshold)
+
+
 def late_record_report(spark: SparkSession, base_dir: str, size: str = windows.WINDOW_SIZE) -> DataFrame:
     """The records the zero-grace rule drops, with window end and clock."""
     return windows.late_records(txn_log(spark, base_dir), size)
@@ -112,6 +119,12 @@ SELECT userId, window_start, window_end, count(*) AS txn_count
 FROM ({_CLOCKED}) WHERE userId IS NOT NULL AND (clock IS NULL OR window_end > clock) GROUP BY ALL
 """
 
+MISSED_ALERTS_SQL = f"""
+SELECT a.*, coalesce(k.txn_count, 0) AS kept_count
+FROM ({USER_WINDOW_ALERTS_SQL}) a LEFT JOIN ({ON_TIME_USER_WINDOW_COUNTS_SQL}) k ON k.userId = a.userId AND k.window_start = a.window_start
+WHERE coalesce(k.txn_count, 0) <= 3
+"""
+
 LATE_RECORDS_SQL = f"""
 SELECT "partition", "offset", userId, ts, window_end, clock FROM ({_CLOCKED}) WHERE window_end <= clock
 """

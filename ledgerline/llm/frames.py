@@ -39,11 +39,22 @@ def with_columns(batch: pa.RecordBatch, keep: list[str], added: dict[str, pa.Arr
     return pa.RecordBatch.from_arrays([*kept, *added.values()], names=[*keep, *added])
 
 
+#: Spark's setting that removes a query's shuffle files as soon as the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """Write a frame to the shared folder and read it back.
 
-    Cuts the lineage: what is read later survives the loss of any executor.
+    Cuts the lineage: what is read later survives the loss of any executor. No
+    later query needs the shuffle files behind it, so they go at once, and a job
+    of many steps takes the disk space of its largest step.
     """
     path = new_work_dir(spark, job)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

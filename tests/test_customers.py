@@ -4,11 +4,13 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerline.operators import accounts, baskets
 from ledgerline.operators.windows import window_drop_late
 from ledgerline.plans import customers, reports, scoring, streams, windows
+from ledgerline.schema import TRANSACTION
 from ledgerline.scoring import model
 from ledgerline.sources import records
 from ledgerline.sources.tables import chargebacks, txn_log
@@ -92,3 +94,15 @@ def test_backtest_without_labels_keeps_the_rows(spark, sf001):
     none = spark.createDataFrame([], "transactionId string, label boolean")
     scores = model.backtest_scores(txn_log(spark, sf001), none, F.lit(scoring.BACKTEST_CUTOFF).cast("timestamp"))
     assert scores.count() > 0 and scores.where("fraud_score BETWEEN 0 AND 1").count() == scores.count()
+
+
+def test_backtest_scores_in_a_session_that_has_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    rows = [("k", NOON + timedelta(hours=i), 0, i, f"t{i}", f"u{i % 5}", 9000.0 if i % 2 else 10.0, "Italy", "debit", None) for i in range(60)]
+    labels = spark.createDataFrame([(f"t{i}", i % 2 == 1) for i in range(40)], "transactionId string, label boolean")
+    scores = model.backtest_scores(spark.createDataFrame(rows, TRANSACTION), labels, F.lit(NOON + timedelta(hours=40)))
+    found = {r.transactionId: r.fraud_score for r in scores.collect()}
+    assert found.keys() == {f"t{i}" for i in range(40, 60)}
+    assert min(found[f"t{i}"] for i in range(41, 60, 2)) > max(found[f"t{i}"] for i in range(40, 60, 2))

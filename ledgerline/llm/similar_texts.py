@@ -11,7 +11,8 @@ similarity of at least 0.75. The join is exact and never compares all pairs:
 3. Of the groups that share a shingle, each is first verified against one leader,
    so that thousands of near copies hang together after a linear number of
    comparisons, and then against some more. Only members that are still apart are
-   expanded into pairs and verified.
+   expanded into pairs and verified. A shingle is done with as soon as its leaders
+   leave no pair untried.
 
 Defined results: a document without words has no shingles and no links; one with
 fewer than five words has its whole word sequence as its only shingle. Equal
@@ -50,6 +51,8 @@ ID_BITS = 1 << 25
 BITMAP_BITS = 32_768
 #: 64-bit words of the bitmap that tells how far two sets are apart at least.
 PARITY_WORDS = 8
+#: The same for sets with more shingles than that bitmap has bits.
+WIDE_PARITY_WORDS = 64
 
 
 def _shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,15 +76,17 @@ def _set_keys(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(keys + sizes.astype(np.uint64)).view(np.int64)
 
 
-def _parity_bits(hashes: np.ndarray, text: np.ndarray, n_texts: int) -> pa.ListArray:
-    """A bitmap per set in which every shingle flips one bit.
+def _parity_bits(hashes: np.ndarray, text: np.ndarray, wanted: np.ndarray, width: int) -> pa.ListArray:
+    """A bitmap of ``width`` words per wanted set, in which every shingle flips one bit; none for the others.
 
     Two bitmaps differ in at most as many bits as their sets differ in shingles.
     """
-    at = (hashes >> np.uint64(40)) % np.uint64(PARITY_WORDS * 64)
-    words = np.zeros(n_texts * PARITY_WORDS, np.uint64)
-    np.bitwise_xor.at(words, text * PARITY_WORDS + (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63)))
-    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(words) + 1, PARITY_WORDS, dtype=np.int32)), pa.array(words.view(np.int64)))
+    starts = np.concatenate([[0], np.cumsum(wanted * width)])
+    hashes, text = hashes[wanted[text]], text[wanted[text]]
+    at = (hashes >> np.uint64(40)) % np.uint64(width * 64)
+    words = np.zeros(starts[-1], np.uint64)
+    np.bitwise_xor.at(words, starts[text] + (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(words.view(np.int64)))
 
 
 def _count_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,11 +115,13 @@ def _frequency_levels(documents: DataFrame) -> np.ndarray:
 
 
 def _sign(batches: Iterable[pa.RecordBatch], levels: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Size, set key, bitmap, group and prefix of each document; a group's prefix once per task."""
+    """Size, set key, bitmaps, group and prefix of each document; a group's prefix once per task."""
     known: set[int] = set()
     for batch, data, offsets in text_blocks(batches):
         hashes, text, sizes = _shingle_sets(data, offsets)
-        set_keys, bits = _set_keys(hashes, sizes), _parity_bits(hashes, text, len(sizes))
+        set_keys = _set_keys(hashes, sizes)
+        bits = _parity_bits(hashes, text, np.ones(len(sizes), bool), PARITY_WORDS)
+        wide_bits = _parity_bits(hashes, text, sizes > PARITY_WORDS * 64, WIDE_PARITY_WORDS)
         level = levels.value[(hashes % np.uint64(FREQUENCY_BUCKETS)).astype(np.int64)]
         hashes = hashes[np.argsort(text * 64 + level, kind="stable")]
         lengths = np.where(sizes == 0, 0, sizes - (PERCENT * sizes + 99) // 100 + 1)
@@ -126,8 +133,8 @@ def _sign(batches: Iterable[pa.RecordBatch], levels: Broadcast) -> Iterator[pa.R
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths_out)]).astype(np.int32)), pa.array(prefixes))
         empty = sizes == 0
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes), pa.array(set_keys, mask=empty), bits, pa.array(groups, mask=empty), lists],
-            names=["doc_id", "n_shingles", "set_key", "bits", "prefix_group", "prefix"])
+            [batch.column(0), pa.array(sizes), pa.array(set_keys, mask=empty), bits, wide_bits, pa.array(groups, mask=empty), lists],
+            names=["doc_id", "n_shingles", "set_key", "bits", "wide_bits", "prefix_group", "prefix"])
 
 
 def _all_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,15 +178,34 @@ def _may_link(n: str, place: str, other_n: str, other_place: str) -> F.Column:
 
 def _may_be_close(n: str, bits: str, other_n: str, other_bits: str) -> F.Column:
     """Whether sets with these sizes and bitmaps can be similar."""
-    both = F.col(n) + F.col(other_n)
     differing = sum((F.bit_count(F.col(bits)[i].bitwiseXOR(F.col(other_bits)[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    return _few_differ(F.col(n) + F.col(other_n), differing)
+
+
+def _few_differ(both: F.Column, differing: F.Column) -> F.Column:
+    """Whether sets of ``both`` shingles together can be similar if at least ``differing`` are in one only."""
     return (both - differing) * (100 + PERCENT) >= 2 * PERCENT * both
 
 
-def _apart(runs: DataFrame, component: DataFrame) -> DataFrame:
-    """The members of those shingles' runs that don't all hang together yet."""
+def _still_close(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The distinct pairs that the wide bitmaps of large sets don't rule out."""
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("wide_bits").alias(f"bits_{side}")), side)
+    words = F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(words, F.lit(0), lambda total, n: total + n)
+    one_is_small = F.size("bits_a") != F.size("bits_b")
+    return pairs.where(one_is_small | _few_differ(F.col("n_a") + F.col("n_b"), differing)).select("a", "b").distinct()
+
+
+def _apart(runs: DataFrame, component: DataFrame, leaders: int) -> DataFrame:
+    """The members of those shingles' runs that don't all hang together yet.
+
+    Runs in which the ``leaders`` tried so far were all members but one are done:
+    every pair in them has been tried.
+    """
     placed = runs.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where(
+        (F.col("low") != F.col("high")) & (F.col("members") > leaders + 1))
     return placed.join(mixed.select("shingle"), "shingle", "left_semi").select("shingle", "doc_id", "n", "place", "component")
 
 
@@ -206,11 +232,11 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     levels = spark.sparkContext.broadcast(_frequency_levels(documents))
     signed = stored(spark, map_rows(documents, partial(_sign, levels=levels), {
-        "n_shingles": T.LongType(), "set_key": T.LongType(), "bits": T.ArrayType(T.LongType()), "prefix_group": T.LongType(), "prefix": T.ArrayType(T.LongType())}, ["doc_id"]), "signatures")
+        "n_shingles": T.LongType(), "set_key": T.LongType(), "bits": T.ArrayType(T.LongType()), "wide_bits": T.ArrayType(T.LongType()), "prefix_group": T.LongType(), "prefix": T.ArrayType(T.LongType())}, ["doc_id"]), "signatures")
 
     # Classes of equal sets, each standing for its smallest doc_id; groups of classes with one leader.
     classes = signed.where("set_key IS NOT NULL").groupBy("set_key", "prefix_group").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits"))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits"), F.first("wide_bits").alias("wide_bits"))
     classes = stored(spark, classes.where("doc_id IS NOT NULL"), "classes")
     leaders = classes.groupBy("prefix_group").agg(
         F.min("doc_id").alias("leader"), F.first("n").alias("leader_n"), F.min_by("bits", "doc_id").alias("leader_bits"), F.count("*").alias("members"))
@@ -230,7 +256,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     several = leaders.where("members > 1")
     within = classes.join(several, "prefix_group").where("doc_id <> leader").withColumnsRenamed({"leader": "a", "doc_id": "b"})
     led_pairs = [pairs.where(_may_be_close("n", "bits", "leader_n", "leader_bits")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) for pairs in (across, within)]
-    tried = stored(spark, led_pairs[0].union(led_pairs[1]).distinct(), "pairs")
+    tried = stored(spark, _still_close(led_pairs[0].union(led_pairs[1]), classes), "pairs")
 
     involved = classes.join(shared.select("prefix_group").union(several.select("prefix_group")).distinct(), "prefix_group", "left_semi")
     links = stored(spark, _verified(documents, tried), "links")
@@ -240,9 +266,11 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         several.select(F.col("prefix_group").alias("shingle"), "prefix_group", "leader_n", F.lit(0))).join(
         involved.select("prefix_group", "doc_id"), "prefix_group").drop("prefix_group"), "runs")
     for attempt in range(MORE_LEADERS + 1):
-        apart = stored(spark, _apart(runs, component).join(classes.select("doc_id", "bits"), "doc_id"), "apart")
+        apart = stored(spark, _apart(runs, component, LEADERS if attempt else 1).join(classes.select("doc_id", "bits"), "doc_id"), "apart")
+        if apart.isEmpty():
+            break
         rest = _pairs(apart, _leading(apart, attempt) if attempt < MORE_LEADERS else apart)
-        rest = stored(spark, rest.join(tried, ["a", "b"], "left_anti"), "pairs")
+        rest = stored(spark, _still_close(rest.join(tried, ["a", "b"], "left_anti"), classes), "pairs")
         more = stored(spark, _verified(documents, rest), "links")
         if more.limit(1).count():
             links, tried = links.union(more), tried.union(rest)

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 
+from ledgerline.llm import similar_texts
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.similar_texts import one_of_each, similar_documents
 from ledgerline.llm.vector_join import near_duplicates
@@ -56,6 +57,37 @@ def test_texts_link_as_in_brute_force(spark):
     assert len(set(component.values())) < len(texts) - 10
 
 
+def test_long_texts_near_the_limit_link_as_in_brute_force(spark):
+    rng = random.Random(5)
+    texts = []
+    for size in (510, 530, 900):
+        base = [f"w{rng.randrange(5000)}" for _ in range(size)]
+        for edits in (0, *range(8, 24, 3)):
+            copy = base[rng.randrange(12) :]
+            for at in rng.sample(range(len(copy)), edits * size // 500):
+                copy[at] = f"e{rng.randrange(5000)}"
+            texts.append(" ".join(copy))
+    sets = {i: shingles(text) for i, text in enumerate(texts)}
+    links = [(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    found = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == smallest_reachable(sets, links)
+
+
+def test_shingles_of_long_texts_with_little_in_common_are_not_compared(spark, monkeypatch):
+    x, y, z = (" ".join(f"{part}{i}" for i in range(600)) for part in "xyz")
+    texts = [(1, f"{x} {y}"), (2, f"{y} {z}"), (3, f"{z} {x}"), (4, f"{x} {y} end")]
+    compared, verified = set(), similar_texts._verified
+
+    def recorded(documents, pairs):
+        compared.update(map(tuple, pairs.collect()))
+        return verified(documents, pairs)
+
+    monkeypatch.setattr(similar_texts, "_verified", recorded)
+    found = similar_documents(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 2, 3: 3, 4: 1}
+    assert compared == {(1, 4)}
+
+
 def test_one_text_of_each_group_stays_with_all_its_columns(spark):
     text = "the quick brown fox jumps over the lazy dog"
     rows = [(2, text, 5, "x"), (1, text, 6, None), (3, "something else", None, "y"), (None, "no id", 1, "z")]

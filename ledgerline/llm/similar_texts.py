@@ -12,7 +12,8 @@ similarity of at least 0.75. The join is exact and never compares all pairs:
    so that thousands of near copies hang together after a linear number of
    comparisons, and then against some more. Only members that are still apart are
    expanded into pairs and verified. A shingle is done with as soon as its leaders
-   leave no pair untried.
+   leave no pair untried. Two documents that share many shingles are paired at the
+   first of them and at few others.
 
 Defined results: a document without words has no shingles and no links; one with
 fewer than five words has its whole word sequence as its only shingle. Equal
@@ -44,6 +45,8 @@ PERCENT = 75
 MORE_LEADERS = 2
 #: Further leaders of a run each time.
 LEADERS = 8
+#: Shingles before a shared one that are searched for an earlier shared one.
+EARLIER = 4
 #: Size of the table that tells common shingles from rare ones, at any corpus size.
 FREQUENCY_BUCKETS = 1 << 20
 #: Bits of the map of documents whose shingles are needed again.
@@ -206,14 +209,25 @@ def _apart(runs: DataFrame, component: DataFrame, leaders: int) -> DataFrame:
     placed = runs.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where(
         (F.col("low") != F.col("high")) & (F.col("members") > leaders + 1))
-    return placed.join(mixed.select("shingle"), "shingle", "left_semi").select("shingle", "doc_id", "n", "place", "component")
+    return placed.join(mixed.select("shingle"), "shingle", "left_semi").select("shingle", "prefix_group", "doc_id", "n", "place", "component")
+
+
+def _with_earlier(apart: DataFrame) -> DataFrame:
+    """Add the runs that each member is in just before this one."""
+    own = Window.partitionBy("doc_id", "prefix_group").orderBy("place", "shingle")
+    return apart.withColumn("earlier", F.collect_list("shingle").over(own.rowsBetween(-EARLIER, -1)))
 
 
 def _pairs(apart: DataFrame, others: DataFrame) -> DataFrame:
-    """Pairs of a member of ``apart`` and one of ``others`` that share a run, lie apart and may be similar."""
-    others = others.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "component", "bits")))
+    """Pairs of a member of ``apart`` and one of ``others`` that share a run, lie apart and may be similar.
+
+    A pair is left out where both were in one of the ``earlier`` runs too. It stays in
+    the first run that they share, and that one is only done with once it was tried.
+    """
+    others = others.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "component", "bits", "earlier")))
     return apart.join(others, "shingle").where("component <> other_component").where(
-        _may_link("n", "place", "other_n", "other_place") & _may_be_close("n", "bits", "other_n", "other_bits")).select(
+        _may_link("n", "place", "other_n", "other_place") & _may_be_close("n", "bits", "other_n", "other_bits")).where(
+        ~F.arrays_overlap("earlier", "other_earlier")).select(
         F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
 
 
@@ -245,8 +259,9 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     run = Window.partitionBy("shingle").orderBy("prefix_group")
     so_far = run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first = F.first(F.struct("prefix_group", "n", "place")).over(so_far)
+    # Several tasks may have sent a group's prefix; the last of its rows stays, unless no other group has the shingle.
     shared = postings.withColumn("first", first).withColumn("next", F.lead("prefix_group").over(run)).where(
-        "prefix_group <> first.prefix_group OR next <> prefix_group").select(
+        "coalesce(next <> prefix_group, prefix_group <> first.prefix_group)").select(
         "shingle", "prefix_group", "n", "place", F.col("first.prefix_group").alias("first_group"), F.col("first.n").alias("first_n"), F.col("first.place").alias("first_place"))
     shared = stored(spark, shared, "shared")
 
@@ -264,9 +279,10 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
     runs = stored(spark, shared.select("shingle", "prefix_group", "n", "place").union(
         several.select(F.col("prefix_group").alias("shingle"), "prefix_group", "leader_n", F.lit(0))).join(
-        involved.select("prefix_group", "doc_id"), "prefix_group").drop("prefix_group"), "runs")
+        involved.select("prefix_group", "doc_id"), "prefix_group"), "runs")
     for attempt in range(MORE_LEADERS + 1):
-        apart = stored(spark, _apart(runs, component, LEADERS if attempt else 1).join(classes.select("doc_id", "bits"), "doc_id"), "apart")
+        apart = _apart(runs, component, LEADERS if attempt else 1).join(classes.select("doc_id", "bits"), "doc_id")
+        apart = stored(spark, _with_earlier(apart), "apart")
         if apart.isEmpty():
             break
         rest = _pairs(apart, _leading(apart, attempt) if attempt < MORE_LEADERS else apart)

@@ -122,3 +122,13 @@ def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark):
     rows = [(1, one), (1, one), (5, one + " more"), (None, one), (None, two), (None, two), (7, three), (7, three), (8, None), (9, "")]
     kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(str, (r.doc_id for r in kept))) == ["1", "7", "8", "9", "None"]
+
+
+def test_texts_are_paired_once_however_many_shingles_they_share(spark, monkeypatch):
+    rows = [(shingle, doc, doc, 2000, shingle, doc, [0] * similar_texts.PARITY_WORDS)
+            for shingle in range(60) for doc in (1, 2, 3) if doc < 3 or shingle % 7]
+    apart = spark.createDataFrame(rows, "shingle long, prefix_group long, doc_id long, n long, place int, component long, bits array<long>")
+    apart = similar_texts._with_earlier(apart)
+    monkeypatch.setattr(type(apart), "distinct", lambda frame: frame)
+    pairs = sorted(map(tuple, similar_texts._pairs(apart, apart).collect()))
+    assert pairs == [(1, 2), (1, 2), (1, 3), (1, 3), (2, 3), (2, 3)]  # from either side

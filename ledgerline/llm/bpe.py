@@ -35,7 +35,7 @@ from ledgerline.llm.frames import map_rows, with_columns
 from ledgerline.llm.vocabulary import PRETOKENS, load_vocabulary, spelled_out, tokenizer_text
 
 #: Encoded pretokens remembered per Python process; the memory is emptied when full.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: Longer pretokens are encoded anew each time.
 REMEMBERED_CHARS = 64
 

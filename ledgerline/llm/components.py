@@ -8,33 +8,47 @@ from pyspark.sql import functions as F
 from ledgerline.llm.frames import stored
 
 
+def _pairs(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """Those pairs of columns as rows ``a`` and ``b``, in one pass over the rows."""
+    return rows.select(F.inline(F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs))))
+
+
 def _towards_smallest(pairs: DataFrame) -> DataFrame:
     """Link every ``b`` of a pair to the smallest node that its ``a`` touches."""
     smallest = pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
     return pairs.join(smallest, "a")
 
 
-def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
-    """The smallest reachable node of every linked node.
+def _all_hang_on_one(edges: DataFrame) -> bool:
+    """Whether each node has either one edge, to a smaller node, or only edges to larger ones."""
+    sides = _pairs(edges, ("a", "b"), ("b", "a")).groupBy("a").agg(F.count_if(F.expr("b < a")).alias("smaller"), F.count("*").alias("all"))
+    return not sides.where("smaller > 0 AND all > 1").count()
 
-    ``links`` has columns ``a`` and ``b``. Returns ``node`` and ``component``.
+
+def edges_to_smallest(spark: SparkSession, links: DataFrame) -> DataFrame:
+    """One edge from every linked node ``a`` to the smallest node ``b`` that it can reach, if that is another.
+
+    ``links`` has columns ``a`` and ``b`` and is read several times. Earlier edges may
+    stand in it for the links that they came from, so that new links are added cheaply.
     Each round hangs nodes onto the smallest neighbour of their neighbours, then
     onto the smallest of their smaller neighbours, until all hang onto one; the
     number of rounds grows with the logarithm of the longest chain. Rounds are
-    written to the shared folder, and nothing but two totals reaches the driver.
+    written to the shared folder, and nothing but a count reaches the driver.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges = stored(spark, edges, "components")
-    before = None
+    edges = links.where("a <> b")
     while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _towards_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = large.union(edges.groupBy("a").agg(F.min("b").alias("b"))).where("a <> b").distinct()
-        small = _towards_smallest(large)
-        edges = small.select("a", F.col("least").alias("b")).union(small.select(F.col("b").alias("a"), F.col("least").alias("b")))
-        edges = stored(spark, edges.where("a <> b").distinct(), "components")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
-        before = state
+        large = _towards_smallest(_pairs(edges, ("a", "b"), ("b", "a"))).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        small = _pairs(_towards_smallest(large), ("a", "least"), ("b", "least"))
+        edges = stored(spark, small.where("a <> b").distinct(), "components")
+        if _all_hang_on_one(edges):
+            return edges
+
+
+def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
+    """The smallest reachable node of every linked node.
+
+    ``links`` has columns ``a`` and ``b``. Returns ``node`` and ``component``.
+    """
+    edges = edges_to_smallest(spark, links)
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

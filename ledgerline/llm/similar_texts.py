@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.components import connected_components
+from ledgerline.llm.components import edges_to_smallest
 from ledgerline.llm.frames import free_name, map_rows, stored
 from ledgerline.llm.words import SPACE_SEPARATED, hash_runs, hash_words, mix, text_blocks
 
@@ -206,7 +206,7 @@ def _apart(runs: DataFrame, component: DataFrame, leaders: int) -> DataFrame:
     Runs in which the ``leaders`` tried so far were all members but one are done:
     every pair in them has been tried.
     """
-    placed = runs.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    placed = runs.join(component.toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where(
         (F.col("low") != F.col("high")) & (F.col("members") > leaders + 1))
     return placed.join(mixed.select("shingle"), "shingle", "left_semi").select("shingle", "prefix_group", "doc_id", "n", "place", "component")
@@ -274,8 +274,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     tried = stored(spark, _still_close(led_pairs[0].union(led_pairs[1]), classes), "pairs")
 
     involved = classes.join(shared.select("prefix_group").union(several.select("prefix_group")).distinct(), "prefix_group", "left_semi")
-    links = stored(spark, _verified(documents, tried), "links")
-    component = connected_components(spark, links)
+    component = edges_to_smallest(spark, stored(spark, _verified(documents, tried), "links"))
 
     runs = stored(spark, shared.select("shingle", "prefix_group", "n", "place").union(
         several.select(F.col("prefix_group").alias("shingle"), "prefix_group", "leader_n", F.lit(0))).join(
@@ -289,11 +288,11 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         rest = stored(spark, _still_close(rest.join(tried, ["a", "b"], "left_anti"), classes), "pairs")
         more = stored(spark, _verified(documents, rest), "links")
         if more.limit(1).count():
-            links, tried = links.union(more), tried.union(rest)
-            component = connected_components(spark, links)
+            tried = tried.union(rest)
+            component = edges_to_smallest(spark, component.union(more))
 
     of_class = classes.groupBy("set_key").agg(F.min("doc_id").alias("class_id")).join(
-        component.withColumnRenamed("node", "class_id"), "class_id", "left").select("set_key", F.coalesce("component", "class_id").alias("component_id"))
+        component.toDF("class_id", "component"), "class_id", "left").select("set_key", F.coalesce("component", "class_id").alias("component_id"))
     return signed.select("doc_id", "n_shingles", "set_key").join(of_class, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

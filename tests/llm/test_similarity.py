@@ -5,8 +5,8 @@ import random
 
 import numpy as np
 
-from ledgerline.llm import similar_texts
-from ledgerline.llm.components import connected_components
+from ledgerline.llm import components, similar_texts
+from ledgerline.llm.components import connected_components, edges_to_smallest
 from ledgerline.llm.similar_texts import one_of_each, similar_documents
 from ledgerline.llm.vector_join import near_duplicates
 
@@ -35,6 +35,17 @@ def test_components_of_chains_and_stars(spark):
     assert found == expected
 
 
+def test_stars_and_links_added_to_them_take_one_round(spark, monkeypatch):
+    written, stored = [], components.stored
+    monkeypatch.setattr(components, "stored", lambda *args: written.append(args) or stored(*args))
+    star = edges_to_smallest(spark, spark.createDataFrame([(50, i) for i in range(60)], "a long, b long"))
+    assert sorted(map(tuple, star.collect())) == [(i, 0) for i in range(1, 60)]
+    assert len(written) == 1
+    more = edges_to_smallest(spark, star.union(spark.createDataFrame([(0, 70), (80, 81), (3, 3)], "a long, b long")))
+    assert sorted(map(tuple, more.collect())) == [(i, 0) for i in (*range(1, 60), 70)] + [(81, 80)]
+    assert len(written) == 2
+
+
 def test_texts_link_as_in_brute_force(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(300)]

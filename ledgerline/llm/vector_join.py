op6_vector_near_duplicates: compare vectors with far fewer copies

Symptom: the search for near-duplicate vectors spent most of its CPU on writing, shuffling and reading copies of the vectors.
Evidence: all labels shared one set of pivots, so each vector was copied, embedding included, into about 13 cells; 51,282 vectors became 676,462 stored rows.
Fix: each label has its own pivots, only vectors near the border of a cell are copied there, cells are stored without embeddings, and two blocks of a cell are compared once instead of twice.
Effect: at 0.6 GB of input CPU 307 -> 218 s, shuffle 0.41 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.12 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 103 -> 35 MB; at 6 GB of input CPU 14822 -> 1103 s, shuffle 22.90 -> 16.70 GB, spill 343.08 -> 0.00 GB, read 4.72 -> 1.17 GB, longest task 156 -> 30 s, peak JVM execution memory of a task 1275 -> 505 MB; with hot keys, at 0.6 GB of input CPU 280 -> 195 s, shuffle 0.27 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 103 -> 35 MB.

@@ -1,11 +1,12 @@
 """Near-duplicate vectors: an exact range join in metric space.
 
-On the unit sphere, cosine similarity is a distance. Some vectors serve as
-pivots and every vector lives in the cell of its nearest pivot. By the triangle
-inequality, a vector within range of one in another cell is nearly as close to
-that cell's pivot as to its own; only such vectors are copied there, and then
-each cell is joined on its own. A cell with many vectors is cut into blocks that
-are compared pairwise by different tasks. Equal vectors are joined as one.
+On the unit sphere, cosine similarity is a distance. Some vectors of each label
+serve as its pivots and every vector lives in the cell of its nearest pivot. A
+vector within range of one in another cell lies within range of the border
+between the two cells; only such vectors are copied there, and then each cell is
+joined on its own. A label with few vectors is one cell. A cell with many vectors
+is cut into blocks that are compared pairwise by different tasks. Equal vectors
+are joined as one.
 
 A cell reports sums and one link per vector to its local cluster, never all
 pairs, so the output grows with the vectors and not with their neighbours.
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.frames import map_rows, stored
+from ledgerline.llm.frames import map_rows, stored, with_columns
 
 MIN_COSINE = 0.98
 #: One pivot for so many vectors, up to the largest number that is sent to every task.
@@ -46,30 +47,36 @@ def _unit(vectors: pa.Array) -> np.ndarray:
 
 
 def _place(batches, pivots: Broadcast, radius: float):
-    """The home cell of each vector and the lower-numbered cells that it may reach into."""
+    """The ``home`` cell of each vector and its ``cells``: home and the lower-numbered ones with vectors that may be in range."""
+    # From a border, the plane halfway between two pivots, a vector is as far as the difference
+    # of its cosines to both pivots over their distance. A vector in range lies no farther.
+    reach = {label: radius * np.sqrt(np.maximum(0.0, 2.0 - 2.0 * own @ own.T)) for label, own in pivots.value.items()}
     for batch in batches:
-        lengths = batch.column(2).value_lengths().to_numpy(zero_copy_only=False)
-        for length in np.unique(lengths):
-            rows = batch.filter(pa.array(lengths == length))
-            own = [p for p in pivots.value if len(p) == length]
-            if own:
-                distance = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * _unit(rows.column(2)) @ np.array(own).T))
-            else:
-                distance = np.zeros((len(rows), 1))
-            home = distance.argmin(axis=1)
-            near = distance <= distance.min(axis=1, keepdims=True) + 2 * radius
-            near &= np.arange(distance.shape[1]) <= home[:, None]
-            row, cell = np.nonzero(near)
-            yield pa.RecordBatch.from_arrays(
-                [*(column.take(pa.array(row)) for column in rows.columns), pa.array(cell.astype(np.int32)), pa.array(home[row] == cell)],
-                names=[*rows.schema.names, "cell", "at_home"])
+        labels, home = batch.column("label"), np.zeros(len(batch), np.int32)
+        row = np.flatnonzero(pc.invert(pc.is_in(labels, pa.array([*reach], pa.string()))))
+        found = [(row, np.zeros(len(row), np.int32))]  # a label without pivots is one cell
+        for label in reach:
+            rows = np.flatnonzero(pc.equal(labels, label))
+            if len(rows):
+                cosine = _unit(batch.column("embedding").take(pa.array(rows))) @ pivots.value[label].T
+                home[rows] = cosine.argmax(axis=1)
+                near = reach[label][home[rows]]
+                near += cosine
+                near = near >= cosine.max(axis=1, keepdims=True) - 1e-8
+                near &= np.arange(cosine.shape[1]) <= home[rows, None]
+                row, cell = np.nonzero(near)
+                found.append((rows[row], cell.astype(np.int32)))
+        row, cell = map(np.concatenate, zip(*found, strict=True))
+        ends = np.cumsum(np.bincount(row, minlength=len(batch)), dtype=np.int32)
+        cells = pa.ListArray.from_arrays(np.append(np.int32(0), ends), cell[np.argsort(row, kind="stable")])
+        yield with_columns(batch, ["key", "label"], {"home": pa.array(home), "cells": cells})
 
 
 def _compare(table: pa.Table, min_cosine: float) -> pa.Table:
-    """Links between a block of vectors at home in a cell and another block of the cell."""
+    """Links between a block of vectors at home in a cell and another block of the cell, or itself."""
     table = table.combine_chunks()
     left = table.filter(table.column("is_left"))
-    right = table.filter(pc.invert(table.column("is_left")))
+    right = table.filter(table.column("is_right"))
     sizes = np.zeros(0, np.int64)
     ids, linked, root = np.zeros(0, np.int64), sizes, sizes
     if len(left) and len(right):
@@ -77,8 +84,8 @@ def _compare(table: pa.Table, min_cosine: float) -> pa.Table:
         node = [side.column("vec_id").to_numpy() for side in (left, right)]
         copies = [side.column("copies").to_numpy() for side in (left, right)]
         close = _unit(left.column("embedding").combine_chunks()) @ _unit(right.column("embedding").combine_chunks()).T >= min_cosine
-        # Two vectors at home meet twice; the one with the smaller key counts the link.
-        close &= ~right.column("at_home").to_numpy()[None, :] | (key[0][:, None] < key[1][None, :])
+        # Vectors on both sides meet twice; the one with the smaller key counts the link.
+        close &= ~right.column("is_left").to_numpy()[None, :] | (key[0][:, None] < key[1][None, :])
         a, b = np.nonzero(close)
         if len(a):
             linked = np.concatenate([np.bincount(a, copies[1][b], len(left)), np.bincount(b, copies[0][a], len(right))]).astype(np.int64)
@@ -109,22 +116,29 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     distinct = distinct.select("key", "vec_id", "embedding", F.concat_ws("/", F.col("label").cast("string"), F.size("embedding")).alias("label"), "copies")  # only equal lengths meet
 
     n_pivots = min(MAX_PIVOTS, distinct.count() // VECTORS_PER_PIVOT + 1)
-    chosen = distinct.orderBy(F.xxhash64("key")).limit(n_pivots).select("embedding").toArrow().column(0).combine_chunks()
-    pivots = spark.sparkContext.broadcast([_unit(chosen.slice(i, 1))[0] for i in range(len(chosen))])
+    chosen = distinct.orderBy(F.xxhash64("key")).limit(n_pivots).select("label", "embedding").toArrow()
+    of_label = {label: chosen.filter(pc.equal(chosen.column("label"), label)) for label in chosen.column("label").unique().to_pylist()}
+    pivots = spark.sparkContext.broadcast({label: _unit(own.column("embedding").combine_chunks()) for label, own in of_label.items() if len(own) > 1})
     radius = float(np.sqrt(2 - 2 * min_cosine)) + 1e-9
-    placed = map_rows(distinct, partial(_place, pivots=pivots, radius=radius), {"cell": T.IntegerType(), "at_home": T.BooleanType()})
-    placed = stored(spark, placed, "cells")
-
-    blocks = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    sized = placed.join(blocks, ["label", "cell"]).withColumn("own", F.pmod(F.xxhash64("key", F.lit("block")), F.col("blocks")).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = sized.where("at_home").withColumn("right_block", every).withColumn("left_block", F.col("own")).withColumn("is_left", F.lit(True))
-    right = sized.withColumn("right_block", F.col("own")).withColumn("left_block", every).withColumn("is_left", F.lit(False))
+    placed = stored(spark, map_rows(distinct, partial(_place, pivots=pivots, radius=radius), {
+        "home": T.IntegerType(), "cells": T.ArrayType(T.IntegerType())}, keep=["key", "label"]), "cells")
+
+    in_cells = placed.withColumn("cell", F.explode("cells"))
+    blocks = in_cells.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sized = in_cells.join(blocks, ["label", "cell"]).select(
+        "key", "label", "cell", "blocks", F.expr("cell = home").alias("at_home"), F.expr("int(pmod(xxhash64(key, 'block'), blocks))").alias("own"))
+    # Each block meets itself and the earlier blocks; copies from other cells meet every block at home.
+    right = sized.select("key", "label", "cell", F.expr("explode(sequence(0, if(at_home, own, blocks - 1)))").alias("left_block"),
+                         F.col("own").alias("right_block"), "at_home").withColumn("is_left", F.expr("at_home AND left_block = right_block"))
+    left = sized.where("at_home").select("key", "label", "cell", F.col("own").alias("left_block"), F.expr("explode(sequence(0, blocks - 1))").alias("right_block"))
+    sides = right.drop("at_home").withColumn("is_right", F.lit(True)).unionByName(
+        left.where("left_block <> right_block").withColumns({"is_left": F.lit(True), "is_right": F.lit(False)}))
+    members = sides.join(distinct.select("key", "vec_id", "embedding", "copies"), "key")
 
     def compare(block: pa.Table) -> pa.Table:
         return _compare(block, min_cosine)
 
-    found = left.unionByName(right).groupBy("label", "cell", "left_block", "right_block").applyInArrow(
+    found = members.groupBy("label", "cell", "left_block", "right_block").applyInArrow(
         compare, "vec_id long, n_links long, root long")
     found = stored(spark, found, "links")
 

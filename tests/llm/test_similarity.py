@@ -4,8 +4,9 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 
-from ledgerline.llm import components, similar_texts
+from ledgerline.llm import components, similar_texts, vector_join
 from ledgerline.llm.components import connected_components, edges_to_smallest
 from ledgerline.llm.similar_texts import one_of_each, similar_documents
 from ledgerline.llm.vector_join import near_duplicates
@@ -109,7 +110,10 @@ def test_one_text_of_each_group_stays_with_all_its_columns(spark):
     assert one_of_each(docs.where("false")).count() == 0
 
 
-def test_vectors_link_as_in_brute_force(spark):
+@pytest.mark.parametrize(("per_pivot", "block"), [(2000, 4000), (12, 4000), (12, 5), (2000, 9)])
+def test_vectors_link_as_in_brute_force(spark, monkeypatch, per_pivot, block):
+    monkeypatch.setattr(vector_join, "VECTORS_PER_PIVOT", per_pivot)
+    monkeypatch.setattr(vector_join, "BLOCK", block)
     rng = np.random.default_rng(4)
     rows = []
     for label in (1, 2):
@@ -128,6 +132,25 @@ def test_vectors_link_as_in_brute_force(spark):
     assert links and all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
+def test_vectors_near_many_pivots_are_stored_once_and_compared_within_their_label(spark, monkeypatch):
+    frames, stored = {}, vector_join.stored
+    monkeypatch.setattr(vector_join, "stored", lambda spark, df, job: frames.setdefault(job, stored(spark, df, job)))
+    monkeypatch.setattr(vector_join, "VECTORS_PER_PIVOT", 20)
+    rng = np.random.default_rng(8)
+    rows = [(i, rng.normal(size=32).tolist(), i % 40) for i in range(400)]
+    found = near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert found.where("kept AND n_links = 0").count() == 400
+    cells = frames["cells"]
+    assert cells.count() == 400 and "embedding" not in cells.columns
+    assert cells.selectExpr("sum(size(cells))").first()[0] < 2 * 400
+
+
+def test_no_usable_vectors(spark):
+    rows = [(1, None, 1), (2, [], 1), (None, [1.0], None), (2, [0.0], 2)]
+    found = near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((str(r.vec_id), r.n_links, str(r.component_id)) for r in found) == [("1", 0, "1"), ("2", 0, "2"), ("2", 0, "2"), ("None", 0, "None")]
+
+
 def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark):
     one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
     rows = [(1, one), (1, one), (5, one + " more"), (None, one), (None, two), (None, two), (7, three), (7, three), (8, None), (9, "")]

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,6 +60,10 @@ def labelled_schema(schema: T.StructType) -> T.StructType:
     )
 
 
+def _counts(valid: str | None) -> Column:
+    return F.lit(True) if valid is None else F.coalesce(F.col(valid), F.lit(False))
+
+
 def label_late_records(
     df: DataFrame,
     size: str = "10 seconds",
@@ -78,7 +82,7 @@ def label_late_records(
     """
     length = F.lit(interval_micros(size))
     start = F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), length)
-    counts = F.lit(True) if valid is None else F.coalesce(F.col(valid), F.lit(False))
+    counts = _counts(valid)
     windowed = df.withColumns({
         "window_start": F.timestamp_micros(start),
         "window_end": F.timestamp_micros(start + length),
@@ -94,7 +98,12 @@ def label_late_records(
     return clocked.withColumn("status", status).select(*labelled_schema(df.schema).names)
 
 
-def latest_clocks(labelled: DataFrame, clocks: DataFrame | None = None, clock_by: str = "partition") -> DataFrame:
-    """The clock of each partition after a labelled micro-batch."""
-    seen = labelled.select(clock_by, "clock")
+def newest_times(df: DataFrame, clock_by: str = "partition", valid: str | None = None) -> DataFrame:
+    """The ``clock`` that the records of one micro-batch alone give each partition."""
+    return df.groupBy(clock_by).agg(F.max(F.when(_counts(valid), F.col("ts"))).alias("clock"))
+
+
+def latest_clocks(seen: DataFrame, clocks: DataFrame | None = None, clock_by: str = "partition") -> DataFrame:
+    """The clock of each partition after a micro-batch, from its labelled records or its :func:`newest_times`."""
+    seen = seen.select(clock_by, "clock")
     return (seen if clocks is None else seen.union(clocks.select(clock_by, "clock"))).groupBy(clock_by).agg(F.max("clock").alias("clock"))

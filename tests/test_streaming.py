@@ -118,6 +118,36 @@ def test_a_count_started_between_a_crash_and_its_replay_repeats_nothing(spark, m
     assert _run_windowed(spark, inp, work) == {"A": 4, "B": 3}
 
 
+def test_a_micro_batch_is_stored_whole_before_its_records_are_labelled(spark, monkeypatch):
+    inp, work = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _write_batches(inp, LATE_BATCHES)
+    whole, label = [], late.label_late_records
+
+    def recorded(batch, **settings):
+        cached = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        whole.append([rdd.numCachedPartitions() == rdd.numPartitions() for rdd in cached])
+        return label(batch, **settings)
+
+    monkeypatch.setattr(late, "label_late_records", recorded)
+    assert _run_windowed(spark, inp, work) == {"A": 4, "B": 3}
+    assert whole and all(cached and all(cached) for cached in whole)
+
+
+def test_clocks_are_those_of_the_labelled_records(spark):
+    """Invalid records don't move a clock, and a partition without new valid ones keeps its own."""
+    def at(second):
+        return dt.datetime(2026, 3, 2, 0, 0, second)
+
+    rows = [(0, 1, at(5), True), (0, 2, at(3), True), (0, 3, at(50), False), (1, 1, at(40), False), (2, 1, at(1), None), (2, 2, at(7), True), (2, 2, at(7), True)]
+    batch = spark.createDataFrame(rows, "partition int, offset long, ts timestamp, valid boolean")
+    earlier = spark.createDataFrame([(1, at(9)), (2, at(8)), (3, at(2))], "partition int, clock timestamp")
+    for clocks, wanted in ((None, {0: 5, 1: None, 2: 7}), (earlier, {0: 5, 1: 9, 2: 8, 3: 2})):
+        labelled = late.label_late_records(batch, valid="valid", clocks=clocks)
+        for seen in (labelled, late.newest_times(batch, valid="valid")):
+            found = late.latest_clocks(seen, clocks).collect()
+            assert {r["partition"]: r["clock"] and r["clock"].second for r in found} == wanted
+
+
 def test_batch_forms_agree_with_the_scripted_stream(spark):
     inp = tempfile.mkdtemp()
     _write_batches(inp, LATE_BATCHES)

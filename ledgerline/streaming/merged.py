@@ -43,6 +43,8 @@ def keep_first_job(decoded: DataFrame, table_dir: str, trigger: dict | None = No
     """Take the decoded stream's new records into the changes and the quarantine."""
     write_changes = write_batch_once(f"{table_dir}/changes")
     write_quarantine = write_batch_once(f"{table_dir}/quarantine")
+    # A valid record's raw bytes are not used again, so they are not held in memory with its fields.
+    decoded = decoded.withColumns({c: F.when(~F.col(records.VALID), F.col(c)) for c in ("raw_key", "raw_value")})
 
     def body(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -76,7 +78,9 @@ def publish_table(spark: SparkSession, table_dir: str) -> DataFrame:
         new = spark.read.parquet(changes).where(F.col("batch_id") > published).select(*COLUMNS)
         if published >= 0:
             new = new.unionByName(read_table(spark, table_dir))
-        write_batch_once(table)(first_deliveries(new), upto)
+        if upto > 0:  # the very first micro-batch has nothing to merge with, and is reduced already
+            new = first_deliveries(new)
+        write_batch_once(table)(new, upto)
     return read_table(spark, table_dir)
 
 

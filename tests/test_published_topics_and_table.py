@@ -13,7 +13,7 @@ from ledgerline.plans import streams
 from ledgerline.schema import TABLE_SCHEMAS
 from ledgerline.sources import records
 from ledgerline.sources.tables import txn_wire
-from ledgerline.streaming import alert_feed
+from ledgerline.streaming import alert_feed, merged
 from ledgerline.streaming.jobs import COUNT_TOPIC, routed_records
 
 START = dt.datetime(2026, 3, 2)
@@ -69,6 +69,21 @@ def test_any_order_and_number_of_runs_give_one_table(spark, runs):
     assert {r.value and bytes(r.value) for r in quarantine.select("value").distinct().collect()} == {None, b"{oops"}
 
 
+def test_a_first_micro_batch_is_reduced_once_and_held_without_raw_bytes(spark, monkeypatch):
+    reduced, reduce, raw = [], merged.first_deliveries, []
+    monkeypatch.setattr(merged, "first_deliveries", lambda *frame: reduced.append(frame) or reduce(*frame))
+    split = records.valid_transactions
+    monkeypatch.setattr(records, "valid_transactions", lambda batch: raw.append(
+        batch.where("valid AND (raw_key IS NOT NULL OR raw_value IS NOT NULL)").count()) or split(batch))
+    rows, base, table_dir = _deliveries(), tempfile.mkdtemp(), tempfile.mkdtemp() + "/table"
+    _land(spark, base, rows[:200])
+    assert _rows_of(streams.transaction_table_job(spark, base, table_dir)) == _first_of_each(rows[:200])
+    assert len(reduced) == 1
+    _land(spark, base, rows[200:])
+    assert _rows_of(streams.transaction_table_job(spark, base, table_dir)) == _first_of_each(rows)
+    assert len(reduced) == 3 and raw == [0, 0]
+
+
 def test_alerts_follow_the_table_in_any_order_of_arrival(spark):
     """A made-up user whose fourth payment of a window turns out to have been made earlier."""
     def record(offset, second, transaction, amount=1):
